@@ -13,14 +13,20 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mdsync.operators import carriers as CA
+from mdsync.operators import catalog as C
+from mdsync.operators import customers as CU
 from mdsync.operators import items as I
 from mdsync.operators import keys as K
 from mdsync.operators import prices as P
+from mdsync.operators import levels as L
 from mdsync.operators import setups as S
+from mdsync.operators import shipping as SH
+from mdsync.operators import stock as ST
 from mdsync.plans.runs import (DEFAULT_AS_OF, DEFAULT_USER, run_date, run_ids, write_per_run)
 from mdsync.session import new_run_root
 from mdsync.sources import feeds as FD
-from mdsync.sources.tables import Tables
+from mdsync.sources.tables import Tables, master_rows
 
 
 def _feed(t: Tables) -> I.ItemFeed:
@@ -203,3 +209,263 @@ def item_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dialect B per-company default warehouse and price list rows."""
     t = Tables(spark, data_dir)
     return I.item_defaults(_feed(t), t["item_master"], t["item_child"]).drop("is_new")
+
+
+# ---------------------------------------------------------------- catalog
+
+def refresh_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Descriptions of stored items from each item's last feed row (dialect A)."""
+    t = Tables(spark, data_dir)
+    return C.refresh_descriptions(_feed(t), t["item_master"])
+
+
+def refresh_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """INQT conversion factors to update or insert (dialect A)."""
+    t = Tables(spark, data_dir)
+    return C.refresh_conversions(_feed(t), t["item_child"])
+
+
+def assign_price_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored item's price group after a snapshot (dialect A)."""
+    t = Tables(spark, data_dir)
+    return C.assign_price_groups(_feed(t), t["item_master"])
+
+
+def attribute_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashed codes of attribute rows whose item exists."""
+    t = Tables(spark, data_dir)
+    return C.attribute_codes(t["item_child"], t["item_master"])
+
+
+def rename_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attribute rows with legacy names recoded."""
+    return C.rename_attributes(Tables(spark, data_dir)["item_child"])
+
+
+# ---------------------------------------------------------------- customers
+
+def _screened(t: Tables):
+    rows = CU.distinct_customer_rows(t["customer_feed"])
+    return rows, CU.screen_customers(rows, t["customer_master"])
+
+
+def new_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer groups to insert, from the classes on all feed rows."""
+    t = Tables(spark, data_dir)
+    rows = CU.distinct_customer_rows(t["customer_feed"])
+    return CU.new_customer_groups(rows, t["sync_setup"], t["master_row"])
+
+
+def screen_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome of every row of a new customer number."""
+    _, screened = _screened(Tables(spark, data_dir))
+    return screened.select("snapshot_id", "_ord", "CustomerNumber", "CustomerName", "outcome")
+
+
+def new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers to insert from the accepted rows."""
+    _, screened = _screened(Tables(spark, data_dir))
+    return CU.new_customers(CU.accepted(screened))
+
+
+def customer_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shipping addresses of new customers."""
+    t = Tables(spark, data_dir)
+    _, screened = _screened(t)
+    return CU.customer_addresses(CU.accepted(screened), t["sync_setup"])
+
+
+def customer_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contacts of new customers."""
+    _, screened = _screened(Tables(spark, data_dir))
+    return CU.customer_contacts(CU.accepted(screened))
+
+
+def contact_emails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Primary e-mail rows of new contacts with a valid e-mail."""
+    _, screened = _screened(Tables(spark, data_dir))
+    return CU.contact_emails(CU.accepted(screened))
+
+
+def customer_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links from new addresses and contacts to their customers."""
+    t = Tables(spark, data_dir)
+    _, screened = _screened(t)
+    ok = CU.accepted(screened)
+    return CU.customer_links(CU.customer_addresses(ok, t["sync_setup"]),
+                             CU.customer_contacts(ok))
+
+
+def customer_sync_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer rows rejected for a blank number or a blank name."""
+    rows, screened = _screened(Tables(spark, data_dir))
+    return CU.customer_sync_rejects(rows, screened)
+
+
+DEFAULT_PRICE_LIST = "Standard Selling"
+
+
+def effective_price_list(spark: SparkSession, data_dir: str,
+                         default_list: str = DEFAULT_PRICE_LIST) -> DataFrame:
+    """Each customer's price list, or the global default list."""
+    return S.effective_price_list(Tables(spark, data_dir)["customer_master"], default_list)
+
+
+# ---------------------------------------------------------------- setups, config
+
+def setup_scope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores in scope for each active setup."""
+    return S.setup_scope(Tables(spark, data_dir)["sync_setup"])
+
+
+def decode_small_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Small-feed bodies decoded, with bad JSON and bad discounts marked."""
+    return FD.decode_small_feed(Tables(spark, data_dir)["small_feed"])
+
+
+def config_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Setup-form option labels in feed order."""
+    return S.config_options(Tables(spark, data_dir)["small_feed"])
+
+
+def _small_runs(t: Tables) -> list[int]:
+    return run_ids(t["small_feed"].select("snapshot_id"))
+
+
+def sync_stores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The store table after each warehouse snapshot, written per snapshot."""
+    t = Tables(spark, data_dir)
+    stored = master_rows(t["master_row"], "store")
+    fed = S.fed_stores(t["small_feed"]).persist()
+    root = out_dir or new_run_root(spark, "sync-stores")
+
+    def version(sid: int) -> DataFrame:
+        return S.sync_stores(stored, fed.where(F.col("snapshot_id") == sid))
+
+    table = write_per_run(spark, _small_runs(t), version, f"{root}/store")
+    return table.select("snapshot_id", "store_id", "store_name", "store_description",
+                        "is_deleted")
+
+
+def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored rows that break the declared carrier, schedule and link rules."""
+    t = Tables(spark, data_dir)
+    return K.constraint_violations(t["master_row"], t["customer_master"])
+
+
+# ---------------------------------------------------------------- levels
+
+def scope_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Level rows of customer groups flagged for sync."""
+    t = Tables(spark, data_dir)
+    return L.scope_levels(t["small_feed"], t["master_row"])
+
+
+def upsert_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Level pairs to insert or update."""
+    t = Tables(spark, data_dir)
+    return L.upsert_levels(L.scope_levels(t["small_feed"], t["master_row"]),
+                           t["master_row"]).drop("_rows")
+
+
+def new_level_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Level groups to insert."""
+    t = Tables(spark, data_dir)
+    return L.new_level_groups(L.scope_levels(t["small_feed"], t["master_row"]), t["master_row"])
+
+
+def class_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SKU rollups of level groups not rolled up yet."""
+    t = Tables(spark, data_dir)
+    return L.class_rollup(t["master_row"], t["item_master"])
+
+
+def level_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Level pairs whose concatenated names collide."""
+    t = Tables(spark, data_dir)
+    return L.level_name_collisions(t["small_feed"], t["master_row"])
+
+
+# ---------------------------------------------------------------- carriers, shipping
+
+def new_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carriers to insert."""
+    t = Tables(spark, data_dir)
+    return CA.new_carriers(CA.carrier_rows(t["small_feed"]), t["master_row"])
+
+
+def merge_weekly_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly schedules of fed carriers after the merge."""
+    t = Tables(spark, data_dir)
+    return CA.merge_weekly_schedule(CA.carrier_rows(t["small_feed"]), t["master_row"])
+
+
+def validate_shipping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every shipping pair, checked against customers and shipping types."""
+    t = Tables(spark, data_dir)
+    return SH.validate_shipping(t["shipping_feed"], t["customer_master"], t["master_row"])
+
+
+def replace_shipping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's new list: their last run of valid pairs."""
+    t = Tables(spark, data_dir)
+    checked = SH.validate_shipping(t["shipping_feed"], t["customer_master"], t["master_row"])
+    return SH.replace_shipping(SH.run_starts(checked))
+
+
+def customer_shipping_after_sync(spark: SparkSession, data_dir: str,
+                                 out_dir: str | None = None) -> DataFrame:
+    """Every stored customer's shipping list after each snapshot, written per snapshot."""
+    t = Tables(spark, data_dir)
+    checked = SH.validate_shipping(t["shipping_feed"], t["customer_master"], t["master_row"])
+    lists = SH.shipping_lists(SH.replace_shipping(SH.run_starts(checked))).persist()
+    root = out_dir or new_run_root(spark, "customer-shipping")
+
+    def version(sid: int) -> DataFrame:
+        return SH.customer_shipping_after_sync(t["customer_master"],
+                                               lists.where(F.col("snapshot_id") == sid))
+
+    table = write_per_run(spark, run_ids(t["shipping_feed"].select("snapshot_id")), version,
+                          f"{root}/customer_shipping")
+    return table.select("snapshot_id", "name", "shipping_methods")
+
+
+# ---------------------------------------------------------------- stock
+
+def _stock_runs(spark: SparkSession, t: Tables, table: str, label: str, out_dir, build):
+    sums = ST.stock_sums(t["stock_feed"], t["sync_setup"]).persist()
+    root = out_dir or new_run_root(spark, label)
+
+    def version(sid: int) -> DataFrame:
+        return build(sums.where(F.col("snapshot_id") == sid))
+
+    return write_per_run(spark, run_ids(t["stock_feed"].select("snapshot_id")), version,
+                         f"{root}/{table}")
+
+
+def stock_on_hand(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stock on hand of every catalog item per stock snapshot."""
+    t = Tables(spark, data_dir)
+    table = _stock_runs(spark, t, "stock_on_hand", "stock-on-hand", out_dir,
+                        lambda sums: ST.stock_on_hand(t["item_master"], sums))
+    return table.select("snapshot_id", "name", "quantity", "quantity_dis")
+
+
+def order_line_stock(spark: SparkSession, data_dir: str, out_dir: str | None = None
+                     ) -> DataFrame:
+    """Stock figures on every order line per stock snapshot."""
+    t = Tables(spark, data_dir)
+    table = _stock_runs(spark, t, "order_line_stock", "order-line-stock", out_dir,
+                        lambda sums: ST.order_line_stock(t["order_line"], sums))
+    return table.select("snapshot_id", "name", "item_code", "quantity", "quantity_dis")
+
+
+def store_stock_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock rows and sums per snapshot, store and item."""
+    return ST.store_stock_totals(Tables(spark, data_dir)["stock_feed"])
+
+
+def order_line_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confirmation status title and colour on every order line."""
+    t = Tables(spark, data_dir)
+    return ST.order_line_status(t["order_line"], t["master_row"])

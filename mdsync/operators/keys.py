@@ -45,3 +45,28 @@ def classify_keys(keys: DataFrame, key: str, stored: DataFrame, stored_key: str
     names = stored.select(F.col(stored_key).alias(key), F.lit(True).alias("_stored")).distinct()
     return distinct.join(names, key, "left").select(
         "snapshot_id", key, F.col("_stored").isNull().alias("is_new"))
+
+
+def constraint_violations(master_row: DataFrame, customer_master: DataFrame) -> DataFrame:
+    """Stored rows breaking the declared rules of carriers, schedules and
+    customer shipping methods, one row per rule and offending key."""
+    from mdsync.functions.text import WEEKDAYS
+    from mdsync.sources.tables import master_rows
+
+    carriers = master_rows(master_row, "shipping_type")
+    schedules = master_rows(master_row, "weekly_schedule")
+    carrier_names = carriers.select(F.col("name").alias("_method")).distinct()
+    unique = carriers.groupBy("name").count().where("count > 1") \
+        .select(F.lit("shipping_type_unique").alias("rule"), F.col("name").alias("key"))
+    required = carriers.where(F.col("detail").isNull() | (F.col("detail") == "")) \
+        .select(F.lit("shipping_type_required").alias("rule"), F.col("name").alias("key"))
+    day = schedules.where(~F.coalesce(F.col("title").isin(WEEKDAYS), F.lit(False))) \
+        .select(F.lit("schedule_day").alias("rule"), F.col("name").alias("key"))
+    parent = schedules.join(carrier_names, schedules.parent_name == carrier_names._method,
+                            "left_anti") \
+        .select(F.lit("schedule_parent").alias("rule"), F.col("name").alias("key"))
+    links = customer_master.select("name", F.explode("shipping_methods").alias("_method"))
+    link = links.join(carrier_names, "_method", "left_anti").select(
+        F.lit("shipping_link").alias("rule"), F.concat_ws(":", "name", "_method").alias("key"))
+    return unique.unionByName(required).unionByName(day).unionByName(parent) \
+        .unionByName(link).distinct()

@@ -81,3 +81,57 @@ def effective_price_list(customer_master: DataFrame, default_list: str) -> DataF
     return customer_master.select(
         "name", F.when(own.isNull() | (own == ""), F.lit(default_list)).otherwise(own)
         .alias("price_list"))
+
+
+# Option lists for the setup form: envelope, option kind, and the fields
+# joined with '|' into the label.
+CONFIG_OPTIONS = [
+    ("Warehouses", "store", ["IdWarehouse", "WarehouseName"]),
+    ("Orders", "order", ["IdOrder", "OrderType"]),
+    ("CustomerClass", "customer_class", ["IdClass", "ClassDescription"]),
+    ("PriceLevels", "price_level", ["IdPriceLevel"]),
+]
+
+
+def config_options(small_feed: DataFrame) -> DataFrame:
+    """Labels per snapshot, kind and feed position; repeats are kept."""
+    from mdsync.sources.feeds import decoded_small_feed, field
+
+    decoded = decoded_small_feed(small_feed).where(F.col("is_object"))
+    kind = F.lit(None).cast("string")
+    label = F.lit(None).cast("string")
+    for envelope, name, fields in CONFIG_OPTIONS:
+        is_env = F.col("envelope") == envelope
+        kind = F.when(is_env, F.lit(name)).otherwise(kind)
+        label = F.when(is_env, F.concat_ws("|", *[field(f) for f in fields])).otherwise(label)
+    return decoded.select("snapshot_id", kind.alias("kind"), "_ord", label.alias("label")) \
+        .where(F.col("kind").isNotNull())
+
+
+def fed_stores(small_feed: DataFrame) -> DataFrame:
+    """First row of each non-blank warehouse id per snapshot."""
+    from mdsync.sources.feeds import envelope_rows
+
+    rows = envelope_rows(small_feed, "Warehouses", ["IdWarehouse", "WarehouseName"]) \
+        .where(F.col("IdWarehouse") != "")
+    return pick_per_key(rows, ["snapshot_id", "IdWarehouse"])
+
+
+def sync_stores(stored_stores: DataFrame, fed: DataFrame) -> DataFrame:
+    """Soft-delete snapshot for one run: stores missing from the feed are
+    deleted, fed stored ones revived with their old name, new ones inserted.
+    `fed` holds one run's first rows (IdWarehouse, WarehouseName)."""
+    stored = stored_stores.select(F.col("name").alias("store_id"),
+                                  F.col("title").alias("_name"), F.col("detail").alias("_desc"),
+                                  F.col("flag").alias("was_deleted"), F.lit(True).alias("_stored"))
+    new = fed.select(F.col("IdWarehouse").alias("store_id"), "WarehouseName",
+                     F.lit(True).alias("_fed"))
+    x = stored.join(new, "store_id", "full_outer")
+    is_stored = F.col("_stored").isNotNull()
+    return x.select(
+        "store_id",
+        F.when(is_stored, F.col("_name")).otherwise(F.col("WarehouseName")).alias("store_name"),
+        F.when(is_stored, F.col("_desc")).otherwise(
+            F.concat_ws("|", "store_id", "WarehouseName")).alias("store_description"),
+        F.col("_fed").isNull().alias("is_deleted"),
+        is_stored.alias("was_stored"), F.coalesce("was_deleted", F.lit(False)).alias("was_deleted"))
