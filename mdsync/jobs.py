@@ -23,6 +23,9 @@ from mdsync.operators import levels as L
 from mdsync.operators import setups as S
 from mdsync.operators import shipping as SH
 from mdsync.operators import stock as ST
+from mdsync.plans import customers as PC
+from mdsync.plans import items as PI
+from mdsync.plans import masters as PM
 from mdsync.plans.runs import (DEFAULT_AS_OF, DEFAULT_USER, run_date, run_ids, write_per_run)
 from mdsync.session import new_run_root
 from mdsync.sources import feeds as FD
@@ -469,3 +472,85 @@ def order_line_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confirmation status title and colour on every order line."""
     t = Tables(spark, data_dir)
     return ST.order_line_status(t["order_line"], t["master_row"])
+
+
+# ---------------------------------------------------------------- syncs
+
+def _item_sync(spark: SparkSession, data_dir: str, dialect: str | None, as_of: dt.datetime,
+               out_dir: str | None, label: str):
+    t = Tables(spark, data_dir)
+    feed = t["item_feed"] if dialect is None else \
+        PI.feed_of_dialect(t["item_feed"], t["sync_setup"], dialect)
+    root = out_dir or new_run_root(spark, label)
+    summary = PI.run_item_sync(spark, feed, t["item_master"], t["item_price"], t["item_child"],
+                               t["master_row"], t["sync_setup"], as_of, root)
+    return summary, root
+
+
+def sync_items(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+               out_dir: str | None = None) -> DataFrame:
+    """Nightly item sync of dialect A snapshots; returns the run summary."""
+    summary, _ = _item_sync(spark, data_dir, "A", as_of, out_dir, "sync-items")
+    return summary.select(*PI.SYNC_ITEMS_COLUMNS)
+
+
+def sync_items_company(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                       out_dir: str | None = None) -> DataFrame:
+    """Per-company item sync of dialect B snapshots; returns the run summary."""
+    summary, _ = _item_sync(spark, data_dir, "B", as_of, out_dir, "sync-items-company")
+    return summary.select(*PI.SYNC_ITEMS_COMPANY_COLUMNS)
+
+
+def sync_run_log(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                 out_dir: str | None = None) -> DataFrame:
+    """Item syncs of every snapshot; returns the log rows they appended."""
+    _, root = _item_sync(spark, data_dir, None, as_of, out_dir, "sync-run-log")
+    return spark.read.parquet(f"{root}/sync_log").select(*PI.RUN_LOG_COLUMNS)
+
+
+def refresh_catalog(spark: SparkSession, data_dir: str, steps=PI.CATALOG_STEPS,
+                    out_dir: str | None = None) -> DataFrame:
+    """Catalog refresh of dialect A snapshots; rows changed per step."""
+    t = Tables(spark, data_dir)
+    feed = PI.feed_of_dialect(t["item_feed"], t["sync_setup"], "A")
+    root = out_dir or new_run_root(spark, "refresh-catalog")
+    return PI.run_catalog_refresh(spark, feed, t["item_master"], t["item_child"], t["master_row"],
+                                  t["sync_setup"], root, steps)
+
+
+def sync_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Insert-only customer sync; returns its counters per snapshot."""
+    t = Tables(spark, data_dir)
+    root = out_dir or new_run_root(spark, "sync-customers")
+    return PC.run_customer_sync(spark, t["customer_feed"], t["customer_master"], t["master_row"],
+                                t["sync_setup"], root)
+
+
+def sync_levels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Discount level sync; returns its counters per snapshot."""
+    t = Tables(spark, data_dir)
+    root = out_dir or new_run_root(spark, "sync-levels")
+    return PM.run_level_sync(spark, t["small_feed"], t["master_row"], root)
+
+
+def sync_carriers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Carrier and weekly schedule sync; returns its counters per snapshot."""
+    t = Tables(spark, data_dir)
+    root = out_dir or new_run_root(spark, "sync-carriers")
+    return PM.run_carrier_sync(spark, t["small_feed"], t["master_row"], root)
+
+
+def sync_shipping(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Customer shipping method sync; returns runs and rejects per snapshot."""
+    t = Tables(spark, data_dir)
+    root = out_dir or new_run_root(spark, "sync-shipping")
+    return PM.run_shipping_sync(spark, t["shipping_feed"], t["customer_master"], t["master_row"],
+                                root)
+
+
+def sync_master_config(spark: SparkSession, data_dir: str, out_dir: str | None = None
+                       ) -> DataFrame:
+    """Store snapshot and setup-form options; returns counts per snapshot."""
+    t = Tables(spark, data_dir)
+    root = out_dir or new_run_root(spark, "sync-master-config")
+    return PM.run_master_config_sync(spark, t["small_feed"], t["master_row"], root)
