@@ -29,6 +29,7 @@ from mdsync.plans import masters as PM
 from mdsync.plans.runs import (DEFAULT_AS_OF, DEFAULT_USER, run_date, run_ids, write_per_run)
 from mdsync.session import new_run_root
 from mdsync.sources import feeds as FD
+from mdsync.streaming import incremental as INC
 from mdsync.sources.tables import Tables, master_rows
 
 
@@ -554,3 +555,17 @@ def sync_master_config(spark: SparkSession, data_dir: str, out_dir: str | None =
     t = Tables(spark, data_dir)
     root = out_dir or new_run_root(spark, "sync-master-config")
     return PM.run_master_config_sync(spark, t["small_feed"], t["master_row"], root)
+
+
+# ---------------------------------------------------------------- streaming
+
+def incremental_item_sync(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                          out_dir: str | None = None) -> DataFrame:
+    """Stream the landed item feed, applying each snapshot once, oldest first;
+    returns the final price table."""
+    t = Tables(spark, data_dir)
+    root = out_dir or new_run_root(spark, "incremental-item-sync")
+    base = {name: t[name] for name in INC.STATE_TABLES}
+    prices = INC.incremental_item_sync(spark, f"{data_dir.rstrip('/')}/item_feed*.parquet", base,
+                                       t["sync_setup"], root, as_of)
+    return prices.select("name", "item_code", "price_list", "price_list_rate")
