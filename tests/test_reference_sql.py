@@ -11,6 +11,7 @@ from mdsync.operators.sql import reference_sql
 
 from tests.compare import assert_same, duck
 from tests.conftest import data_root
+from tests.keys import duplicate_keys
 
 SQL = reference_sql()
 
@@ -27,5 +28,6 @@ def _dirs():
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_matches_reference_sql(spark, name, where):
     data_dir = os.path.normpath(os.path.join(data_root(), where))
-    df = getattr(jobs, name)(spark, data_dir)
+    df = getattr(jobs, name)(spark, data_dir).persist()
     assert_same(df, duck(data_dir), SQL[name])
+    assert duplicate_keys(df, name) == 0
