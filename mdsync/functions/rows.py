@@ -34,7 +34,64 @@ def distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(*columns).distinct()
 
 
+_BOUND_CHECKS: dict[tuple[int, int], bool] = {}
+_FILE_ROWS: dict[str, int] = {}
+
+# Input files larger than this are never counted for a size proof.
+SMALL_FILE_BYTES = 16 << 20
+
+
+def _rows_of_small_files(df: DataFrame) -> int | None:
+    """Total rows of the files `df` reads, when all of them are small files;
+    each file is counted once per process (files are immutable)."""
+    spark = df.sparkSession
+    files = df.inputFiles()
+    if not files or len(files) > 64:
+        return None
+    jvm = spark._jvm
+    conf = spark._jsc.hadoopConfiguration()
+    total = 0
+    for f in files:
+        if f not in _FILE_ROWS:
+            path = jvm.org.apache.hadoop.fs.Path(f)
+            if path.getFileSystem(conf).getFileStatus(path).getLen() > SMALL_FILE_BYTES:
+                return None
+            _FILE_ROWS[f] = spark.read.parquet(f).count()
+        total += _FILE_ROWS[f]
+    return total
+
+
+def _row_preserving(df: DataFrame) -> bool:
+    """True when no operator of the plan can emit more rows than it reads."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return not any(op in plan for op in ("Join", "Generate", "Expand", "Union"))
+
+
 def bounded(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast `df` when it has at most `limit` rows, else leave the join to AQE."""
-    small = df.limit(limit + 1).count() <= limit
+    """Broadcast `df` when it provably has at most `limit` rows, else leave
+    the join to AQE.
+
+    A plan that only filters, projects or aggregates small files has at most
+    as many rows as those files, which are counted once each. Any other plan
+    is checked by counting at most `limit + 1` of its rows; that answer is
+    remembered per analysed plan.
+    """
+    if _row_preserving(df):
+        rows = _rows_of_small_files(df)
+        if rows is not None and rows <= limit:
+            return F.broadcast(df)
+    key = (limit, df._jdf.queryExecution().analyzed().semanticHash())
+    small = _BOUND_CHECKS.get(key)
+    if small is None:
+        small = df.limit(limit + 1).count() <= limit
+        _BOUND_CHECKS[key] = small
     return F.broadcast(df) if small else df
+
+
+def per_snapshot(df: DataFrame) -> DataFrame:
+    """Broadcast a table that holds at most one row per snapshot id.
+
+    Snapshots are landed responses, a few per day; their number does not
+    grow with the size of the data, so no count is needed.
+    """
+    return F.broadcast(df)

@@ -148,6 +148,7 @@ def apply_updates(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAU
         return P.apply_updates(t["item_price"], updates.where(F.col("snapshot_id") == sid), as_of)
 
     table = write_per_run(spark, run_ids(feed.runs), version, f"{root}/item_price")
+    updates.unpersist()
     return table.select("snapshot_id", "name", "price_list_rate", "updated", "modified")
 
 
@@ -347,6 +348,7 @@ def sync_stores(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         return S.sync_stores(stored, fed.where(F.col("snapshot_id") == sid))
 
     table = write_per_run(spark, _small_runs(t), version, f"{root}/store")
+    fed.unpersist()
     return table.select("snapshot_id", "store_id", "store_name", "store_description",
                         "is_deleted")
 
@@ -431,6 +433,7 @@ def customer_shipping_after_sync(spark: SparkSession, data_dir: str,
 
     table = write_per_run(spark, run_ids(t["shipping_feed"].select("snapshot_id")), version,
                           f"{root}/customer_shipping")
+    lists.unpersist()
     return table.select("snapshot_id", "name", "shipping_methods")
 
 
@@ -443,8 +446,10 @@ def _stock_runs(spark: SparkSession, t: Tables, table: str, label: str, out_dir,
     def version(sid: int) -> DataFrame:
         return build(sums.where(F.col("snapshot_id") == sid))
 
-    return write_per_run(spark, run_ids(t["stock_feed"].select("snapshot_id")), version,
-                         f"{root}/{table}")
+    out = write_per_run(spark, run_ids(t["stock_feed"].select("snapshot_id")), version,
+                        f"{root}/{table}")
+    sums.unpersist()
+    return out
 
 
 def stock_on_hand(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

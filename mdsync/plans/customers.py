@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from mdsync.operators import customers as CU
 from mdsync.operators import keys as K
-from mdsync.plans.result import SyncResult, count_per_run, read_written, with_counts, write_changes
+from mdsync.plans.result import (SyncResult, count_per_run, land_summary, read_written,
+                                 with_counts, write_changes)
 
 
 def customer_sync(customer_feed: DataFrame, customer_master: DataFrame, master_row: DataFrame,
@@ -28,7 +29,7 @@ def customer_sync(customer_feed: DataFrame, customer_master: DataFrame, master_r
         "screened": screened.select("snapshot_id", "_ord", "CustomerNumber", "outcome"),
     }
     rejects = {"customer_feed": CU.customer_sync_rejects(rows, screened)}
-    return SyncResult(changes=changes, rejects=rejects), rows
+    return SyncResult(changes=changes, rejects=rejects, cached=[rows, screened]), rows
 
 
 def run_customer_sync(spark: SparkSession, customer_feed: DataFrame, customer_master: DataFrame,
@@ -46,7 +47,8 @@ def run_customer_sync(spark: SparkSession, customer_feed: DataFrame, customer_ma
               count_per_run(spark, paths["screened"], "_rejected", "outcome = 'rejected'"),
               count_per_run(spark, paths["customer_group"], "customer_group_add")]
     out = with_counts(stats, counts)
-    return out.select("snapshot_id", "customer_total", "customer_new", "customer_add",
+    out = out.select("snapshot_id", "customer_total", "customer_new", "customer_add",
                       "customer_repeat",
                       (F.col("_rejected") + F.col("count_whitespace")).cast("bigint")
                       .alias("customer_invalid"), "customer_group_add")
+    return land_summary(spark, out, root, result.cached)

@@ -8,13 +8,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mdsync.functions.rows import bounded
+from mdsync.functions.rows import bounded, per_snapshot
 from mdsync.operators import catalog as C
 from mdsync.operators import items as I
 from mdsync.operators import keys as K
 from mdsync.operators import prices as P
 from mdsync.operators import setups as S
-from mdsync.plans.result import SyncResult, count_per_run, with_counts, write_changes
+from mdsync.plans.result import (SyncResult, count_per_run, land_summary, with_counts,
+                                 write_changes)
 from mdsync.plans.runs import DEFAULT_USER, run_date
 
 
@@ -38,7 +39,7 @@ def item_sync(feed: I.ItemFeed, item_master: DataFrame, item_price: DataFrame,
     Snapshots without a non-blank id change nothing. Prices compare with the
     stored prices as they were before the run.
     """
-    live = bounded(feed.runs.where("has_ids").select("snapshot_id"))
+    live = per_snapshot(feed.runs.where("has_ids").select("snapshot_id"))
 
     def only_live(df: DataFrame) -> DataFrame:
         return df.join(live, "snapshot_id", "left_semi")
@@ -66,7 +67,8 @@ def item_sync(feed: I.ItemFeed, item_master: DataFrame, item_price: DataFrame,
         "item_price_update": P.price_updates(rates, item_price, lists),
     }
     changes = {name: only_live(df) for name, df in changes.items()}
-    return SyncResult(changes=changes, rejects={"item_feed": I.item_feed_rejects(feed)})
+    return SyncResult(changes=changes, rejects={"item_feed": I.item_feed_rejects(feed)},
+                      cached=[new_rows])
 
 
 def run_item_sync(spark: SparkSession, item_feed: DataFrame, item_master: DataFrame,
@@ -109,7 +111,7 @@ def run_item_sync(spark: SparkSession, item_feed: DataFrame, item_master: DataFr
         F.lit(finished).cast("timestamp").alias("sync_finish"),
         F.to_json(F.struct(*[c for c in summary.columns if c not in ("dialect",)])).alias("note"))
     log.write.mode("append").parquet(f"{root}/sync_log")
-    return summary
+    return land_summary(spark, summary, root, [summary, feed.runs, feed.first, *result.cached])
 
 
 SYNC_ITEMS_COLUMNS = ["snapshot_id", "setup_name", "is_sync", "count_items", "item_duplicate",
@@ -131,7 +133,7 @@ def catalog_refresh(feed: I.ItemFeed, item_master: DataFrame, item_child: DataFr
     price_groups: price group reassignment; attributes: attribute codes and
     renamed legacy attributes (stored tables only, not keyed by snapshot).
     """
-    live = bounded(feed.runs.where("has_ids").select("snapshot_id"))
+    live = per_snapshot(feed.runs.where("has_ids").select("snapshot_id"))
     changes: dict[str, DataFrame] = {}
     if "descriptions" in steps:
         changes["uom"] = I.new_uoms(feed, master_row)
@@ -179,4 +181,4 @@ def run_catalog_refresh(spark: SparkSession, item_feed: DataFrame, item_master:
               "conversions_updated", "price_groups_changed"]:
         if c not in out.columns:
             out = out.withColumn(c, F.lit(0).cast("bigint"))
-    return out
+    return land_summary(spark, out, root, [feed.runs, feed.first])

@@ -11,8 +11,8 @@ from mdsync.operators import carriers as CA
 from mdsync.operators import levels as L
 from mdsync.operators import setups as S
 from mdsync.operators import shipping as SH
-from mdsync.plans.result import (SyncResult, count_per_run, read_written, with_counts,
-                                 write_changes)
+from mdsync.plans.result import (SyncResult, count_per_run, land_summary, read_written,
+                                 with_counts, write_changes)
 from mdsync.plans.runs import run_ids, write_per_run
 from mdsync.sources.feeds import decode_small_feed
 from mdsync.sources.tables import master_rows
@@ -35,7 +35,7 @@ def run_level_sync(spark: SparkSession, small_feed: DataFrame, master_row: DataF
     level = read_written(spark, paths["level"])
     updated_rows = level.where("action = 'update'").groupBy("snapshot_id") \
         .agg(F.sum("_rows").alias("count_updated_rows"))
-    return with_counts(runs, [
+    out = with_counts(runs, [
         count_per_run(spark, paths["scoped_level"], "total"),
         count_per_run(spark, paths["level"], "count_created", "action = 'insert'"),
         count_per_run(spark, paths["level"], "count_updated", "action = 'update'"),
@@ -43,6 +43,7 @@ def run_level_sync(spark: SparkSession, small_feed: DataFrame, master_row: DataF
         count_per_run(spark, paths["level_group"], "count_group_created"),
     ]).select("snapshot_id", "total", "count_created", "count_updated", "count_updated_rows",
               "count_group_created")
+    return land_summary(spark, out, root, [scoped])
 
 
 def run_carrier_sync(spark: SparkSession, small_feed: DataFrame, master_row: DataFrame,
@@ -55,9 +56,10 @@ def run_carrier_sync(spark: SparkSession, small_feed: DataFrame, master_row: Dat
     paths = write_changes(result, root)
     totals = carriers.groupBy("snapshot_id").agg(F.count("*").alias("total_conveyor"))
     out = with_counts(totals, [count_per_run(spark, paths["shipping_type"], "count_conveyor_add")])
-    return out.select("snapshot_id", F.col("total_conveyor").cast("bigint"), "count_conveyor_add",
-                      (F.col("total_conveyor") - F.col("count_conveyor_add")).cast("bigint")
-                      .alias("count_conveyor_update"))
+    out = out.select("snapshot_id", F.col("total_conveyor").cast("bigint"), "count_conveyor_add",
+                     (F.col("total_conveyor") - F.col("count_conveyor_add")).cast("bigint")
+                     .alias("count_conveyor_update"))
+    return land_summary(spark, out, root, [carriers])
 
 
 def first_rejects(checked: DataFrame, limit: int = REJECT_TEXT_LIMIT) -> DataFrame:
@@ -87,8 +89,9 @@ def run_shipping_sync(spark: SparkSession, shipping_feed: DataFrame, customer_ma
     out = with_counts(totals, [SH.run_counts(starts),
                                count_per_run(spark, paths["shipping_feed"], "reject_count")])
     out = out.join(first_rejects(checked), "snapshot_id", "left")
-    return out.select("snapshot_id", F.col("total_items").cast("bigint"), "count_cust_upd",
-                      "reject_count", F.coalesce("mess_error", F.lit("")).alias("mess_error"))
+    out = out.select("snapshot_id", F.col("total_items").cast("bigint"), "count_cust_upd",
+                     "reject_count", F.coalesce("mess_error", F.lit("")).alias("mess_error"))
+    return land_summary(spark, out, root, [checked, starts, lists])
 
 
 def run_master_config_sync(spark: SparkSession, small_feed: DataFrame, master_row: DataFrame,
@@ -117,4 +120,4 @@ def run_master_config_sync(spark: SparkSession, small_feed: DataFrame, master_ro
     counts += [count_per_run(spark, paths["config_option"], alias, f"kind = '{kind}'")
                for kind, alias in kinds]
     counts.append(count_per_run(spark, paths["small_feed"], "bad_bodies"))
-    return with_counts(runs, counts)
+    return land_summary(spark, with_counts(runs, counts), root, [decoded, fed])

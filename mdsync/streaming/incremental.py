@@ -149,28 +149,30 @@ def snapshot_outputs(feed: I.ItemFeed, state: dict[str, DataFrame], sync_setup:
 
 
 def apply_snapshot(spark: SparkSession, store: VersionedItemTables, rows: DataFrame, sid: int,
-                   sync_setup: DataFrame, as_of: dt.datetime) -> None:
-    """Run the item sync for one snapshot against the latest version and write
-    the next version."""
+                   applied: list[int], sync_setup: DataFrame, as_of: dt.datetime) -> None:
+    """Run the item sync for one snapshot against the version left by the
+    `applied` snapshots and write the next version. `rows` holds the
+    snapshot's staged rows."""
     started = dt.datetime.now(dt.timezone.utc)
-    state = store.tables(store.applied())
-    feed = I.ItemFeed(rows.where(F.col("snapshot_id") == sid), sync_setup).persist()
+    state = store.tables(applied)
+    feed = I.ItemFeed(rows, sync_setup).persist()
     added, prices, counts = snapshot_outputs(feed, state, sync_setup, as_of)
-    runs = feed.runs.select("snapshot_id", "setup_name", "dialect", "has_ids")
-    n_items = counts["item"].count()
-    n_in = counts["prices_in"].count()
-    n_up = counts["prices_up"].count()
+    # The change sets are small next to the tables; keep them for the writes
+    # and the counts instead of recomputing the sync for each.
+    added = {k: v.persist() for k, v in added.items()}
+    counts = {k: v.persist() for k, v in counts.items()}
+    runs = feed.runs.select("snapshot_id", "setup_name", "dialect", "has_ids").collect()
+    n_items, n_in, n_up = (counts[k].count() for k in ("item", "prices_in", "prices_up"))
     finished = dt.datetime.now(dt.timezone.utc)
-    log = runs.select(
-        "snapshot_id", "setup_name",
-        F.when(F.col("dialect") == "A", F.lit("item")).otherwise(F.lit("item_company"))
-        .alias("kind"), F.col("has_ids").alias("is_sync"), F.lit(True).alias("is_complete"),
-        F.lit(n_items).alias("item_add"), F.lit(n_in).alias("item_price_add"),
-        F.lit(n_up).alias("item_price_update"), _lit_ts(started).alias("sync_date"),
-        _lit_ts(finished).alias("sync_finish"))
+    log = spark.createDataFrame(
+        [(r.snapshot_id, r.setup_name, "item" if r.dialect == "A" else "item_company",
+          bool(r.has_ids), True, n_items, n_in, n_up, started, finished) for r in runs],
+        "snapshot_id bigint, setup_name string, kind string, is_sync boolean, "
+        "is_complete boolean, item_add bigint, item_price_add bigint, item_price_update bigint, "
+        "sync_date timestamp, sync_finish timestamp")
     store.write_version(sid, added, prices, log)
-    feed.runs.unpersist()
-    feed.first.unpersist()
+    for df in [*added.values(), *counts.values(), feed.runs, feed.first]:
+        df.unpersist()
 
 
 def closed_snapshots(staged: DataFrame, allowed_lateness: dt.timedelta, finish: bool
@@ -197,12 +199,15 @@ def apply_closed(spark: SparkSession, store: VersionedItemTables, sync_setup: Da
     staging = f"{store.root}/staging"
     if not _exists(spark, staging):
         return []
-    staged = spark.read.schema(SCHEMAS["item_feed"]).parquet(f"{staging}/*")
-    done = set(store.applied())
-    todo = [s for s in closed_snapshots(staged, allowed_lateness, finish) if s not in done]
+    staged = spark.read.option("basePath", staging).parquet(f"{staging}/*") \
+        .select(*SCHEMAS["item_feed"].fieldNames())
+    applied = store.applied()
+    todo = [s for s in closed_snapshots(staged, allowed_lateness, finish) if s not in applied]
     for sid in todo:
-        apply_snapshot(spark, store, staged, sid, sync_setup, as_of)
-        done.add(sid)
+        # Staging is partitioned by snapshot, so this filter prunes to its files.
+        apply_snapshot(spark, store, staged.where(F.col("snapshot_id") == sid), sid, applied,
+                       sync_setup, as_of)
+        applied = applied + [sid]
     return todo
 
 
@@ -219,7 +224,8 @@ def incremental_item_sync(spark: SparkSession, feed_path: str, base: dict[str, D
     store = VersionedItemTables(spark, root, base)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/staging/batch={batch_id}")
+        batch.write.mode("overwrite").partitionBy("snapshot_id") \
+            .parquet(f"{root}/staging/batch={batch_id}")
         apply_closed(spark, store, sync_setup, as_of, allowed_lateness, finish=False)
 
     stream = spark.readStream.schema(SCHEMAS["item_feed"]).parquet(feed_path)

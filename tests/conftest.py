@@ -19,7 +19,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", "mdsync-tests", shuffle_partitions=8)
+    session = build_session("local[*]", "mdsync-tests", shuffle_partitions=8,
+                            conf={"spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="mdsync-test-ckpt-"))

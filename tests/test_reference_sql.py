@@ -30,4 +30,7 @@ def test_matches_reference_sql(spark, name, where):
     data_dir = os.path.normpath(os.path.join(data_root(), where))
     df = getattr(jobs, name)(spark, data_dir).persist()
     assert_same(df, duck(data_dir), SQL[name])
-    assert duplicate_keys(df, name) == 0
+    try:
+        assert duplicate_keys(df, name) == 0
+    finally:
+        df.unpersist()
