@@ -118,13 +118,11 @@ def price_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.price_updates(rates, t["item_price"], lists)
 
 
-def price_changes(spark: SparkSession, data_dir: str,
-                  as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price inserts and updates per snapshot, with old and new rates."""
     t = Tables(spark, data_dir)
     _, lists, rates = _rates(t)
-    return P.price_changes(P.price_inserts(rates, t["item_price"], lists, run_date(as_of)),
-                           P.price_updates(rates, t["item_price"], lists))
+    return P.price_changes(P.price_diff(rates, t["item_price"], lists))
 
 
 def feed_price_scan(spark: SparkSession, data_dir: str) -> DataFrame:

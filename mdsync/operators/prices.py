@@ -44,40 +44,48 @@ def prices_in_lists(item_price: DataFrame, price_lists: DataFrame) -> DataFrame:
     return item_price.join(names, "price_list", "left_semi")
 
 
+def price_diff(rates: DataFrame, item_price: DataFrame, price_lists: DataFrame) -> DataFrame:
+    """Readable rates left-joined to the stored prices of the same item and list.
+
+    One join decides both outcomes: no stored row means insert, a stored
+    rate that differs means update. Pipelines persist it and derive both.
+    """
+    stored = prices_in_lists(item_price, price_lists).select(
+        "name", "item_code", "price_list", F.col("price_list_rate").alias("old_rate"),
+        F.lit(True).alias("_stored"))
+    return rates.where(F.col("rate").isNotNull()).join(stored, ["item_code", "price_list"], "left")
+
+
 def price_inserts(rates: DataFrame, item_price: DataFrame, price_lists: DataFrame,
-                  as_of: dt.date) -> DataFrame:
+                  as_of: dt.date, diff: DataFrame | None = None) -> DataFrame:
     """Feed items with no stored price in a run list, at their first row's rate."""
-    stored = prices_in_lists(item_price, price_lists).select("item_code", "price_list")
-    new = rates.where(F.col("rate").isNotNull()) \
-        .join(stored, ["item_code", "price_list"], "left_anti")
-    return new.select(
+    diff = diff if diff is not None else price_diff(rates, item_price, price_lists)
+    return diff.where(F.col("_stored").isNull()).select(
         "snapshot_id", F.concat_ws(":", "item_code", "price_list").alias("name"), "item_code",
         "price_list", F.col("rate").alias("price_list_rate"),
         F.col("Description").alias("item_name"), F.col("Description").alias("item_description"),
         F.lit(as_of).cast("date").alias("valid_from"))
 
 
-def price_updates(rates: DataFrame, item_price: DataFrame, price_lists: DataFrame) -> DataFrame:
+def price_updates(rates: DataFrame, item_price: DataFrame, price_lists: DataFrame,
+                  diff: DataFrame | None = None) -> DataFrame:
     """Stored prices whose rate differs from the item's first feed row.
 
     Rates compare as decimals; a stored NULL differs from any number.
     """
-    stored = prices_in_lists(item_price, price_lists) \
-        .select("name", "item_code", "price_list", F.col("price_list_rate").alias("old_rate"))
-    x = rates.where(F.col("rate").isNotNull()).join(stored, ["item_code", "price_list"])
-    return x.where(~F.col("old_rate").eqNullSafe(F.col("rate"))).select(
+    diff = diff if diff is not None else price_diff(rates, item_price, price_lists)
+    return diff.where(F.col("_stored") & ~F.col("old_rate").eqNullSafe(F.col("rate"))).select(
         "snapshot_id", "name", "item_code", "price_list", "old_rate",
         F.col("rate").alias("new_rate"))
 
 
-def price_changes(inserts: DataFrame, updates: DataFrame) -> DataFrame:
-    """Inserts and updates side by side with old and new rates."""
-    ins = inserts.select("snapshot_id", "item_code", "price_list", F.lit("insert").alias("action"),
-                         F.lit(None).cast("decimal(21,9)").alias("old_rate"),
-                         F.col("price_list_rate").alias("new_rate"))
-    upd = updates.select("snapshot_id", "item_code", "price_list", F.lit("update").alias("action"),
-                         "old_rate", "new_rate")
-    return ins.unionByName(upd)
+def price_changes(diff: DataFrame) -> DataFrame:
+    """Inserts and updates side by side with old and new rates, from one diff."""
+    changed = F.col("_stored").isNull() | ~F.col("old_rate").eqNullSafe(F.col("rate"))
+    return diff.where(changed).select(
+        "snapshot_id", "item_code", "price_list",
+        F.when(F.col("_stored").isNull(), F.lit("insert")).otherwise(F.lit("update"))
+        .alias("action"), "old_rate", F.col("rate").alias("new_rate"))
 
 
 def feed_price_scan(feed: ItemFeed, item_price: DataFrame, price_lists: DataFrame) -> DataFrame:

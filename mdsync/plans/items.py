@@ -46,6 +46,7 @@ def item_sync(feed: I.ItemFeed, item_master: DataFrame, item_price: DataFrame,
 
     lists = S.ensure_price_lists(sync_setup, master_row)
     rates = P.item_rates(feed, lists)
+    diff = P.price_diff(rates, item_price, lists).persist()
     new_rows = I.new_item_rows(feed, item_master, master_row).persist()
     created_lists = feed.runs.select("snapshot_id", "setup_name") \
         .join(bounded(lists.where("created")), "setup_name") \
@@ -60,15 +61,15 @@ def item_sync(feed: I.ItemFeed, item_master: DataFrame, item_price: DataFrame,
         "uom_conversion": I.uom_conversions(new_rows),
         "item_attribute": I.item_attributes(new_rows),
         "item_default": I.item_defaults(feed, item_master, item_child),
-        "item_price_insert": P.price_inserts(rates, item_price, lists, run_date(as_of))
+        "item_price_insert": P.price_inserts(rates, item_price, lists, run_date(as_of), diff)
         .join(item_master.select(F.col("name").alias("item_code"), F.lit(True).alias("stored_item")),
               "item_code", "left")
         .withColumn("stored_item", F.coalesce("stored_item", F.lit(False))),
-        "item_price_update": P.price_updates(rates, item_price, lists),
+        "item_price_update": P.price_updates(rates, item_price, lists, diff),
     }
     changes = {name: only_live(df) for name, df in changes.items()}
     return SyncResult(changes=changes, rejects={"item_feed": I.item_feed_rejects(feed)},
-                      cached=[new_rows])
+                      cached=[new_rows, diff])
 
 
 def run_item_sync(spark: SparkSession, item_feed: DataFrame, item_master: DataFrame,

@@ -145,7 +145,8 @@ def snapshot_outputs(feed: I.ItemFeed, state: dict[str, DataFrame], sync_setup:
         "valid_from", ts.alias("modified"))
     prices = kept.unionByName(inserted)
     counts = {"item": items, "prices_in": inserted, "prices_up": updates}
-    return {"item_master": items, "master_row": masters, "item_child": children}, prices, counts
+    added = {"item_master": items, "master_row": masters, "item_child": children}
+    return added, prices, counts, result.cached
 
 
 def apply_snapshot(spark: SparkSession, store: VersionedItemTables, rows: DataFrame, sid: int,
@@ -156,7 +157,7 @@ def apply_snapshot(spark: SparkSession, store: VersionedItemTables, rows: DataFr
     started = dt.datetime.now(dt.timezone.utc)
     state = store.tables(applied)
     feed = I.ItemFeed(rows, sync_setup).persist()
-    added, prices, counts = snapshot_outputs(feed, state, sync_setup, as_of)
+    added, prices, counts, cached = snapshot_outputs(feed, state, sync_setup, as_of)
     # The change sets are small next to the tables; keep them for the writes
     # and the counts instead of recomputing the sync for each.
     added = {k: v.persist() for k, v in added.items()}
@@ -171,7 +172,7 @@ def apply_snapshot(spark: SparkSession, store: VersionedItemTables, rows: DataFr
         "is_complete boolean, item_add bigint, item_price_add bigint, item_price_update bigint, "
         "sync_date timestamp, sync_finish timestamp")
     store.write_version(sid, added, prices, log)
-    for df in [*added.values(), *counts.values(), feed.runs, feed.first]:
+    for df in [*added.values(), *counts.values(), *cached, feed.runs, feed.first]:
         df.unpersist()
 
 
