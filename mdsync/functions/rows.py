@@ -37,48 +37,67 @@ def distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 _BOUND_CHECKS: dict[tuple[int, int], bool] = {}
 _FILE_ROWS: dict[str, int] = {}
 
-# Input files larger than this are never counted for a size proof.
+# Inputs larger than this in total are never counted for a size proof.
 SMALL_FILE_BYTES = 16 << 20
 
 
 def _rows_of_small_files(df: DataFrame) -> int | None:
-    """Total rows of the files `df` reads, when all of them are small files;
-    each file is counted once per process (files are immutable)."""
+    """Total rows of the files `df` reads, when together they are small.
+
+    Files are immutable, so each is counted once per process; files not yet
+    counted are counted together in one job.
+    """
     spark = df.sparkSession
     files = df.inputFiles()
     if not files or len(files) > 64:
         return None
     jvm = spark._jvm
     conf = spark._jsc.hadoopConfiguration()
-    total = 0
-    for f in files:
-        if f not in _FILE_ROWS:
-            path = jvm.org.apache.hadoop.fs.Path(f)
-            if path.getFileSystem(conf).getFileStatus(path).getLen() > SMALL_FILE_BYTES:
-                return None
-            _FILE_ROWS[f] = spark.read.parquet(f).count()
-        total += _FILE_ROWS[f]
-    return total
-
-
-def _row_preserving(df: DataFrame) -> bool:
-    """True when no operator of the plan can emit more rows than it reads."""
+    new = [f for f in files if f not in _FILE_ROWS]
+    size = 0
+    for f in new:
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        size += path.getFileSystem(conf).getFileStatus(path).getLen()
+    if size > SMALL_FILE_BYTES:
+        return None
+    if new:
+        counts = spark.read.parquet(*new).groupBy(F.input_file_name().alias("f")).count()
+        found = {r.f: r["count"] for r in counts.collect()}
+        for f in new:
+            _FILE_ROWS[f] = found.get(f, 0)
+        if set(found) - set(new):
+            # File names came back in another spelling: no proof from them.
+            for f in new:
+                _FILE_ROWS.pop(f, None)
+            return None
+    return sum(_FILE_ROWS[f] for f in files)
+
+
+def _leaf_fanout(df: DataFrame) -> int | None:
+    """How many times the plan can emit the rows of its input files: the
+    number of file scans when every operator keeps or drops rows (a union
+    adds its branches); None when an operator can multiply rows or a leaf
+    is not a file."""
     plan = df._jdf.queryExecution().optimizedPlan().toString()
-    return not any(op in plan for op in ("Join", "Generate", "Expand", "Union"))
+    if any(op in plan for op in ("Join", "Generate", "Expand", "LocalRelation", "RDD")):
+        return None
+    return max(1, plan.count("Relation ["))
 
 
 def bounded(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast `df` when it provably has at most `limit` rows, else leave
     the join to AQE.
 
-    A plan that only filters, projects or aggregates small files has at most
-    as many rows as those files, which are counted once each. Any other plan
+    A plan that only filters, projects, aggregates or unions scans of small
+    files has at most (scans x rows of those files) rows; the files are
+    counted once each. Any other plan
     is checked by counting at most `limit + 1` of its rows; that answer is
     remembered per analysed plan.
     """
-    if _row_preserving(df):
+    fanout = _leaf_fanout(df)
+    if fanout is not None:
         rows = _rows_of_small_files(df)
-        if rows is not None and rows <= limit:
+        if rows is not None and rows * fanout <= limit:
             return F.broadcast(df)
     key = (limit, df._jdf.queryExecution().analyzed().semanticHash())
     small = _BOUND_CHECKS.get(key)

@@ -75,8 +75,11 @@ class VersionedItemTables:
                       log_row: DataFrame) -> None:
         base = f"{self.root}/versions/{sid}"
         for name, df in added.items():
-            df.select(*SCHEMAS[name].fieldNames()).write.mode("overwrite").parquet(
-                f"{base}/{name}")
+            out = df.select(*SCHEMAS[name].fieldNames())
+            if name == "master_row":
+                # New units, groups, warehouses and lists: a handful of rows.
+                out = out.coalesce(1)
+            out.write.mode("overwrite").parquet(f"{base}/{name}")
         item_price.select(*SCHEMAS["item_price"].fieldNames()).write.mode("overwrite") \
             .parquet(f"{base}/item_price")
         log_row.write.mode("append").parquet(f"{self.root}/sync_log")
