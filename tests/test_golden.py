@@ -254,3 +254,21 @@ def test_email_check(spark):
     df = spark.createDataFrame([(k,) for k in cases], "e string")
     got = {r.e: r.ok for r in df.select("e", email_is_valid("e").alias("ok")).collect()}
     assert got == cases
+
+
+def test_snapshot_without_ids_writes_nothing(spark, tmp_path):
+    from mdsync.plans.items import run_item_sync
+
+    sa = setups(spark, {"setup_name": "SA", "dialect": "A"})
+    rows = items_feed(spark, [{"IdItem": "", "BaseUnit": "kg", "Warehouse": "G", "Price": "5"},
+                              {"IdItem": None, "BaseUnit": "kg", "Warehouse": "G"},
+                              {"IdItem": None, "BaseUnit": "kg", "Warehouse": "G"}])
+    empty = {n: table(spark, n, []) for n in ["item_master", "item_price", "item_child"]}
+    summary = run_item_sync(spark, rows, empty["item_master"], empty["item_price"],
+                            empty["item_child"], masters(spark), sa, AS_OF,
+                            str(tmp_path)).collect()[0]
+    assert summary.is_sync is False and summary.count_items == 3
+    assert (summary.item_duplicate, summary.item_add, summary.item_price_add,
+            summary.item_price_update, summary.is_price_list_new) == (0, 0, 0, 0, 0)
+    for name in ["uom", "item_group", "price_list", "item_price_insert"]:
+        assert not list((tmp_path / "changes" / name).rglob("*.parquet")), name
