@@ -10,6 +10,10 @@ needs no state store.
 
 A snapshot is closed once rows have landed `allowed_lateness` past its own
 last landing; when the stream is drained, `finish=True` closes the rest.
+Rows that land for a snapshot already applied are not dropped: the
+progress rolls back to the version before it, and that snapshot and the
+later ones are applied again, in order, so the final tables always count
+every row with its own snapshot.
 """
 
 from __future__ import annotations
@@ -52,11 +56,31 @@ class VersionedItemTables:
     def progress_path(self) -> str:
         return f"{self.root}/progress"
 
-    def applied(self) -> list[int]:
+    def _progress(self):
         if not _exists(self.spark, self.progress_path):
             return []
-        return sorted(r[0] for r in self.spark.read.parquet(self.progress_path)
-                      .select("snapshot_id").distinct().collect())
+        return self.spark.read.parquet(self.progress_path).select(
+            "snapshot_id", "generation").collect()
+
+    def generation(self) -> int:
+        rows = self._progress()
+        return max((r.generation for r in rows), default=0)
+
+    def applied(self) -> list[int]:
+        """Snapshots applied in the current generation, oldest first."""
+        rows = self._progress()
+        current = max((r.generation for r in rows), default=0)
+        return sorted({r.snapshot_id for r in rows
+                       if r.generation == current and r.snapshot_id is not None})
+
+    def roll_back_to(self, keep: list[int]) -> None:
+        """Start a new generation holding only `keep`: later snapshots will be
+        applied again on top of the version `keep` left."""
+        generation = self.generation() + 1
+        # A row with no snapshot marks a generation that keeps nothing.
+        rows = [(sid, generation) for sid in keep] or [(None, generation)]
+        self.spark.createDataFrame(rows, "snapshot_id bigint, generation int") \
+            .write.mode("append").parquet(self.progress_path)
 
     def tables(self, applied: list[int]) -> dict[str, DataFrame]:
         out = {}
@@ -84,8 +108,9 @@ class VersionedItemTables:
             .parquet(f"{base}/item_price")
         log_row.write.mode("append").parquet(f"{self.root}/sync_log")
         # Progress is recorded last: a crash before this line replays the snapshot.
-        self.spark.createDataFrame([(sid,)], "snapshot_id bigint").write.mode("append") \
-            .parquet(self.progress_path)
+        self.spark.createDataFrame([(sid, max(self.generation(), 1))],
+                                   "snapshot_id bigint, generation int") \
+            .write.mode("append").parquet(self.progress_path)
 
 
 def _lit_ts(value: dt.datetime) -> F.Column:
@@ -228,8 +253,15 @@ def incremental_item_sync(spark: SparkSession, feed_path: str, base: dict[str, D
     store = VersionedItemTables(spark, root, base)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("snapshot_id") \
-            .parquet(f"{root}/staging/batch={batch_id}")
+        target = f"{root}/staging/batch={batch_id}"
+        batch.write.mode("overwrite").partitionBy("snapshot_id").parquet(target)
+        landed = sorted(r[0] for r in spark.read.parquet(target).select("snapshot_id")
+                        .distinct().collect())
+        applied = store.applied()
+        late = [sid for sid in landed if sid in applied]
+        if late:
+            # Rows of an applied snapshot: replay it and every later one.
+            store.roll_back_to([sid for sid in applied if sid < late[0]])
         apply_closed(spark, store, sync_setup, as_of, allowed_lateness, finish=False)
 
     stream = spark.readStream.schema(SCHEMAS["item_feed"]).parquet(feed_path)

@@ -52,3 +52,33 @@ def test_stream_matches_sequential_model_and_restarts(spark, sf0001):
     assert spark.read.parquet(os.path.join(root, "progress")).count() == len(applied)
     assert spark.read.parquet(os.path.join(root, "sync_log")).count() == logs
     assert sorted(r[0] for r in applied) == sorted(set(r[0] for r in applied))
+
+
+def test_rows_landing_after_their_snapshot_was_applied_are_counted(spark, sf0001, tmp_path):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from mdsync.sources.tables import Tables
+    from mdsync.streaming import incremental as INC
+
+    t = Tables(spark, sf0001)
+    feed = t["item_feed"]
+    first_sid = feed.agg(F.min("snapshot_id")).collect()[0][0]
+    # Hold back the last rows of the first snapshot; they land in a second file.
+    cut = feed.where(F.col("snapshot_id") == first_sid).agg(F.max("_ord")).collect()[0][0] - 5
+    late = (F.col("snapshot_id") == first_sid) & (F.col("_ord") > cut)
+    landing = tmp_path / "landing"
+    feed.where(~late).coalesce(1).write.parquet(str(landing / "part-0"))
+    root = str(tmp_path / "state")
+    base = {n: t[n] for n in INC.STATE_TABLES}
+    as_of = dt.datetime(2026, 2, 10, tzinfo=dt.timezone.utc)
+    INC.incremental_item_sync(spark, f"{landing}/*/*.parquet", base, t["sync_setup"], root,
+                              as_of, finish=True)
+    assert first_sid in INC.VersionedItemTables(spark, root, base).applied()
+    feed.where(late).coalesce(1).write.parquet(str(landing / "part-1"))
+    final = INC.incremental_item_sync(spark, f"{landing}/*/*.parquet", base, t["sync_setup"],
+                                      root, as_of, finish=True)
+    got = Counter(tuple(_norm(v) for v in r) for r in
+                  final.select("name", "item_code", "price_list", "price_list_rate").collect())
+    assert got == sequential_prices(sf0001)
