@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mdsync.functions.rows import bounded, distinct_rows, pick_per_key
+from mdsync.functions.rows import bounded, distinct_rows, per_snapshot, pick_per_key
 from mdsync.functions.text import to_decimal
 from mdsync.operators.setups import setup_info
 from mdsync.sources.feeds import item_rows
@@ -33,9 +33,8 @@ def snapshot_runs(rows: DataFrame, sync_setup: DataFrame) -> DataFrame:
     whether any row has a non-blank id."""
     stats = rows.groupBy("snapshot_id").agg(
         F.min("_ord").alias("head_ord"), F.max(F.col("IdItem") != "").alias("has_ids"))
-    # One row per snapshot id: the count of snapshots does not grow with the data.
     heads = rows.select("snapshot_id", "setup_name", "_ord", "Clase") \
-        .join(F.broadcast(stats), "snapshot_id").where(F.col("_ord") == F.col("head_ord")) \
+        .join(per_snapshot(stats), "snapshot_id").where(F.col("_ord") == F.col("head_ord")) \
         .select("snapshot_id", "setup_name", F.col("Clase").alias("head_clase"), "has_ids") \
         .dropDuplicates(["snapshot_id"])
     return heads.join(bounded(setup_info(sync_setup).drop("store_secundary", "is_active")),
@@ -58,9 +57,9 @@ class ItemFeed:
     def runs(self) -> DataFrame:
         return snapshot_runs(self.rows, self.sync_setup)
 
-    def _with_run(self, df: DataFrame) -> DataFrame:
-        # The runs table has one row per snapshot id, so it is always small.
-        return df.join(F.broadcast(self.runs.drop("setup_name")), "snapshot_id")
+    def with_run(self, df: DataFrame) -> DataFrame:
+        """Attach the run's setup columns to rows keyed by snapshot."""
+        return df.join(per_snapshot(self.runs.drop("setup_name")), "snapshot_id")
 
     @cached_property
     def keyed(self) -> DataFrame:
@@ -68,14 +67,11 @@ class ItemFeed:
 
     @cached_property
     def first(self) -> DataFrame:
-        return self._with_run(pick_per_key(self.keyed, ["snapshot_id", "IdItem"]))
+        return self.with_run(pick_per_key(self.keyed, ["snapshot_id", "IdItem"]))
 
     @cached_property
     def last(self) -> DataFrame:
-        return self._with_run(pick_per_key(self.keyed, ["snapshot_id", "IdItem"], last=True))
-
-    def with_run(self, df: DataFrame) -> DataFrame:
-        return self._with_run(df)
+        return self.with_run(pick_per_key(self.keyed, ["snapshot_id", "IdItem"], last=True))
 
     def persist(self) -> "ItemFeed":
         self.runs.persist()
@@ -248,7 +244,7 @@ def new_warehouses(feed: ItemFeed, master_row: DataFrame) -> DataFrame:
     whose first row carries a Clase."""
     runs = feed.runs.where((F.col("dialect") == "B") & (F.col("head_clase") != ""))
     rows = feed.rows.where(F.col("Warehouse") != "").select("snapshot_id", "Warehouse")
-    names = rows.join(F.broadcast(runs.select("snapshot_id", "abbr", "company")), "snapshot_id") \
+    names = rows.join(per_snapshot(runs.select("snapshot_id", "abbr", "company")), "snapshot_id") \
         .select("snapshot_id", F.concat_ws(" - ", "Warehouse", "abbr").alias("name"), "abbr",
                 "company").distinct()
     stored = master_rows(master_row, "warehouse").select("name").distinct()

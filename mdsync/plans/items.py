@@ -46,6 +46,8 @@ def item_sync(feed: I.ItemFeed, item_master: DataFrame, item_price: DataFrame,
 
     lists = S.ensure_price_lists(sync_setup, master_row)
     rates = P.item_rates(feed, lists)
+    stored_items = item_master.select(F.col("name").alias("item_code"),
+                                      F.lit(True).alias("stored_item"))
     diff = P.price_diff(rates, item_price, lists).persist()
     new_rows = I.new_item_rows(feed, item_master, master_row).persist()
     created_lists = feed.runs.select("snapshot_id", "setup_name") \
@@ -62,8 +64,7 @@ def item_sync(feed: I.ItemFeed, item_master: DataFrame, item_price: DataFrame,
         "item_attribute": I.item_attributes(new_rows),
         "item_default": I.item_defaults(feed, item_master, item_child),
         "item_price_insert": P.price_inserts(rates, item_price, lists, run_date(as_of), diff)
-        .join(item_master.select(F.col("name").alias("item_code"), F.lit(True).alias("stored_item")),
-              "item_code", "left")
+        .join(stored_items, "item_code", "left")
         .withColumn("stored_item", F.coalesce("stored_item", F.lit(False))),
         "item_price_update": P.price_updates(rates, item_price, lists, diff),
     }
@@ -95,7 +96,8 @@ def run_item_sync(spark: SparkSession, item_feed: DataFrame, item_master: DataFr
         count_per_run(spark, paths["item_default"], "insert_default_item_price", "NOT is_new"),
     ]
     zero = I.zero_price_rule(feed).select("snapshot_id", "item_price_zero")
-    runs = feed.runs.select("snapshot_id", "setup_name", "dialect", F.col("has_ids").alias("is_sync"))
+    runs = feed.runs.select("snapshot_id", "setup_name", "dialect",
+                            F.col("has_ids").alias("is_sync"))
     summary = with_counts(runs.join(stats, "snapshot_id", "left"), counts + [zero])
     # A snapshot with no usable id writes nothing and reports only its rows.
     for c in ["item_duplicate", "item_price_zero"]:

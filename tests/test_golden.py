@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from mdsync.operators import carriers as CA
 from mdsync.operators import catalog as C
