@@ -31,6 +31,16 @@ def _stamp(df: DataFrame, as_of: dt.datetime, user: str) -> DataFrame:
                      F.lit(user).alias("modified_by"))
 
 
+def created_price_lists(feed: I.ItemFeed, sync_setup: DataFrame, master_row: DataFrame,
+                        lists: DataFrame | None = None) -> DataFrame:
+    """Selling lists each snapshot's setup needs and the stored tables lack."""
+    lists = lists if lists is not None else S.ensure_price_lists(sync_setup, master_row)
+    return feed.runs.select("snapshot_id", "setup_name") \
+        .join(bounded(lists.where("created")), "setup_name") \
+        .select("snapshot_id", F.col("price_list").alias("name"), "currency",
+                F.lit(True).alias("enabled"), F.lit(True).alias("selling"))
+
+
 def item_sync(feed: I.ItemFeed, item_master: DataFrame, item_price: DataFrame,
               item_child: DataFrame, master_row: DataFrame, sync_setup: DataFrame,
               as_of: dt.datetime, user: str = DEFAULT_USER) -> SyncResult:
@@ -50,10 +60,7 @@ def item_sync(feed: I.ItemFeed, item_master: DataFrame, item_price: DataFrame,
                                       F.lit(True).alias("stored_item"))
     diff = P.price_diff(rates, item_price, lists).persist()
     new_rows = I.new_item_rows(feed, item_master, master_row).persist()
-    created_lists = feed.runs.select("snapshot_id", "setup_name") \
-        .join(bounded(lists.where("created")), "setup_name") \
-        .select("snapshot_id", F.col("price_list").alias("name"), "currency",
-                F.lit(True).alias("enabled"), F.lit(True).alias("selling"))
+    created_lists = created_price_lists(feed, sync_setup, master_row, lists)
     changes = {
         "price_list": created_lists,
         "uom": I.new_uoms(feed, master_row),
@@ -129,15 +136,19 @@ CATALOG_STEPS = ("descriptions", "price_groups", "attributes")
 
 
 def catalog_refresh(feed: I.ItemFeed, item_master: DataFrame, item_child: DataFrame,
-                    master_row: DataFrame, steps=CATALOG_STEPS) -> SyncResult:
+                    master_row: DataFrame, sync_setup: DataFrame, steps=CATALOG_STEPS
+                    ) -> SyncResult:
     """Change sets of the selected catalog refresh steps.
 
+    descriptions and price_groups first create missing price lists;
     descriptions: new units, description overwrites and INQT upserts;
     price_groups: price group reassignment; attributes: attribute codes and
     renamed legacy attributes (stored tables only, not keyed by snapshot).
     """
     live = per_snapshot(feed.runs.where("has_ids").select("snapshot_id"))
     changes: dict[str, DataFrame] = {}
+    if "descriptions" in steps or "price_groups" in steps:
+        changes["price_list"] = created_price_lists(feed, sync_setup, master_row)
     if "descriptions" in steps:
         changes["uom"] = I.new_uoms(feed, master_row)
         changes["item_description"] = C.refresh_descriptions(feed, item_master) \
@@ -166,7 +177,7 @@ def run_catalog_refresh(spark: SparkSession, item_feed: DataFrame, item_master:
     """Run the selected refresh steps, write their changes, and return the
     rows changed per step, one row per snapshot."""
     feed = I.ItemFeed(item_feed, sync_setup).persist()
-    result = catalog_refresh(feed, item_master, item_child, master_row, steps)
+    result = catalog_refresh(feed, item_master, item_child, master_row, sync_setup, steps)
     paths = write_changes(result, root)
     counts = []
     if "uom" in paths:

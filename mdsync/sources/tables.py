@@ -38,3 +38,20 @@ class Tables:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.data_dir, name)
         return self._cache[name]
+
+
+def scan_table(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None,
+               where: str | F.Column | None = None, keys: DataFrame | None = None,
+               key_column: str = "name") -> DataFrame:
+    """Chosen columns of a stored table under a predicate and/or a key set.
+
+    The predicate and the column list reach the Parquet scan; a key set (a
+    DataFrame with a `key_column` column) is applied as a left semi join, so
+    it can be of any size.
+    """
+    df = read_table(spark, data_dir, name)
+    if where is not None:
+        df = df.where(where)
+    if keys is not None:
+        df = df.join(keys.select(key_column).distinct(), key_column, "left_semi")
+    return df.select(*columns) if columns else df

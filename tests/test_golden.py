@@ -271,3 +271,16 @@ def test_snapshot_without_ids_writes_nothing(spark, tmp_path):
             summary.item_price_update, summary.is_price_list_new) == (0, 0, 0, 0, 0)
     for name in ["uom", "item_group", "price_list", "item_price_insert"]:
         assert not list((tmp_path / "changes" / name).rglob("*.parquet")), name
+
+
+def test_scan_table_columns_predicate_and_keys(spark, sf0001):
+    from mdsync.sources.tables import scan_table
+
+    keys = spark.createDataFrame([("A000000001",), ("A000000002",), ("missing",)], "name string")
+    df = scan_table(spark, sf0001, "item_master", ["name", "item_group"],
+                    where="disabled = false", keys=keys)
+    assert df.columns == ["name", "item_group"]
+    got = {r.name for r in df.collect()}
+    assert got <= {"A000000001", "A000000002"}
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters" in plan and "full_description" not in plan
