@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mdsync.functions.text import text
+from mdsync.functions.text import WEEKDAYS, text
+from mdsync.sources.tables import master_rows
 
 
 def key_stats(rows: DataFrame, key: str, feed: str) -> DataFrame:
@@ -50,9 +51,6 @@ def classify_keys(keys: DataFrame, key: str, stored: DataFrame, stored_key: str
 def constraint_violations(master_row: DataFrame, customer_master: DataFrame) -> DataFrame:
     """Stored rows breaking the declared rules of carriers, schedules and
     customer shipping methods, one row per rule and offending key."""
-    from mdsync.functions.text import WEEKDAYS
-    from mdsync.sources.tables import master_rows
-
     carriers = master_rows(master_row, "shipping_type")
     schedules = master_rows(master_row, "weekly_schedule")
     carrier_names = carriers.select(F.col("name").alias("_method")).distinct()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mdsync.functions.rows import bounded, pick_per_key
 from mdsync.functions.text import before_first, blank
+from mdsync.sources.feeds import decoded_small_feed, envelope_rows, field
 from mdsync.sources.tables import master_rows
 
 # Dialect A syncs three selling lists per price level: the list-name suffix,
@@ -95,8 +96,6 @@ CONFIG_OPTIONS = [
 
 def config_options(small_feed: DataFrame) -> DataFrame:
     """Labels per snapshot, kind and feed position; repeats are kept."""
-    from mdsync.sources.feeds import decoded_small_feed, field
-
     decoded = decoded_small_feed(small_feed).where(F.col("is_object"))
     kind = F.lit(None).cast("string")
     label = F.lit(None).cast("string")
@@ -110,8 +109,6 @@ def config_options(small_feed: DataFrame) -> DataFrame:
 
 def fed_stores(small_feed: DataFrame) -> DataFrame:
     """First row of each non-blank warehouse id per snapshot."""
-    from mdsync.sources.feeds import envelope_rows
-
     rows = envelope_rows(small_feed, "Warehouses", ["IdWarehouse", "WarehouseName"]) \
         .where(F.col("IdWarehouse") != "")
     return pick_per_key(rows, ["snapshot_id", "IdWarehouse"])
