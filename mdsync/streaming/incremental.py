@@ -30,6 +30,8 @@ from mdsync.sources.schemas import SCHEMAS
 
 STATE_TABLES = ["item_master", "item_price", "item_child", "master_row"]
 APPEND_ONLY = ["item_master", "item_child", "master_row"]
+# Append-only tables are compacted into full copies every this many snapshots.
+COMPACT_EVERY = 16
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -82,10 +84,22 @@ class VersionedItemTables:
             .write.mode("append").parquet(self.progress_path)
 
     def tables(self, applied: list[int]) -> dict[str, DataFrame]:
-        out = {}
+        """The tables after `applied`: the newest full copy at or before the
+        last applied snapshot, plus the parts added after it."""
+        start, out = 0, dict(self.base)
+        # Only copies written in the current generation are valid: a replay
+        # after late rows rewrites the versions of the later snapshots.
+        generation = max(self.generation(), 1)
+        for i in range(len(applied) - 1, -1, -1):
+            full = f"{self.root}/versions/{applied[i]}/full-{generation}"
+            if _exists(self.spark, full):
+                out = {name: self.spark.read.schema(SCHEMAS[name]).parquet(f"{full}/{name}")
+                       for name in APPEND_ONLY}
+                start = i + 1
+                break
         for name in APPEND_ONLY:
-            df = self.base[name]
-            for sid in applied:
+            df = out[name]
+            for sid in applied[start:]:
                 part = f"{self.root}/versions/{sid}/{name}"
                 df = df.unionByName(self.spark.read.schema(SCHEMAS[name]).parquet(part))
             out[name] = df
@@ -94,6 +108,14 @@ class VersionedItemTables:
                 f"{self.root}/versions/{applied[-1]}/item_price")
         return out
 
+    def compact(self, applied: list[int]) -> None:
+        """Write full copies of the append-only tables at the last applied
+        snapshot, so later versions stop growing a union of parts."""
+        state = self.tables(applied)
+        full = f"{self.root}/versions/{applied[-1]}/full-{max(self.generation(), 1)}"
+        for name in APPEND_ONLY:
+            state[name].write.mode("overwrite").parquet(f"{full}/{name}")
+
     def write_version(self, sid: int, added: dict[str, DataFrame], item_price: DataFrame,
                       log_row: DataFrame) -> None:
         base = f"{self.root}/versions/{sid}"
@@ -222,7 +244,8 @@ def closed_snapshots(staged: DataFrame, allowed_lateness: dt.timedelta, finish:
 
 
 def apply_closed(spark: SparkSession, store: VersionedItemTables, sync_setup: DataFrame,
-                 as_of: dt.datetime, allowed_lateness: dt.timedelta, finish: bool) -> list[int]:
+                 as_of: dt.datetime, allowed_lateness: dt.timedelta, finish: bool,
+                 compact_every: int = COMPACT_EVERY) -> list[int]:
     """Apply, oldest first, every closed snapshot not applied yet."""
     staging = f"{store.root}/staging"
     if not _exists(spark, staging):
@@ -236,6 +259,8 @@ def apply_closed(spark: SparkSession, store: VersionedItemTables, sync_setup: Da
         apply_snapshot(spark, store, staged.where(F.col("snapshot_id") == sid), sid, applied,
                        sync_setup, as_of)
         applied = applied + [sid]
+        if len(applied) % compact_every == 0:
+            store.compact(applied)
     return todo
 
 

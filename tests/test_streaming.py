@@ -82,3 +82,35 @@ def test_rows_landing_after_their_snapshot_was_applied_are_counted(spark, sf0001
     got = Counter(tuple(_norm(v) for v in r) for r in
                   final.select("name", "item_code", "price_list", "price_list_rate").collect())
     assert got == sequential_prices(sf0001)
+
+
+def test_compacted_versions_read_the_same(spark, sf0001, tmp_path):
+    import datetime as dt
+
+    from mdsync.sources.tables import Tables
+    from mdsync.streaming import incremental as INC
+
+    t = Tables(spark, sf0001)
+    base = {n: t[n] for n in INC.STATE_TABLES}
+    root = str(tmp_path / "state")
+    as_of = dt.datetime(2026, 2, 10, tzinfo=dt.timezone.utc)
+    store = INC.VersionedItemTables(spark, root, base)
+    staging = tmp_path / "state" / "staging" / "batch=0"
+    t["item_feed"].write.partitionBy("snapshot_id").parquet(str(staging))
+    INC.apply_closed(spark, store, t["sync_setup"], as_of, dt.timedelta(days=7), finish=True,
+                     compact_every=2)
+    applied = store.applied()
+    assert len(applied) >= 3
+    assert (tmp_path / "state" / "versions" / str(applied[1]) / "full-1").exists()
+
+    def rows(tables):
+        return {n: Counter(tuple(r) for r in tables[n].collect()) for n in INC.APPEND_ONLY}
+
+    compacted = rows(store.tables(applied))
+    parts = {}
+    for name in INC.APPEND_ONLY:
+        df = base[name]
+        for sid in applied:
+            df = df.unionByName(spark.read.parquet(f"{root}/versions/{sid}/{name}"))
+        parts[name] = Counter(tuple(r) for r in df.select(*base[name].columns).collect())
+    assert compacted == parts
