@@ -33,3 +33,23 @@ def test_scan_prunes_columns(spark, sf0001):
     plan = plan_of(jobs.item_key_classes(spark, sf0001))
     scan = [line for line in plan.splitlines() if "item_feed" in line and "Scan" in line]
     assert scan and "FullDescription" not in scan[0]
+
+
+def test_first_rejects_limit_before_shuffle(spark, sf0001):
+    from mdsync.operators import shipping as SH
+    from mdsync.plans.masters import first_rejects
+    from mdsync.sources.tables import Tables
+
+    t = Tables(spark, sf0001)
+    checked = SH.validate_shipping(t["shipping_feed"], t["customer_master"], t["master_row"])
+    plan = plan_of(first_rejects(checked))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_stock_sums_combine_map_side(spark, sf0001):
+    from mdsync.operators import stock as ST
+    from mdsync.sources.tables import Tables
+
+    t = Tables(spark, sf0001)
+    plan = plan_of(ST.stock_sums(t["stock_feed"], t["sync_setup"]))
+    assert "partial_sum" in plan
