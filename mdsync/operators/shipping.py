@@ -46,11 +46,12 @@ def run_starts(validated: DataFrame, bucket: int = ORD_BUCKET) -> DataFrame:
         F.col("ShippingMethods").alias("shipping_method"),
         F.expr(f"_ord div {bucket}").alias("_bucket"))
     in_bucket = Window.partitionBy("snapshot_id", "_bucket").orderBy("_ord")
-    v = v.withColumn("_prev", F.lag("customer").over(in_bucket)) \
-        .withColumn("_pos_in_bucket", F.row_number().over(in_bucket))
-    # One row per non-empty bucket: its last customer and its row count.
+    v = v.select("*", F.lag("customer").over(in_bucket).alias("_prev"),
+                 F.row_number().over(in_bucket).alias("_pos_in_bucket"))
+    # One row per non-empty bucket: its last customer and its row count. It
+    # reads the windowed rows, which are already partitioned by bucket.
     buckets = v.groupBy("snapshot_id", "_bucket").agg(
-        F.max_by("customer", "_ord").alias("_last"), F.count("*").alias("_n"))
+        F.max_by("customer", "_pos_in_bucket").alias("_last"), F.count("*").alias("_n"))
     order = Window.partitionBy("snapshot_id").orderBy("_bucket")
     buckets = buckets.select(
         "snapshot_id", "_bucket", F.lag("_last").over(order).alias("_before"),
