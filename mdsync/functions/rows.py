@@ -35,42 +35,51 @@ def distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 _BOUND_CHECKS: dict[tuple[int, int], bool] = {}
-_FILE_ROWS: dict[str, int] = {}
+_FILE_ROWS: dict[tuple[str, int, int], int] = {}
 
 # Inputs larger than this in total are never counted for a size proof.
 SMALL_FILE_BYTES = 16 << 20
 
 
-def _rows_of_small_files(df: DataFrame) -> int | None:
-    """Total rows of the files `df` reads, when together they are small.
-
-    Files are immutable, so each is counted once per process; files not yet
-    counted are counted together in one job.
-    """
+def _file_keys(df: DataFrame) -> list[tuple[str, int, int]] | None:
+    """(path, length, modification time) of each input file, or None when
+    the plan reads too many files to be a small lookup."""
     spark = df.sparkSession
     files = df.inputFiles()
-    if not files or len(files) > 64:
+    if len(files) > 64:
         return None
     jvm = spark._jvm
     conf = spark._jsc.hadoopConfiguration()
-    new = [f for f in files if f not in _FILE_ROWS]
-    size = 0
-    for f in new:
+    keys = []
+    for f in files:
         path = jvm.org.apache.hadoop.fs.Path(f)
-        size += path.getFileSystem(conf).getFileStatus(path).getLen()
-    if size > SMALL_FILE_BYTES:
+        status = path.getFileSystem(conf).getFileStatus(path)
+        keys.append((f, status.getLen(), status.getModificationTime()))
+    return keys
+
+
+def _rows_of_small_files(df: DataFrame, keys: list[tuple[str, int, int]]) -> int | None:
+    """Total rows of the input files, when together they are small.
+
+    A file is counted once per version (path, length, modification time);
+    files not yet counted are counted together in one job.
+    """
+    if not keys:
+        return None
+    new = [k for k in keys if k not in _FILE_ROWS]
+    if sum(k[1] for k in new) > SMALL_FILE_BYTES:
         return None
     if new:
-        counts = spark.read.parquet(*new).groupBy(F.input_file_name().alias("f")).count()
+        spark = df.sparkSession
+        counts = spark.read.parquet(*[k[0] for k in new]) \
+            .groupBy(F.input_file_name().alias("f")).count()
         found = {r.f: r["count"] for r in counts.collect()}
-        for f in new:
-            _FILE_ROWS[f] = found.get(f, 0)
-        if set(found) - set(new):
+        if set(found) - {k[0] for k in new}:
             # File names came back in another spelling: no proof from them.
-            for f in new:
-                _FILE_ROWS.pop(f, None)
             return None
-    return sum(_FILE_ROWS[f] for f in files)
+        for k in new:
+            _FILE_ROWS[k] = found.get(k[0], 0)
+    return sum(_FILE_ROWS[k] for k in keys)
 
 
 def _leaf_fanout(df: DataFrame) -> int | None:
@@ -90,20 +99,24 @@ def bounded(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
 
     A plan that only filters, projects, aggregates or unions scans of small
     files has at most (scans x rows of those files) rows; the files are
-    counted once each. Any other plan
-    is checked by counting at most `limit + 1` of its rows; that answer is
-    remembered per analysed plan.
+    counted once per version. Any other plan is checked by counting at most
+    `limit + 1` of its rows.
     """
+    files = _file_keys(df)
     fanout = _leaf_fanout(df)
-    if fanout is not None:
-        rows = _rows_of_small_files(df)
+    if fanout is not None and files is not None:
+        rows = _rows_of_small_files(df, files)
         if rows is not None and rows * fanout <= limit:
             return F.broadcast(df)
-    key = (limit, df._jdf.queryExecution().analyzed().semanticHash())
-    small = _BOUND_CHECKS.get(key)
+    # The answer is remembered per plan and per version of its input files
+    # (plans over many files are checked every time).
+    key = None if files is None else (
+        limit, df._jdf.queryExecution().analyzed().semanticHash(), tuple(files))
+    small = _BOUND_CHECKS.get(key) if key else None
     if small is None:
         small = df.limit(limit + 1).count() <= limit
-        _BOUND_CHECKS[key] = small
+        if key:
+            _BOUND_CHECKS[key] = small
     return F.broadcast(df) if small else df
 
 

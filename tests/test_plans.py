@@ -53,3 +53,19 @@ def test_stock_sums_combine_map_side(spark, sf0001):
     t = Tables(spark, sf0001)
     plan = plan_of(ST.stock_sums(t["stock_feed"], t["sync_setup"]))
     assert "partial_sum" in plan
+
+
+def test_size_proof_follows_rewritten_table(spark, tmp_path):
+    from mdsync.functions import rows as R
+
+    path = str(tmp_path / "lookup")
+
+    def broadcast_hinted(df) -> bool:
+        return "broadcast" in df._jdf.queryExecution().logical().toString().lower()
+
+    spark.range(10).write.parquet(path)
+    assert broadcast_hinted(R.bounded(spark.read.parquet(path), limit=20))
+    spark.range(100).write.mode("overwrite").parquet(path)
+    assert not broadcast_hinted(R.bounded(spark.read.parquet(path), limit=20))
+    assert not broadcast_hinted(R.bounded(spark.read.parquet(path).crossJoin(
+        spark.read.parquet(path)), limit=20))
