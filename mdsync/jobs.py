@@ -563,12 +563,14 @@ def sync_master_config(spark: SparkSession, data_dir: str, out_dir: str | None =
 # ---------------------------------------------------------------- streaming
 
 def incremental_item_sync(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
-                          out_dir: str | None = None) -> DataFrame:
+                          out_dir: str | None = None,
+                          allowed_lateness: dt.timedelta = dt.timedelta(days=7)) -> DataFrame:
     """Stream the landed item feed, applying each snapshot once, oldest first;
-    returns the final price table."""
+    returns the final price table. Snapshots stay open for `allowed_lateness`
+    after their last row; rows landing later replay from their snapshot."""
     t = Tables(spark, data_dir)
     root = out_dir or new_run_root(spark, "incremental-item-sync")
     base = {name: t[name] for name in INC.STATE_TABLES}
     prices = INC.incremental_item_sync(spark, f"{data_dir.rstrip('/')}/item_feed*.parquet", base,
-                                       t["sync_setup"], root, as_of)
+                                       t["sync_setup"], root, as_of, allowed_lateness)
     return prices.select("name", "item_code", "price_list", "price_list_rate")

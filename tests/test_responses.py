@@ -54,3 +54,20 @@ def test_dialect_b_fields_are_renamed(spark):
             for r in rows] == [("X1", "Caja", "und", "B", "12.5", "C1", "6"),
                                (None, None, None, None, "0", None, None)]
     assert [r.snapshot_id for r in rows] == [7, 7]
+
+
+def test_customer_responses_keep_order_and_fields(spark):
+    from mdsync.sources.responses import read_customer_responses
+
+    folder = tempfile.mkdtemp(prefix="responses-c-")
+    # Made-up customers for the test.
+    rows = [{"CustomerNumber": "10", "CustomerName": "<Tienda Uno>", "Email": "a@b.co",
+             "Hold": "Yes"},
+            {"CustomerNumber": "", "CustomerName": "Sin numero"},
+            {"CustomerNumber": "11", "CustomerName": " Dos", "Zip": 110111}]
+    _land(folder, 3, 0, "Customers", rows)
+    got = read_customer_responses(spark, folder, "B", "SETUP-B").orderBy("_ord").collect()
+    assert [(r._ord, r.CustomerNumber, r.CustomerName, r.Zip, r.Hold) for r in got] == [
+        (0, "10", "<Tienda Uno>", None, "Yes"), (1, "", "Sin numero", None, None),
+        (2, "11", " Dos", "110111", None)]
+    assert {r.setup_name for r in got} == {"SETUP-B"} and {r.snapshot_id for r in got} == {3}
