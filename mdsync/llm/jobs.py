@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mdsync.llm import language_model
+from mdsync.llm import language_model, personal_data, toxicity
 from mdsync.sources.tables import read_table
 
 
+TOXIC = 0.7
+
+
 def fold(folds: int) -> Column:
     """The fold of a document, fixed by its id."""
     return F.crc32(F.col("doc_id").cast("string")) % folds
@@ -25,3 +28,34 @@ def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     model, counts = language_model.train(docs.where(fold(10) != 0).select("text"))
     return language_model.score(docs, model, counts).withColumn("held_out", fold(10) == 0)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, as the labels mark it. A third of the
+    labels is never learned from; `held_out` marks those documents."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").where(fold(3) != 1).select("doc_id", "toxic")
+    classifier = toxicity.train(docs.join(labels, "doc_id"))
+    return toxicity.score(docs, classifier).select(
+        "doc_id", (fold(3) == 1).alias("held_out"), "score",
+        (F.col("score") >= TOXIC).cast("int").alias("predicted"))
+
+
+def personal_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document. The counts and `base_sha256` cover what
+    the fixed patterns find; `spans` also lists what only the model finds."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = personal_data.find(docs, personal_data.train(docs))
+
+    def listed(spans: Column) -> Column:
+        ordered = F.array_sort(F.transform(spans, lambda s: F.struct(
+            F.array_position(F.array(*map(F.lit, personal_data.KINDS)), s["kind"]).alias("rank"),
+            s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+        return F.array_join(F.transform(ordered, lambda s: F.concat_ws(
+            ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    counts = [F.size(F.filter("patterns", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}")
+              for k in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(F.col("patterns")), 256).alias("base_sha256"),
+                        listed(F.concat("patterns", "added")).alias("spans"),
+                        F.size("added").cast("long").alias("n_added"))
