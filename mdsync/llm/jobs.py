@@ -54,8 +54,9 @@ def personal_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(ordered, lambda s: F.concat_ws(
             ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
-    counts = [F.size(F.filter("patterns", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}")
-              for k in personal_data.KINDS]
-    return found.select("doc_id", *counts, F.sha2(listed(F.col("patterns")), 256).alias("base_sha256"),
+    def count(kind: str) -> Column:
+        return F.size(F.filter("patterns", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(listed(F.col("patterns")), 256).alias("base_sha256"),
                         listed(F.concat("patterns", "added")).alias("spans"),
                         F.size("added").cast("long").alias("n_added"))
