@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mdsync.llm import language_model, personal_data, toxicity
+from mdsync.llm import benchmark_overlap, language_model, personal_data, source_mix, text_quality, toxicity
+from mdsync.llm.columns import word_count
 from mdsync.sources.tables import read_table
 
 
@@ -60,3 +61,29 @@ def personal_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(listed(F.col("patterns")), 256).alias("base_sha256"),
                         listed(F.concat("patterns", "added")).alias("spans"),
                         F.size("added").cast("long").alias("n_added"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark item, with the item."""
+    return benchmark_overlap.find_overlaps(read_table(spark, data_dir, "documents").select("doc_id", "text"),
+                                           read_table(spark, data_dir, "benchmark"))
+
+
+MIX_WEIGHTS = (5.0, 2.0, 1.0)
+MIX_SHARE, MIX_MOST = 1.5, 2.0
+
+
+def mixed_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes, repeats
+    included, when the mix is half as large again as the corpus."""
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id", "source", word_count(F.col("text")).alias("size"))
+    return source_mix.mix(docs, F.col("size"), MIX_WEIGHTS, MIX_SHARE, MIX_MOST).select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repetition and symbol counts of every document, and whether it is kept."""
+    return text_quality.judge(read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "character_distance", "vocabulary_distance")

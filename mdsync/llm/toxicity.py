@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mdsync.llm.words import TextBytes, hash_words, mix, text_bytes
 
@@ -24,7 +25,7 @@ WINDOW = 8
 GRAMS = (3, 4, 5, 6)
 BUCKETS = 1 << 18
 DIMENSIONS = 16
-EPOCHS = 12
+EPOCHS, LEAST_STEPS = 12, 300
 BATCH = 256
 RATE = 0.3
 SAMPLE_PER_CLASS = 4_000
@@ -127,7 +128,8 @@ def fit(texts: pa.Array, toxic: np.ndarray, seed: int = 7) -> Classifier:
     weights, bias = rng.normal(0, 0.5, (DIMENSIONS, 2)), np.zeros(2)
     spread, spread_out = np.full(BUCKETS, 1e-8), 1e-8
     balance = np.where(labels == 1, 0.5 / labels.mean(), 0.5 / (1 - labels.mean()))
-    for epoch in range(EPOCHS):
+    parts = -(-len(labels) // BATCH)
+    for epoch in range(max(EPOCHS, LEAST_STEPS // parts)):
         if epoch < 2:
             # No window is known to be toxic yet: a text stands for a long random one.
             lengths = np.minimum(np.diff(bounds), 8 * WINDOW)
@@ -137,7 +139,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, seed: int = 7) -> Classifier:
             margin = np.add.reduceat(margins[words.grams], words.begins) / words.sizes
             starts, lengths = best_windows(margin[words.where], bounds)[1], sizes
         order = rng.permutation(len(labels))
-        for part in np.array_split(order, -(-len(order) // BATCH)):
+        for part in np.array_split(order, parts):
             token = words.where[ragged(starts[part], lengths[part])]
             grams = words.grams[ragged(words.begins[token], words.sizes[token])]
             share = np.repeat(1 / words.sizes[token] / np.repeat(lengths[part], lengths[part]), words.sizes[token])
@@ -189,4 +191,4 @@ def score(docs: DataFrame, classifier: Classifier, text_col: str = "text",
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)],
                                              names=[*batch.schema.names, score_col])
 
-    return docs.mapInArrow(run, docs.schema.add(score_col, "double"))
+    return docs.mapInArrow(run, T.StructType([*docs.schema, T.StructField(score_col, T.DoubleType())]))
