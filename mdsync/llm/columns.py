@@ -13,9 +13,15 @@ SPACES = " \t\n\x0b\f\r"
 
 
 def words_of(text: Column) -> Column:
-    """The words of a text in order."""
-    bare = F.btrim(F.coalesce(text, F.lit("")), F.lit(SPACES))
-    return F.when(bare == "", F.array().cast("array<string>")).otherwise(F.split(bare, r"[\t-\r ]+"))
+    """The words of a text in order.
+
+    Splitting at one plain character is much faster than at a pattern, so the
+    other white space is first replaced with spaces.
+    """
+    text = F.coalesce(text, F.lit(""))
+    for space in SPACES[1:]:
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.filter(F.split(text, " "), lambda word: word != "")
 
 
 def word_count(text: Column) -> Column:

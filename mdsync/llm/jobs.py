@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from mdsync.llm import benchmark_overlap, language_model, personal_data, source_mix, text_quality, toxicity
 from mdsync.llm.columns import word_count
+from mdsync.llm.store import written
 from mdsync.sources.tables import read_table
 
 
@@ -84,6 +85,8 @@ def mixed_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repetition and symbol counts of every document, and whether it is kept."""
-    return text_quality.judge(read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")).select(
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    measured = written(text_quality.measure(docs).drop("text"), "text-measures")
+    return text_quality.judge(measured).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "character_distance", "vocabulary_distance")

@@ -21,55 +21,70 @@ COMMON_WORDS = {
     "fr": "de la le et les des en un du une que est pour qui dans a par plus pas au sur",
 }
 CHARACTERS = {"upper": "[A-Z]", "digit": "[0-9]", "stop": "[.,;:!?'\"()-]",
-              "symbol": r"[\x21-\x7E&&[^A-Za-z0-9.,;:!?'\"()-]]", "foreign": r"[^\x00-\x7F]"}
+              "symbol": r"[#$%&*+/<=>@\[\\\]^_`{|}~]"}
 REPEAT_WINDOW = 8
 LEAST_WORDS = 20
 MOST_REPEATED = 0.3
 #: Texts with fewer words are too short for their histograms to tell anything.
 LEAST_WORDS_CHARACTERS, LEAST_WORDS_COMMON = 20, 50
-MOST_DISTANT_CHARACTERS, MOST_DISTANT_COMMON = 0.35, 0.75
+MOST_DISTANT_CHARACTERS, MOST_DISTANT_COMMON = 0.21, 0.23
 
 
-def repeated_words(words: Column) -> Column:
-    """Words that lie in a window of REPEAT_WINDOW words found twice or more.
+def with_windows(docs: DataFrame) -> DataFrame:
+    """Add `_windows`, the hash of each REPEAT_WINDOW (a power of two) words of
+    `_words`. Each step joins the hashes of two halves; it is a column of its
+    own, as an expression nested in itself would be worked out again each time."""
+    docs, width = docs.withColumn("_windows", F.transform("_words", lambda w: F.xxhash64(w))), 1
+    while width < REPEAT_WINDOW:
+        half = F.lit(width)
+        docs = docs.withColumn("_windows", F.transform(
+            "_windows", lambda h, i: F.xxhash64(h, F.get("_windows", i + half))))
+        width *= 2
+    full = F.greatest(F.size("_windows") - REPEAT_WINDOW + 1, F.lit(0))
+    return docs.withColumn("_windows", F.slice("_windows", F.lit(1), full))
 
-    Equal windows stand side by side once sorted by hash; the sorted positions
-    of those that have an equal one then tell the words that they cover.
+
+def repeated_words(windows: Column) -> Column:
+    """Words that lie in a window found twice or more in the text.
+
+    Equal windows stand side by side once sorted by hash; the positions of those
+    that have an equal one, in order, then tell the words that they cover.
+    Only texts with equal windows are sorted.
     """
-    n = REPEAT_WINDOW
-    windows = F.array_sort(F.transform(
-        F.sequence(F.lit(1), F.size(words) - n + 1),
-        lambda i: F.struct(F.xxhash64(F.slice(words, i, n)).alias("h"), i.alias("at"))))
-    return F.when(F.size(words) > n, windows)
+    ranked = F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("at"))))
+    return F.when(F.size(F.array_distinct(windows)) < F.size(windows), ranked)
 
 
-def covered(windows: Column) -> Column:
+def covered(ranked: Column) -> Column:
     """Words covered by those of the sorted windows that have an equal one."""
     n = REPEAT_WINDOW
-    again = F.array_sort(F.transform(F.filter(windows, lambda w, i: (
-        (F.when(i > 0, F.get(windows, i - 1)["h"]).eqNullSafe(w["h"]))
-        | F.get(windows, i + 1)["h"].eqNullSafe(w["h"]))), lambda w: w["at"]))
+    again = F.array_sort(F.transform(F.filter(ranked, lambda w, i: (
+        (F.when(i > 0, F.get(ranked, i - 1)["h"]).eqNullSafe(w["h"]))
+        | F.get(ranked, i + 1)["h"].eqNullSafe(w["h"]))), lambda w: w["at"]))
     start = F.struct(F.lit(0).alias("words"), F.lit(-n).alias("last"))
     return F.aggregate(again, start, lambda s, at: F.struct(
         (s["words"] + F.least(F.lit(n), at - s["last"])).alias("words"), at.alias("last")), lambda s: s["words"])
 
 
-def histograms(docs: DataFrame, text_col: str) -> DataFrame:
-    """Add the counts that all rules use; null texts read as empty."""
+def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """Add the counts and histograms that the rules use; null texts read as
+    empty. Columns of these names that the table already has are replaced."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\t-\r ]"))
     every = sorted({w for words in COMMON_WORDS.values() for w in words.split()})
-    counted = docs.withColumn("_words", words_of(text)).withColumn("_lines", lines)
+    counted = with_windows(docs.withColumn("_words", words_of(text))).withColumns({
+        "_lines": lines, "_ranked": repeated_words(F.col("_windows")),
+        "_common": F.filter("_words", lambda w: w.isin(every)),
+        **{f"_{k}": F.regexp_count(text, F.lit(v)) for k, v in CHARACTERS.items()}})
     counted = counted.withColumns({
         "n_words": F.size("_words").cast("long"),
         "word_chars": F.char_length(F.array_join("_words", "")).cast("long"),
         "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-        "_windows": repeated_words(F.col("_words")),
-        "_common": F.filter("_words", lambda w: w.isin(every)),
-        **{f"_{k}": F.regexp_count(text, F.lit(v)) for k, v in CHARACTERS.items()}})
-    counted = counted.withColumn("n_repeat_words", F.coalesce(covered(F.col("_windows")), F.lit(0)).cast("long"))
-    kinds = [F.col(f"_{k}").cast("double") for k in CHARACTERS]
+        "n_repeat_words": F.coalesce(covered(F.col("_ranked")), F.lit(0)).cast("long")})
+    # Bytes beyond one for each character stand for letters outside of ASCII.
+    foreign = (F.octet_length(text) - F.char_length(text)).cast("double")
+    kinds = [*(F.col(f"_{k}").cast("double") for k in CHARACTERS), foreign]
     lower = F.greatest(F.col("word_chars") - sum(kinds), F.lit(0.0))
 
     def share(words: str) -> Column:
@@ -79,7 +94,7 @@ def histograms(docs: DataFrame, text_col: str) -> DataFrame:
     rest = F.greatest(F.col("n_words") - F.size("_common"), F.lit(0)).cast("double")
     return counted.withColumns({
         "_characters": F.array(*kinds, lower), "_vocabulary": F.concat(shares, F.array(rest)),
-    }).drop("_words", "_lines", "_windows", "_common", *(f"_{k}" for k in CHARACTERS))
+    }).drop("_words", "_lines", "_windows", "_ranked", "_common", *(f"_{k}" for k in CHARACTERS))
 
 
 def total(values: Column) -> Column:
@@ -92,7 +107,7 @@ def references(counted: DataFrame, lang_col: str) -> dict[str, list[list[float]]
     rows = (counted.where(F.col(lang_col).isin(list(COMMON_WORDS)) & (F.col("n_words") >= LEAST_WORDS_COMMON))
             .groupBy(lang_col).agg(*(
                 F.array(*(F.avg(F.get(name, F.lit(k)) / total(F.col(name))) for k in range(size))).alias(name)
-                for name, size in (("_characters", len(CHARACTERS) + 1), ("_vocabulary", len(COMMON_WORDS) + 1))))
+                for name, size in (("_characters", len(CHARACTERS) + 2), ("_vocabulary", len(COMMON_WORDS) + 1))))
             .collect())
     return {name: [r[name] for r in rows] for name in ("_characters", "_vocabulary")}
 
@@ -110,16 +125,14 @@ def distance(counts: Column, reference: list[float]) -> Column:
     return F.sqrt(F.greatest(terms / 2, F.lit(0.0)))
 
 
-def judge(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """Add the counts, the distance to the nearest reference of each histogram,
-    `base_failed` and `kept`.
+def judge(counted: DataFrame, lang_col: str = "lang") -> DataFrame:
+    """Add the distance to the nearest reference of each histogram, `base_failed`
+    and `kept` to measured documents, which are read twice: write them first.
 
     A text fails the base rules with under LEAST_WORDS words or over
     MOST_REPEATED of them in repeated windows. It is kept if neither distance
     is too large; a text with too few words for a histogram is not judged by it.
-    Columns of these names that the table already has are replaced.
     """
-    counted = histograms(docs, text_col)
     known = references(counted, lang_col)
 
     def nearest(name: str) -> Column:
