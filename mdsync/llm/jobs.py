@@ -7,12 +7,26 @@ operator to the whole table and returns its result.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mdsync.llm import benchmark_overlap, language_model, personal_data, source_mix, text_quality, toxicity
+from mdsync.llm import (
+    benchmark_overlap,
+    exact_shards,
+    language_model,
+    near_copies,
+    page_text,
+    personal_data,
+    source_mix,
+    text_quality,
+    token_files,
+    toxicity,
+)
 from mdsync.llm.columns import word_count
 from mdsync.llm.store import written
+from mdsync.session import new_run_root
 from mdsync.sources.tables import read_table
 
 
@@ -90,3 +104,37 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_quality.judge(measured).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "character_distance", "vocabulary_distance")
+
+
+SHARDS = 40
+TOKENIZER = "word_bpe_49k.json"
+
+
+def sharded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal all documents out to shards of equal row counts in uniform order."""
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long").alias("size"),
+        F.crc32(F.coalesce(F.col("text"), F.lit(""))).alias("text_crc32"))
+    return exact_shards.assign(docs, SHARDS).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def token_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token id files and list them from these files."""
+    path = new_run_root(spark, "token-files")
+    token_files.write(read_table(spark, data_dir, "documents"), path,
+                      os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    return token_files.read(spark, path)
+
+
+def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near copies of every document; `kept` marks one of each."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return near_copies.classes(docs).withColumn("kept", F.col("doc_id") == F.col("class_id"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return page_text.extract(pages).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mdsync.llm.words import TextBytes, hash_words, mix, text_bytes
+from mdsync.llm.words import TextBytes, hash_words, mix, ragged, text_bytes
 
 WINDOW = 8
 GRAMS = (3, 4, 5, 6)
@@ -31,12 +31,6 @@ RATE = 0.3
 SAMPLE_PER_CLASS = 4_000
 
 
-def ragged(begins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The positions begins[i] .. begins[i] + lengths[i] - 1 of all i, in order."""
-    shift = np.cumsum(lengths) - lengths
-    return np.arange(int(lengths.sum())) + np.repeat(begins - shift, lengths)
-
-
 def subwords(text: TextBytes, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of the n-grams of each word, word after word, and their number.
 
