@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mdsync.llm.store import written
-from mdsync.llm.words import hash_words, mix
+from mdsync.llm.words import hash_words, mix, slices
 
 STEP = 2 ** 0.5
 BITS_PER_ENTRY, PROBES = 12, 6
@@ -147,7 +147,7 @@ def _counted(blocks: int):
                         ("hashes", pa.binary()), ("counts", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 0):
             found = hash_words(batch.column(0))
             tokens, bounds = with_ends(found.hashes, found.bounds)
             if not len(tokens):
@@ -249,7 +249,7 @@ def train(texts: DataFrame, max_entries: int = 2 ** 25) -> tuple[LanguageModel,
 
 
 def _token_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches, 0):
         found = hash_words(batch.column(0))
         yield pa.RecordBatch.from_pydict({"tokens": [len(found.hashes) + batch.num_rows]})
 
@@ -282,7 +282,7 @@ def _scored(model, blocks: int):
         m: LanguageModel = model.value
         order = np.argsort(m.frequent)
         keys, logs = m.frequent[order], np.log10(m.frequent_counts[order] + PSEUDO_COUNT)
-        for batch in batches:
+        for batch in slices(batches, 1):
             found = hash_words(batch.column(1))
             tokens, bounds = with_ends(found.hashes, found.bounds)
             if not len(tokens):

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mdsync.llm.store import written
-from mdsync.llm.words import hash_words, mix, ragged
+from mdsync.llm.words import hash_words, mix, ragged, slices
 
 SHINGLE = 5
 SIMILAR = 0.8
@@ -90,7 +90,7 @@ def band_keys(registers: np.ndarray) -> np.ndarray:
 
 def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text's id, a 128-bit hash of its words in order, and its band keys."""
-    for batch in batches:
+    for batch in slices(batches, 1):
         words = hash_words(batch.column(1))
         sizes = np.diff(words.bounds)
         place = (np.arange(len(words.hashes)) - np.repeat(words.bounds[:-1], sizes)).astype(np.uint64)
@@ -105,7 +105,7 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches, 1):
         text, hashes, _ = shingles(batch.column(1))
         cuts = np.searchsorted(text, np.arange(batch.num_rows + 1))
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from mdsync.llm.elias_fano import EliasFano, encode
 from mdsync.llm.store import written
-from mdsync.llm.words import hash_words, ragged, text_bytes
+from mdsync.llm.words import hash_words, ragged, slices, text_bytes
 
 MAGIC = b"TOKENS01"
 _HEAD = struct.Struct("<8sqq")
@@ -118,7 +118,7 @@ def write(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1, id_col: s
             _encoders[key] = WordEncoder(definition.value)
         held: list[tuple] = []
         count = 0
-        for batch in batches:
+        for batch in slices(batches, 1):
             ids, sizes = _encoders[key].encode(batch.column(1), end_id)
             held.append((ids, sizes, batch.column(0).to_numpy()))
             count += len(ids)

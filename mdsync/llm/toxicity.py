@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mdsync.llm.words import TextBytes, hash_words, mix, ragged, text_bytes
+from mdsync.llm.words import TextBytes, hash_words, mix, ragged, slices, text_bytes
 
 WINDOW = 8
 GRAMS = (3, 4, 5, 6)
@@ -180,7 +180,7 @@ def score(docs: DataFrame, classifier: Classifier, text_col: str = "text",
     at = docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, at):
             scores = held.value.score(batch.column(at))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)],
                                              names=[*batch.schema.names, score_col])

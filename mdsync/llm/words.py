@@ -7,6 +7,7 @@ values, taken from prefix sums, so no Python object is made per word.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,8 @@ _BLOCK = 1 << 19  # bytes hashed at once, so the working arrays stay in cache
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
 
+SLICE_BYTES = 6 << 20
+
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -83,6 +86,17 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> TextBytes:
     return TextBytes(data[offsets[0]:offsets[-1]], offsets - offsets[0])
 
 
+def slices(batches: Iterable[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each part has about SLICE_BYTES of text at most, which
+    bounds the memory of the arrays made from it. A text is never cut."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+        cuts = [*np.flatnonzero(np.diff(part, prepend=-1)), len(part)]
+        for a, b in zip(cuts, cuts[1:], strict=False):
+            yield batch.slice(a, b - a)
+
+
 def word_spans(text: TextBytes) -> tuple[np.ndarray, np.ndarray]:
     """Begin and end byte of every word; no word reaches over two texts."""
     n = len(text.data)
