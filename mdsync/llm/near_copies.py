@@ -26,6 +26,7 @@ SIMILAR = 0.8
 REGISTERS = 64
 BAND = 4
 BAND_LENGTHS = (4, 8, 16)
+BROADCAST_IDS = 5_000_000
 
 
 def shingles(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -126,7 +127,9 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) of ids whose texts are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    wanted = written(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "paired-ids")
+    if wanted.count() <= BROADCAST_IDS:
+        wanted = F.broadcast(wanted)  # else all texts would be shuffled to find a few
     sets = written(texts.join(wanted, "id", "left_semi").select("id", "text")
                    .mapInArrow(_sets, "id long, shingles binary"), "shingle-sets")
     left, right = (sets.select(F.col("id").alias(k), F.col("shingles").alias(f"{k}_set")) for k in "ab")
