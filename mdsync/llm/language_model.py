@@ -36,7 +36,7 @@ FREQUENT_SHARE = 2.0 ** -21
 PSEUDO_COUNT = 0.1
 END = np.uint64(0x0E0D0E0D0E0D0E0D)
 BLOCK_TOKENS = 4_000_000
-TUNING_DOCUMENTS = 2_000
+TUNING_DOCUMENTS = 500
 
 
 def with_ends(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -163,12 +163,20 @@ def fit(texts: pa.Array, toxic: np.ndarray, seed: int = 7) -> Classifier:
 def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
           per_class: int = SAMPLE_PER_CLASS) -> Classifier:
     """Fit on at most `per_class` texts of each class, those with the lowest
-    hashes. Rows whose label is null or neither 0 nor 1 are passed over."""
-    rows = []
-    for label in (0, 1):
-        rows += labelled.where(F.col(label_col) == label).select(
-            F.col(text_col).alias("text"), F.lit(label)).orderBy(F.xxhash64("text")).limit(per_class).collect()
-    return fit(pa.array([r[0] for r in rows], pa.large_string()), np.array([r[1] for r in rows], np.int64))
+    hashes, in one task. Rows whose label is neither 0 nor 1 are passed over."""
+    def of_class(label: int) -> DataFrame:
+        return (labelled.where(F.col(label_col) == label)
+                .select(F.col(text_col).alias("text"), F.lit(label).alias("label"))
+                .orderBy(F.xxhash64("text")).limit(per_class))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = list(batches)
+        texts = pa.chunked_array([b.column(0) for b in held], pa.string())
+        fitted = fit(texts, np.array([label for b in held for label in b.column(1).to_pylist()], np.int64))
+        yield pa.RecordBatch.from_pydict({"margins": [fitted.margins.tobytes()], "bias": [fitted.bias]})
+
+    row = of_class(0).union(of_class(1)).coalesce(1).mapInArrow(run, "margins binary, bias double").first()
+    return Classifier(np.frombuffer(row.margins), row.bias) if row else fit(pa.array([], pa.string()), np.empty(0))
 
 
 def score(docs: DataFrame, classifier: Classifier, text_col: str = "text",
