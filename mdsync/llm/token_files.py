@@ -14,6 +14,7 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,9 @@ from mdsync.llm.words import hash_words, ragged, slices, text_bytes
 
 MAGIC = b"TOKENS01"
 _HEAD = struct.Struct("<8sqq")
-FILE_IDS = 8_000_000
+FILE_IDS = 4_000_000
 CACHED_WORDS = 1_000_000
+ENCODED_AT_ONCE = 20_000
 
 
 class WordEncoder:
@@ -42,36 +44,38 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = False
         self.clear()
 
     def clear(self) -> None:
-        self.places: dict[int, int] = {}
+        self.hashes = np.empty(0, np.uint64)  # of the words known, ascending
+        self.places = self.begins = self.sizes = np.empty(0, np.int64)
         self.ids = np.empty(0, np.uint32)
-        self.begins = self.sizes = np.empty(0, np.int64)
 
-    def learn(self, keys: list[int], words: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        self.places.update(zip(keys, range(len(self.sizes), len(self.sizes) + len(keys)), strict=True))
-        self.begins = np.concatenate([self.begins, len(self.ids) + np.cumsum(sizes) - sizes])
-        self.ids = np.concatenate([self.ids, np.fromiter((i for ids in found for i in ids), np.uint32)])
-        self.sizes = np.concatenate([self.sizes, sizes])
+    def learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        ids, sizes = [self.ids], []
+        for at in range(0, len(words), ENCODED_AT_ONCE):
+            found = [e.ids for e in self.tokenizer.encode_batch(words[at:at + ENCODED_AT_ONCE], add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
+        hashes = np.concatenate([self.hashes, hashes])
+        places = np.concatenate([self.places, np.arange(len(self.sizes), len(hashes))])
+        order = np.argsort(hashes, kind="stable")
+        self.hashes, self.places = hashes[order], places[order]
+        self.ids, self.sizes = np.concatenate(ids), np.concatenate([self.sizes, *sizes])
+        self.begins = np.cumsum(self.sizes) - self.sizes
 
     def encode(self, column: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each followed by the end id, and their numbers."""
         found = hash_words(column)
         distinct, first, where = np.unique(found.hashes, return_index=True, return_inverse=True)
-        if len(self.places) > CACHED_WORDS:
+        if len(self.hashes) > CACHED_WORDS:
             self.clear()
-        keys = distinct.tolist()
-        new = [k for k, key in enumerate(keys) if key not in self.places]
-        if new:
-            data = text_bytes(column).data.tobytes()
-            at = first[new]
-            self.learn([keys[k] for k in new], [data[a:b].decode() for a, b in zip(
-                found.starts[at].tolist(), found.ends[at].tolist(), strict=True)])
-        place = np.fromiter(map(self.places.__getitem__, keys), np.int64, len(keys))[where]
+        new = np.flatnonzero(~np.isin(distinct, self.hashes))
+        if len(new):
+            data = text_bytes(column).data
+            self.learn(distinct[new], [data[a:b].tobytes().decode() for a, b in zip(
+                found.starts[first[new]].tolist(), found.ends[first[new]].tolist(), strict=True)])
+        place = self.places[np.searchsorted(self.hashes, distinct)][where]
         sizes = self.sizes[place]
         ids = self.ids[ragged(self.begins[place], sizes)]
         ends = np.concatenate([[0], np.cumsum(sizes)])[found.bounds]
