@@ -176,10 +176,13 @@ def uom_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.uom_conversions(I.new_item_rows(_feed(t), t["item_master"], t["master_row"]))
 
 
-def item_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Category and subcategory rows of new items (dialect B)."""
+def item_attributes(spark: SparkSession, data_dir: str,
+                    write_attributes: bool | None = None) -> DataFrame:
+    """Category and subcategory rows of new items: of dialect B only, or of all
+    or no setups when `write_attributes` says so."""
     t = Tables(spark, data_dir)
-    return I.item_attributes(I.new_item_rows(_feed(t), t["item_master"], t["master_row"]))
+    return I.item_attributes(I.new_item_rows(_feed(t), t["item_master"], t["master_row"]),
+                             write_attributes)
 
 
 def append_rows(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
@@ -191,7 +194,9 @@ def append_rows(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT
                          F.lit(as_of).cast("timestamp").alias("modified"),
                          F.lit(user).alias("owner"), F.lit(user).alias("modified_by"))
     root = out_dir or new_run_root(spark, "append-rows")
-    stamped.write.mode("append").partitionBy("snapshot_id").parquet(f"{root}/item_appends")
+    # Only the snapshots at hand are replaced, so a repeated run adds no row twice.
+    stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("snapshot_id").parquet(f"{root}/item_appends")
     written = spark.read.parquet(f"{root}/item_appends") \
         .withColumn("snapshot_id", F.col("snapshot_id").cast("bigint"))
     return written.select("snapshot_id", "name", "creation", "modified", "owner", "modified_by")
@@ -271,32 +276,37 @@ def new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return CU.new_customers(CU.accepted(screened))
 
 
-def customer_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_addresses(spark: SparkSession, data_dir: str,
+                       suffix: str = CU.ADDRESS_SUFFIX) -> DataFrame:
     """Shipping addresses of new customers."""
     t = Tables(spark, data_dir)
     _, screened = _screened(t)
-    return CU.customer_addresses(CU.accepted(screened), t["sync_setup"])
+    return CU.customer_addresses(CU.accepted(screened), t["sync_setup"], suffix)
 
 
-def customer_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_contacts(spark: SparkSession, data_dir: str,
+                      suffix: str = CU.CONTACT_SUFFIX) -> DataFrame:
     """Contacts of new customers."""
     _, screened = _screened(Tables(spark, data_dir))
-    return CU.customer_contacts(CU.accepted(screened))
+    return CU.customer_contacts(CU.accepted(screened), suffix)
 
 
-def contact_emails(spark: SparkSession, data_dir: str) -> DataFrame:
+def contact_emails(spark: SparkSession, data_dir: str,
+                   suffix: str = CU.CONTACT_SUFFIX) -> DataFrame:
     """Primary e-mail rows of new contacts with a valid e-mail."""
     _, screened = _screened(Tables(spark, data_dir))
-    return CU.contact_emails(CU.accepted(screened))
+    return CU.contact_emails(CU.accepted(screened), suffix)
 
 
-def customer_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_links(spark: SparkSession, data_dir: str,
+                   address_suffix: str = CU.ADDRESS_SUFFIX,
+                   contact_suffix: str = CU.CONTACT_SUFFIX) -> DataFrame:
     """Links from new addresses and contacts to their customers."""
     t = Tables(spark, data_dir)
     _, screened = _screened(t)
     ok = CU.accepted(screened)
-    return CU.customer_links(CU.customer_addresses(ok, t["sync_setup"]),
-                             CU.customer_contacts(ok))
+    return CU.customer_links(CU.customer_addresses(ok, t["sync_setup"], address_suffix),
+                             CU.customer_contacts(ok, contact_suffix))
 
 
 def customer_sync_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType
 
 from mdsync.functions.rows import distinct_rows
 from mdsync.functions.text import text, to_decimal
@@ -63,17 +62,20 @@ ENVELOPE_KEYS = {
     "CustomerClass": "IdClass",
 }
 
-BODY = MapType(StringType(), StringType())
+BODY = "map<string,string>"
 
 
 def decoded_small_feed(small_feed: DataFrame) -> DataFrame:
     """Distinct small-feed rows with the body parsed into a text map.
 
-    A JSON number becomes its digits; a body that is not a JSON object gives
-    a NULL map and `is_object` false.
+    A JSON number becomes its digits; a body that is not exactly one JSON
+    object gives a NULL map and `is_object` false. The body is parsed as the
+    only element of a list, which rejects text after the object.
     """
     rows = distinct_rows(small_feed, ["snapshot_id", "envelope", "_ord", "body"])
-    return rows.withColumn("fields", F.from_json("body", BODY)) \
+    listed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
+    only = F.size(F.try_variant_get(listed, "$", "array<variant>")) == 1
+    return rows.withColumn("fields", F.when(only, F.try_variant_get(listed, "$[0]", BODY))) \
         .withColumn("is_object", F.col("fields").isNotNull())
 
 

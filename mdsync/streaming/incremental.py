@@ -10,10 +10,10 @@ needs no state store.
 
 A snapshot is closed once rows have landed `allowed_lateness` past its own
 last landing; when the stream is drained, `finish=True` closes the rest.
-Rows that land for a snapshot already applied are not dropped: the
-progress rolls back to the version before it, and that snapshot and the
-later ones are applied again, in order, so the final tables always count
-every row with its own snapshot.
+Rows that land for a snapshot already applied, or for one older than that,
+are not dropped: the progress rolls back to the version before it, and that
+snapshot and the later ones are applied again, in order, so the final tables
+always count every row with its own snapshot.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mdsync.operators import items as I
 from mdsync.plans.items import item_sync
@@ -32,6 +33,7 @@ STATE_TABLES = ["item_master", "item_price", "item_child", "master_row"]
 APPEND_ONLY = ["item_master", "item_child", "master_row"]
 # Append-only tables are compacted into full copies every this many snapshots.
 COMPACT_EVERY = 16
+PROGRESS = "snapshot_id bigint, generation int, batch bigint"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -60,27 +62,32 @@ class VersionedItemTables:
     def _progress(self):
         if not _exists(self.spark, self.progress_path):
             return []
-        return self.spark.read.parquet(self.progress_path).select(
-            "snapshot_id", "generation").collect()
+        return self.spark.read.schema(PROGRESS).parquet(self.progress_path).collect()
 
     def generation(self) -> int:
         rows = self._progress()
         return max((r.generation for r in rows), default=0)
 
-    def applied(self) -> list[int]:
-        """Snapshots applied in the current generation, oldest first."""
+    def applied_batches(self) -> dict[int, int]:
+        """Each snapshot applied in the current generation, with the last
+        micro-batch whose rows were counted in it."""
         rows = self._progress()
         current = max((r.generation for r in rows), default=0)
-        return sorted({r.snapshot_id for r in rows
-                       if r.generation == current and r.snapshot_id is not None})
+        return {r.snapshot_id: r.batch for r in rows
+                if r.generation == current and r.snapshot_id is not None}
+
+    def applied(self) -> list[int]:
+        """Snapshots applied in the current generation, oldest first."""
+        return sorted(self.applied_batches())
 
     def roll_back_to(self, keep: list[int]) -> None:
         """Start a new generation holding only `keep`: later snapshots will be
         applied again on top of the version `keep` left."""
         generation = self.generation() + 1
         # A row with no snapshot marks a generation that keeps nothing.
-        rows = [(sid, generation) for sid in keep] or [(None, generation)]
-        self.spark.createDataFrame(rows, "snapshot_id bigint, generation int") \
+        batches = self.applied_batches()
+        rows = [(sid, generation, batches[sid]) for sid in keep] or [(None, generation, None)]
+        self.spark.createDataFrame(rows, PROGRESS).coalesce(1) \
             .write.mode("append").parquet(self.progress_path)
 
     def tables(self, applied: list[int]) -> dict[str, DataFrame]:
@@ -117,7 +124,7 @@ class VersionedItemTables:
             state[name].write.mode("overwrite").parquet(f"{full}/{name}")
 
     def write_version(self, sid: int, added: dict[str, DataFrame], item_price: DataFrame,
-                      log_row: DataFrame) -> None:
+                      log_row: DataFrame, batch: int) -> None:
         base = f"{self.root}/versions/{sid}"
         for name, df in added.items():
             out = df.select(*SCHEMAS[name].fieldNames())
@@ -127,10 +134,11 @@ class VersionedItemTables:
             out.write.mode("overwrite").parquet(f"{base}/{name}")
         item_price.select(*SCHEMAS["item_price"].fieldNames()).write.mode("overwrite") \
             .parquet(f"{base}/item_price")
-        log_row.write.mode("append").parquet(f"{self.root}/sync_log")
+        # One folder for each snapshot, so a repeated run replaces its log row.
+        log_row.drop("snapshot_id").write.mode("overwrite") \
+            .parquet(f"{self.root}/sync_log/snapshot_id={sid}")
         # Progress is recorded last: a crash before this line replays the snapshot.
-        self.spark.createDataFrame([(sid, max(self.generation(), 1))],
-                                   "snapshot_id bigint, generation int") \
+        self.spark.createDataFrame([(sid, max(self.generation(), 1), batch)], PROGRESS) \
             .write.mode("append").parquet(self.progress_path)
 
 
@@ -199,10 +207,11 @@ def snapshot_outputs(feed: I.ItemFeed, state: dict[str, DataFrame], sync_setup:
 
 
 def apply_snapshot(spark: SparkSession, store: VersionedItemTables, rows: DataFrame, sid: int,
-                   applied: list[int], sync_setup: DataFrame, as_of: dt.datetime) -> None:
+                   applied: list[int], sync_setup: DataFrame, as_of: dt.datetime,
+                   batch: int) -> None:
     """Run the item sync for one snapshot against the version left by the
     `applied` snapshots and write the next version. `rows` holds the
-    snapshot's staged rows."""
+    snapshot's staged rows, the last of them from micro-batch `batch`."""
     started = dt.datetime.now(dt.timezone.utc)
     state = store.tables(applied)
     feed = I.ItemFeed(rows, sync_setup).persist()
@@ -220,18 +229,21 @@ def apply_snapshot(spark: SparkSession, store: VersionedItemTables, rows: DataFr
         "snapshot_id bigint, setup_name string, kind string, is_sync boolean, "
         "is_complete boolean, item_add bigint, item_price_add bigint, item_price_update bigint, "
         "sync_date timestamp, sync_finish timestamp")
-    store.write_version(sid, added, prices, log)
+    store.write_version(sid, added, prices, log, batch)
     for df in [*added.values(), *counts.values(), *cached, feed.runs, feed.first]:
         df.unpersist()
 
 
 def closed_snapshots(staged: DataFrame, allowed_lateness: dt.timedelta, finish: bool
-                     ) -> list[int]:
-    """Snapshot ids whose rows can no longer be late (all of them when finishing)."""
-    per = staged.groupBy("snapshot_id").agg(F.max("landed_at").alias("_last")).collect()
-    ids = sorted(r[0] for r in per)
+                     ) -> dict[int, int]:
+    """Snapshots whose rows can no longer be late (all of them when finishing),
+    oldest first, with the last micro-batch that brought rows of each."""
+    per = staged.groupBy("snapshot_id").agg(F.max("landed_at").alias("_last"),
+                                            F.max("batch").alias("batch")).collect()
+    batches = {r.snapshot_id: r.batch for r in sorted(per)}
+    ids = list(batches)
     if finish or not per:
-        return ids
+        return batches
     cutoff = max(r[1] for r in per) - allowed_lateness
     last = {r[0]: r[1] for r in per}
     closed = []
@@ -240,7 +252,7 @@ def closed_snapshots(staged: DataFrame, allowed_lateness: dt.timedelta, finish:
         if last[sid] > cutoff:
             break
         closed.append(sid)
-    return closed
+    return {sid: batches[sid] for sid in closed}
 
 
 def apply_closed(spark: SparkSession, store: VersionedItemTables, sync_setup: DataFrame,
@@ -250,14 +262,15 @@ def apply_closed(spark: SparkSession, store: VersionedItemTables, sync_setup: Da
     staging = f"{store.root}/staging"
     if not _exists(spark, staging):
         return []
-    staged = spark.read.option("basePath", staging).parquet(f"{staging}/*") \
-        .select(*SCHEMAS["item_feed"].fieldNames())
+    staged = spark.read.schema(T.StructType([*SCHEMAS["item_feed"], T.StructField("batch", T.LongType())])) \
+        .option("basePath", staging).parquet(f"{staging}/*")
     applied = store.applied()
-    todo = [s for s in closed_snapshots(staged, allowed_lateness, finish) if s not in applied]
+    closed = closed_snapshots(staged, allowed_lateness, finish)
+    todo = [s for s in closed if s not in applied]
     for sid in todo:
         # Staging is partitioned by snapshot, so this filter prunes to its files.
-        apply_snapshot(spark, store, staged.where(F.col("snapshot_id") == sid), sid, applied,
-                       sync_setup, as_of)
+        apply_snapshot(spark, store, staged.where(F.col("snapshot_id") == sid).drop("batch"), sid,
+                       applied, sync_setup, as_of, closed[sid])
         applied = applied + [sid]
         if len(applied) % compact_every == 0:
             store.compact(applied)
@@ -269,23 +282,29 @@ def incremental_item_sync(spark: SparkSession, feed_path: str, base: dict[str, D
                           allowed_lateness: dt.timedelta = dt.timedelta(days=7),
                           finish: bool = True) -> DataFrame:
     """Drain the landed item feed at `feed_path` into versioned item tables
-    under `root`; return the price table of the latest version.
+    under `root`; return the price table of the latest version. Snapshots of
+    inactive setups are left out.
 
     `root` also holds the stream checkpoint, so running again after a stop
     continues where it left off and adds nothing already applied.
     """
     store = VersionedItemTables(spark, root, base)
 
+    active = F.broadcast(sync_setup.where("is_active").select("setup_name"))
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         target = f"{root}/staging/batch={batch_id}"
-        batch.write.mode("overwrite").partitionBy("snapshot_id").parquet(target)
-        landed = sorted(r[0] for r in spark.read.parquet(target).select("snapshot_id")
-                        .distinct().collect())
-        applied = store.applied()
-        late = [sid for sid in landed if sid in applied]
+        batch.join(active, "setup_name", "left_semi").write.mode("overwrite").partitionBy("snapshot_id").parquet(target)
+        landed = [r[0] for r in spark.read.schema(SCHEMAS["item_feed"]).parquet(target)
+                  .select("snapshot_id").distinct().collect()]
+        applied = store.applied_batches()
+        # Rows of a snapshot that is applied, or older than one that is: replay it
+        # and every later one. A batch that runs again after a stop changes nothing
+        # in the snapshots that already count its rows.
+        late = [sid for sid in landed if applied and sid <= max(applied)
+                and applied.get(sid, -1) < batch_id]
         if late:
-            # Rows of an applied snapshot: replay it and every later one.
-            store.roll_back_to([sid for sid in applied if sid < late[0]])
+            store.roll_back_to([sid for sid in sorted(applied) if sid < min(late)])
         apply_closed(spark, store, sync_setup, as_of, allowed_lateness, finish=False)
 
     stream = spark.readStream.schema(SCHEMAS["item_feed"]).parquet(feed_path)

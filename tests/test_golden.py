@@ -16,6 +16,8 @@ from mdsync.operators import prices as P
 from mdsync.operators import setups as S
 from mdsync.operators import shipping as SH
 from mdsync.operators import stock as ST
+from mdsync import jobs
+from mdsync.sources import feeds as FD
 from mdsync.sources.feeds import item_rows
 
 from tests.build import D, feed, masters, setups, small, table
@@ -284,3 +286,21 @@ def test_scan_table_columns_predicate_and_keys(spark, sf0001):
     assert got <= {"A000000001", "A000000002"}
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "full_description" not in plan
+
+
+def test_small_feed_bodies_are_read_exactly(spark):
+    # Invented bodies: a tiny and a large fraction, text after the object, two objects, a list.
+    rows = small(spark, "Levels", [
+        '{"IdLevel": "1", "DiscountPercentage": 0.0005}',
+        '{"IdLevel": "2", "DiscountPercentage": 12345678.5}',
+        '{"IdLevel": "3", "DiscountPercentage": 1} xyz',
+        '{"IdLevel": "4"}, {"IdLevel": "5"}', '[1]', ""])
+    found = [(r.status, r.key_text) for r in FD.decode_small_feed(rows).orderBy("_ord").collect()]
+    assert found == [("ok", "1"), ("ok", "2"), *[("bad_json", None)] * 4]
+    levels = FD.envelope_rows(rows, "Levels", ["DiscountPercentage"]).orderBy("_ord").collect()
+    assert [r.DiscountPercentage for r in levels] == ["0.0005", "12345678.5"]
+
+
+def test_appending_again_adds_no_rows(spark, sf0001, tmp_path):
+    counts = [jobs.append_rows(spark, sf0001, out_dir=str(tmp_path)).count() for _ in range(2)]
+    assert counts[0] == counts[1] > 0

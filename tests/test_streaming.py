@@ -114,3 +114,56 @@ def test_compacted_versions_read_the_same(spark, sf0001, tmp_path):
             df = df.unionByName(spark.read.parquet(f"{root}/versions/{sid}/{name}"))
         parts[name] = Counter(tuple(r) for r in df.select(*base[name].columns).collect())
     assert compacted == parts
+
+
+def landing_stream(spark, data_dir, tmp_path):
+    """A landing folder, and a function that lands rows there and runs the sync."""
+    import datetime as dt
+
+    from mdsync.sources.tables import Tables
+    from mdsync.streaming import incremental as INC
+
+    t = Tables(spark, data_dir)
+    root, landing = str(tmp_path / "state"), tmp_path / "landing"
+    base = {n: t[n] for n in INC.STATE_TABLES}
+    as_of = dt.datetime(2026, 2, 10, tzinfo=dt.timezone.utc)
+    store = INC.VersionedItemTables(spark, root, base)
+
+    def land(rows, setups=None):
+        rows.coalesce(1).write.parquet(str(landing / f"part-{len(list(tmp_path.glob('landing/*')))}"))
+        final = INC.incremental_item_sync(spark, f"{landing}/*/*.parquet", base,
+                                          setups or t["sync_setup"], root, as_of)
+        return Counter(tuple(_norm(v) for v in r) for r in final.select(
+            "name", "item_code", "price_list", "price_list_rate").collect())
+
+    return t, store, land
+
+
+def test_a_snapshot_that_lands_after_a_later_one_is_applied(spark, sf0001, tmp_path):
+    t, store, land = landing_stream(spark, sf0001, tmp_path)
+    ids = sorted(r[0] for r in t["item_feed"].select("snapshot_id").distinct().collect())
+    land(t["item_feed"].where(f"snapshot_id <> {ids[1]}"))
+    assert land(t["item_feed"].where(f"snapshot_id = {ids[1]}")) == sequential_prices(sf0001)
+    assert store.applied() == ids
+
+
+def test_a_batch_that_runs_again_keeps_one_log_row_for_each_snapshot(spark, sf0001, tmp_path):
+    import shutil
+
+    t, store, land = landing_stream(spark, sf0001, tmp_path)
+    before = land(t["item_feed"])
+    ids = store.applied()
+    # As after a stop between the last snapshot and the batch's commit.
+    shutil.rmtree(tmp_path / "state" / "checkpoint" / "commits")
+    assert land(t["item_feed"].limit(0)) == before
+    log = spark.read.parquet(str(tmp_path / "state" / "sync_log"))
+    assert sorted(r.snapshot_id for r in log.collect()) == ids
+    assert store.generation() == 1
+
+
+def test_an_inactive_setup_changes_nothing(spark, sf0001, tmp_path):
+    from pyspark.sql import functions as F
+
+    t, store, land = landing_stream(spark, sf0001, tmp_path)
+    land(t["item_feed"], t["sync_setup"].withColumn("is_active", F.lit(False)))
+    assert store.applied() == []
