@@ -327,7 +327,7 @@ def _postings(blocks: int):
 
 
 def _looked_up(postings: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
-    """Sum the baseline's terms of one block's words by document."""
+    """The baseline's term of each of a block's words, with its document."""
     words = np.frombuffer(b"".join(postings["words"]), np.uint64)
     ids = np.frombuffer(b"".join(postings["ids"]), np.int64)
     keys = np.frombuffer(b"".join(counts["hashes"]), np.uint64)
@@ -335,9 +335,7 @@ def _looked_up(postings: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
     if len(keys) and len(words):
         at = np.minimum(np.searchsorted(keys, words), len(keys) - 1)
         found = np.where(keys[at] == words, np.frombuffer(b"".join(counts["counts"]), np.int64)[at], 0)
-    owner, where = np.unique(ids, return_inverse=True)
-    return pd.DataFrame({"id": owner, "known": np.bincount(where, found > 0, len(owner)).astype(np.int64),
-                         "part": np.bincount(where, np.log10(found + PSEUDO_COUNT), len(owner))})
+    return pd.DataFrame({"id": ids, "known": (found > 0).astype(np.int64), "part": np.log10(found + PSEUDO_COUNT)})
 
 
 def score(docs: DataFrame, model: LanguageModel, word_counts: DataFrame,
