@@ -70,7 +70,8 @@ class WordEncoder:
         distinct, first, where = np.unique(found.hashes, return_index=True, return_inverse=True)
         if len(self.hashes) > CACHED_WORDS:
             self.clear()
-        new = np.flatnonzero(~np.isin(distinct, self.hashes))
+        at = np.searchsorted(self.hashes, distinct)
+        new = np.flatnonzero(np.append(self.hashes, 0)[at] != distinct)
         if len(new):
             data = text_bytes(column).data
             self.learn(distinct[new], [data[a:b].tobytes().decode() for a, b in zip(
