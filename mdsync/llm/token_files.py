@@ -71,7 +71,7 @@ class WordEncoder:
         if len(self.hashes) > CACHED_WORDS:
             self.clear()
         at = np.searchsorted(self.hashes, distinct)
-        new = np.flatnonzero(np.append(self.hashes, 0)[at] != distinct)
+        new = np.flatnonzero(np.append(self.hashes, np.uint64(0))[at] != distinct)
         if len(new):
             data = text_bytes(column).data
             self.learn(distinct[new], [data[a:b].tobytes().decode() for a, b in zip(
