@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Fixed-size lookup tables (setups, stored configuration rows, price lists)
-# are broadcast only when a quick bounded count proves them small.
+# Lookup tables (setups, stored configuration rows, price lists) are broadcast up to this size.
 BROADCAST_ROW_LIMIT = 200_000
 
 
@@ -34,90 +33,22 @@ def distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(*columns).distinct()
 
 
-_BOUND_CHECKS: dict[tuple[int, int], bool] = {}
-_FILE_ROWS: dict[tuple[str, int, int], int] = {}
+_SMALL: dict[tuple, bool] = {}
 
-# Inputs larger than this in total are never counted for a size proof.
-SMALL_FILE_BYTES = 16 << 20
 
+def bounded(df: DataFrame, source: DataFrame | None = None, limit: int = BROADCAST_ROW_LIMIT
+            ) -> DataFrame:
+    """Broadcast `df` when it has at most `limit` rows, else leave the join to AQE.
 
-def _file_keys(df: DataFrame) -> list[tuple[str, int, int]] | None:
-    """(path, length, modification time) of each input file, or None when
-    the plan reads too many files to be a small lookup."""
-    spark = df.sparkSession
-    files = df.inputFiles()
-    if len(files) > 64:
-        return None
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    keys = []
-    for f in files:
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        status = path.getFileSystem(conf).getFileStatus(path)
-        keys.append((f, status.getLen(), status.getModificationTime()))
-    return keys
-
-
-def _rows_of_small_files(df: DataFrame, keys: list[tuple[str, int, int]]) -> int | None:
-    """Total rows of the input files, when together they are small.
-
-    A file is counted once per version (path, length, modification time);
-    files not yet counted are counted together in one job.
-    """
-    if not keys:
-        return None
-    new = [k for k in keys if k not in _FILE_ROWS]
-    if sum(k[1] for k in new) > SMALL_FILE_BYTES:
-        return None
-    if new:
-        spark = df.sparkSession
-        counts = spark.read.parquet(*[k[0] for k in new]) \
-            .groupBy(F.input_file_name().alias("f")).count()
-        found = {r.f: r["count"] for r in counts.collect()}
-        if set(found) - {k[0] for k in new}:
-            # File names came back in another spelling: no proof from them.
-            return None
-        for k in new:
-            _FILE_ROWS[k] = found.get(k[0], 0)
-    return sum(_FILE_ROWS[k] for k in keys)
-
-
-def _leaf_fanout(df: DataFrame) -> int | None:
-    """How many times the plan can emit the rows of its input files: the
-    number of file scans when every operator keeps or drops rows (a union
-    adds its branches); None when an operator can multiply rows or a leaf
-    is not a file."""
-    plan = df._jdf.queryExecution().optimizedPlan().toString()
-    if any(op in plan for op in ("Join", "Generate", "Expand", "LocalRelation", "RDD")):
-        return None
-    return max(1, plan.count("Relation ["))
-
-
-def bounded(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast `df` when it provably has at most `limit` rows, else leave
-    the join to AQE.
-
-    A plan that only filters, projects, aggregates or unions scans of small
-    files has at most (scans x rows of those files) rows; the files are
-    counted once per version. Any other plan is checked by counting at most
-    `limit + 1` of its rows.
+    Give as `source` the table that `df` takes its rows from, at most one for
+    each: it is counted instead, once for all lookups into it. A count stops
+    after `limit + 1` rows and is repeated when the table has other files.
     """
-    files = _file_keys(df)
-    fanout = _leaf_fanout(df)
-    if fanout is not None and files is not None:
-        rows = _rows_of_small_files(df, files)
-        if rows is not None and rows * fanout <= limit:
-            return F.broadcast(df)
-    # The answer is remembered per plan and per version of its input files
-    # (plans over many files are checked every time).
-    key = None if files is None else (
-        limit, df._jdf.queryExecution().analyzed().semanticHash(), tuple(files))
-    small = _BOUND_CHECKS.get(key) if key else None
-    if small is None:
-        small = df.limit(limit + 1).count() <= limit
-        if key:
-            _BOUND_CHECKS[key] = small
-    return F.broadcast(df) if small else df
+    counted = df if source is None else source
+    key = (limit, counted.semanticHash(), *counted.inputFiles())
+    if key not in _SMALL:
+        _SMALL[key] = counted.limit(limit + 1).count() <= limit
+    return F.broadcast(df) if _SMALL[key] else df
 
 
 def per_snapshot(df: DataFrame) -> DataFrame:

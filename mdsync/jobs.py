@@ -420,19 +420,25 @@ def validate_shipping(spark: SparkSession, data_dir: str) -> DataFrame:
     return SH.validate_shipping(t["shipping_feed"], t["customer_master"], t["master_row"])
 
 
+def _shipping_starts(spark: SparkSession, t: Tables) -> DataFrame:
+    """Valid pairs and the runs they open. Finding runs reads the pairs several
+    times, so the checked pairs are written first."""
+    checked = SH.validate_shipping(t["shipping_feed"], t["customer_master"], t["master_row"])
+    path = new_run_root(spark, "shipping-pairs")
+    checked.where("is_valid").write.parquet(path)
+    return SH.run_starts(spark.read.schema(checked.schema).parquet(path))
+
+
 def replace_shipping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's new list: their last run of valid pairs."""
-    t = Tables(spark, data_dir)
-    checked = SH.validate_shipping(t["shipping_feed"], t["customer_master"], t["master_row"])
-    return SH.replace_shipping(SH.run_starts(checked))
+    return SH.replace_shipping(_shipping_starts(spark, Tables(spark, data_dir)))
 
 
 def customer_shipping_after_sync(spark: SparkSession, data_dir: str,
                                  out_dir: str | None = None) -> DataFrame:
     """Every stored customer's shipping list after each snapshot, written per snapshot."""
     t = Tables(spark, data_dir)
-    checked = SH.validate_shipping(t["shipping_feed"], t["customer_master"], t["master_row"])
-    lists = SH.shipping_lists(SH.replace_shipping(SH.run_starts(checked))).persist()
+    lists = SH.shipping_lists(SH.replace_shipping(_shipping_starts(spark, t))).persist()
     root = out_dir or new_run_root(spark, "customer-shipping")
 
     def version(sid: int) -> DataFrame:

@@ -27,7 +27,7 @@ def new_carriers(carriers: DataFrame, master_row: DataFrame) -> DataFrame:
     stored = master_rows(master_row, "shipping_type").select(F.col("name").alias("ShipmentMethod"))
     fed = carriers.where(F.col("ShipmentMethod") != "")
     first = pick_per_key(fed, ["snapshot_id", "ShipmentMethod"])
-    return first.join(bounded(stored.distinct()), "ShipmentMethod", "left_anti").select(
+    return first.join(bounded(stored.distinct(), master_row), "ShipmentMethod", "left_anti").select(
         "snapshot_id", F.col("ShipmentMethod").alias("name"),
         F.col("ShipmentMethod").alias("shipment_method"), F.col("Conveyor").alias("conveyor"))
 
@@ -44,7 +44,7 @@ def merge_weekly_schedule(carriers: DataFrame, master_row: DataFrame) -> DataFra
         F.col("parent_name").alias("ShipmentMethod"), F.col("title").alias("day")
     ).agg(F.min("name").alias("stored_name"), F.min("detail").alias("stored_time"),
           F.min("amount").alias("stored_cut_off"))
-    x = per_day.join(bounded(stored), ["ShipmentMethod", "day"], "left")
+    x = per_day.join(bounded(stored, master_row), ["ShipmentMethod", "day"], "left")
     keep = ~F.col("any_off") & F.col("stored_name").isNotNull()
     return x.select(
         "snapshot_id",

@@ -36,9 +36,9 @@ def new_customer_groups(rows: DataFrame, sync_setup: DataFrame, master_row: Data
     classes = rows.where(F.col("CustomerClass") != "") \
         .select("snapshot_id", "setup_name", F.col("CustomerClass").alias("name")).distinct()
     stored = master_rows(master_row, "customer_group").select("name").distinct()
-    dialects = bounded(setup_info(sync_setup).select("setup_name", "dialect"))
-    return classes.join(bounded(stored), "name", "left_anti").join(dialects, "setup_name", "left") \
-        .select("snapshot_id", "name", F.col("name").alias("customer_group_name"),
+    dialects = bounded(setup_info(sync_setup).select("setup_name", "dialect"), sync_setup)
+    return classes.join(bounded(stored, master_row), "name", "left_anti") \
+        .join(dialects, "setup_name", "left").select("snapshot_id", "name", F.col("name").alias("customer_group_name"),
                 F.lit(ROOT_CUSTOMER_GROUP).alias("parent_customer_group"),
                 F.coalesce(F.col("dialect") == "A", F.lit(False)).alias("is_sync"))
 
@@ -87,7 +87,8 @@ def customer_addresses(accepted_rows: DataFrame, sync_setup: DataFrame,
     """One shipping address per accepted row with an address line; keyed and
     titled by the unstripped name; country falls back to the setup's."""
     countries = bounded(setup_info(sync_setup).select("setup_name",
-                                                      F.col("country").alias("_country")))
+                                                      F.col("country").alias("_country")),
+                        sync_setup)
     x = accepted_rows.where(F.col("Address1") != "").join(countries, "setup_name", "left")
     return x.select(
         "snapshot_id",

@@ -24,9 +24,6 @@ DEFAULT_GROUP_A = "Productos"
 DEFAULT_GROUP_B = "Products"
 ROOT_ITEM_GROUP = "All Item Groups"
 
-RUN_COLUMNS = ["setup_name", "dialect", "company", "abbr", "default_currency", "country",
-               "price_level", "main_store", "head_clase", "has_ids"]
-
 
 def snapshot_runs(rows: DataFrame, sync_setup: DataFrame) -> DataFrame:
     """One row per snapshot: its setup, dialect, the first row's Clase, and
@@ -37,16 +34,21 @@ def snapshot_runs(rows: DataFrame, sync_setup: DataFrame) -> DataFrame:
         .join(per_snapshot(stats), "snapshot_id").where(F.col("_ord") == F.col("head_ord")) \
         .select("snapshot_id", "setup_name", F.col("Clase").alias("head_clase"), "has_ids") \
         .dropDuplicates(["snapshot_id"])
-    return heads.join(bounded(setup_info(sync_setup).drop("store_secundary", "is_active")),
-                      "setup_name", "left")
+    return heads.join(setup_lookup(sync_setup), "setup_name", "left")
+
+
+def setup_lookup(sync_setup: DataFrame) -> DataFrame:
+    """The setup columns that feed rows are joined with."""
+    return bounded(setup_info(sync_setup).drop("store_secundary", "is_active"), sync_setup)
 
 
 class ItemFeed:
-    """An item feed, normalised, with its per-snapshot runs.
+    """An item feed, normalised.
 
-    `first` and `last` hold one row per snapshot and non-blank id, joined to
-    the run's setup columns; pipelines persist them because many operators
-    share them.
+    `first` and `last` hold one row per snapshot and non-blank id, with the
+    columns of the row's setup; pipelines persist them because many operators
+    share them. `runs` holds facts of whole snapshots, for which the feed is
+    read once more: use it only where they are needed.
     """
 
     def __init__(self, item_feed: DataFrame, sync_setup: DataFrame):
@@ -57,9 +59,9 @@ class ItemFeed:
     def runs(self) -> DataFrame:
         return snapshot_runs(self.rows, self.sync_setup)
 
-    def with_run(self, df: DataFrame) -> DataFrame:
-        """Attach the run's setup columns to rows keyed by snapshot."""
-        return df.join(per_snapshot(self.runs.drop("setup_name")), "snapshot_id")
+    def with_setup(self, df: DataFrame) -> DataFrame:
+        """Attach the setup's columns to feed rows."""
+        return df.join(setup_lookup(self.sync_setup), "setup_name", "left")
 
     @cached_property
     def keyed(self) -> DataFrame:
@@ -67,11 +69,11 @@ class ItemFeed:
 
     @cached_property
     def first(self) -> DataFrame:
-        return self.with_run(pick_per_key(self.keyed, ["snapshot_id", "IdItem"]))
+        return self.with_setup(pick_per_key(self.keyed, ["snapshot_id", "IdItem"]))
 
     @cached_property
     def last(self) -> DataFrame:
-        return self.with_run(pick_per_key(self.keyed, ["snapshot_id", "IdItem"], last=True))
+        return self.with_setup(pick_per_key(self.keyed, ["snapshot_id", "IdItem"], last=True))
 
     def persist(self) -> "ItemFeed":
         self.runs.persist()
@@ -120,14 +122,15 @@ def new_uoms(feed: ItemFeed, master_row: DataFrame) -> DataFrame:
     defaults = feed.runs.select("snapshot_id", F.lit(DEFAULT_UOM).alias("name"))
     candidates = fed.unionByName(defaults).distinct()
     stored = master_rows(master_row, "uom").select(F.upper("name").alias("name")).distinct()
-    return candidates.join(bounded(stored), "name", "left_anti") \
+    return candidates.join(bounded(stored, master_row), "name", "left_anti") \
         .select("snapshot_id", "name", F.col("name").alias("uom_name"))
 
 
 def group_values(feed: ItemFeed) -> DataFrame:
     """The item group a row names: Warehouse in A; in B, Clase when the
     snapshot's first row has one, otherwise Warehouse."""
-    rows = feed.with_run(feed.rows.select("snapshot_id", "Warehouse", "Clase"))
+    heads = feed.runs.select("snapshot_id", "dialect", "head_clase")
+    rows = feed.rows.select("snapshot_id", "Warehouse", "Clase").join(per_snapshot(heads), "snapshot_id")
     use_clase = (F.col("dialect") == "B") & (F.col("head_clase") != "")
     return rows.select("snapshot_id", F.when(use_clase, F.col("Clase"))
                        .otherwise(F.col("Warehouse")).alias("name"))
@@ -136,7 +139,7 @@ def group_values(feed: ItemFeed) -> DataFrame:
 def new_item_groups(feed: ItemFeed, master_row: DataFrame) -> DataFrame:
     values = group_values(feed).where(F.col("name") != "").distinct()
     stored = master_rows(master_row, "item_group").select("name").distinct()
-    return values.join(bounded(stored), "name", "left_anti").select(
+    return values.join(bounded(stored, master_row), "name", "left_anti").select(
         "snapshot_id", "name", F.col("name").alias("item_group_name"),
         F.lit(False).alias("is_group"), F.lit(ROOT_ITEM_GROUP).alias("parent_item_group"))
 
@@ -152,7 +155,7 @@ def new_item_rows(feed: ItemFeed, item_master: DataFrame, master_row: DataFrame)
     the child rows (conversions, attributes, defaults)."""
     stored = item_master.select(F.col("name").alias("IdItem"))
     new = feed.first.join(stored, "IdItem", "left_anti")
-    new = new.join(bounded(stored_uom_spellings(master_row)),
+    new = new.join(bounded(stored_uom_spellings(master_row), master_row),
                    F.upper(F.col("BaseUnit")) == F.col("_unit"), "left")
     is_a = F.col("dialect") == "A"
     group = F.when(is_a, F.when(F.col("Warehouse") != "", F.col("Warehouse"))
@@ -248,7 +251,7 @@ def new_warehouses(feed: ItemFeed, master_row: DataFrame) -> DataFrame:
         .select("snapshot_id", F.concat_ws(" - ", "Warehouse", "abbr").alias("name"), "abbr",
                 "company").distinct()
     stored = master_rows(master_row, "warehouse").select("name").distinct()
-    return names.join(bounded(stored), "name", "left_anti").select(
+    return names.join(bounded(stored, master_row), "name", "left_anti").select(
         "snapshot_id", "name", F.substring_index("name", " - ", 1).alias("warehouse_name"),
         F.lit(False).alias("is_group"),
         F.concat(F.lit("All Warehouses - "), F.col("abbr")).alias("parent_warehouse"), "company")

@@ -22,7 +22,7 @@ def scope_levels(small_feed: DataFrame, master_row: DataFrame) -> DataFrame:
     """Level rows whose IdLevel is a stored customer group flagged for sync."""
     synced = master_rows(master_row, "customer_group").where(F.col("flag")) \
         .select(F.col("name").alias("IdLevel")).distinct()
-    return level_rows(small_feed).join(bounded(synced), "IdLevel", "left_semi") \
+    return level_rows(small_feed).join(bounded(synced, master_row), "IdLevel", "left_semi") \
         .select("snapshot_id", "_ord", "IdLevel", "Group", "Level", "Currency",
                 to_decimal("DiscountPercentage").alias("DiscountPercentage"))
 
@@ -42,7 +42,7 @@ def upsert_levels(scoped: DataFrame, master_row: DataFrame) -> DataFrame:
         F.max_by("Currency", "_ord").alias("currency"),
         F.max_by("DiscountPercentage", "_ord").alias("discountpercentage"),
         F.count("*").alias("_rows"))
-    x = pairs.join(bounded(stored_levels(master_row)), ["IdLevel", "Group"], "left")
+    x = pairs.join(bounded(stored_levels(master_row), master_row), ["IdLevel", "Group"], "left")
     is_stored = F.col("stored_name").isNotNull()
     return x.select(
         "snapshot_id",
@@ -58,7 +58,7 @@ def new_level_groups(scoped: DataFrame, master_row: DataFrame) -> DataFrame:
     """Distinct Group values of scoped rows, blank included, with no stored group."""
     stored = master_rows(master_row, "level_group").select(F.col("name").alias("Group"))
     return scoped.select("snapshot_id", "Group").distinct() \
-        .join(bounded(stored.distinct()), "Group", "left_anti") \
+        .join(bounded(stored.distinct(), master_row), "Group", "left_anti") \
         .select("snapshot_id", F.col("Group").alias("name"),
                 F.lit(None).cast("string").alias("title"))
 
@@ -67,16 +67,18 @@ def class_rollup(master_row: DataFrame, item_master: DataFrame) -> DataFrame:
     """For each level group not yet rolled up: its sorted distinct SKUs joined
     by spaces (commas become spaces), and its smallest level id.
 
-    Each side is aggregated per group before the joins.
+    Only the SKUs of these groups are collected.
     """
     groups = master_rows(master_row, "level_group").groupBy(F.col("name").alias("code")) \
         .agg(F.min("title").alias("title"))
     levels = master_rows(master_row, "level").groupBy(F.col("parent_name").alias("code")) \
         .agg(F.min("detail").alias("idlevel"))
     done = master_rows(master_row, "class_sync").select(F.col("parent_name").alias("code"))
-    skus = item_master.select(F.col("item_class").alias("code"), "sku").distinct() \
+    wanted = groups.join(levels, "code").join(done, "code", "left_anti")
+    skus = item_master.select(F.col("item_class").alias("code"), "sku") \
+        .join(bounded(wanted.select("code"), master_row), "code", "left_semi").distinct() \
         .groupBy("code").agg(F.array_sort(F.collect_list("sku")).alias("_skus"))
-    x = groups.join(levels, "code").join(skus, "code").join(done, "code", "left_anti")
+    x = wanted.join(skus, "code")
     joined = F.when(F.size("_skus") > 0, F.replace(F.array_join("_skus", " "), F.lit(","),
                                                      F.lit(" ")))
     return x.select("code", "title", "idlevel", joined.alias("class"))

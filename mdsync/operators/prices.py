@@ -24,7 +24,7 @@ def item_rates(feed: ItemFeed, price_lists: DataFrame) -> DataFrame:
     Dialect A reads the column of the list's currency; dialect B reads Price,
     with 0 turned into 1. The rate is NULL when the text is not a number.
     """
-    lists = bounded(price_lists.select("setup_name", "price_list", "currency"))
+    lists = bounded(price_lists.select("setup_name", "price_list", "currency"), price_lists)
     first = feed.first.select("snapshot_id", "setup_name", "IdItem", "Description", "dialect",
                               "Price", "PriceUSD", "PriceEU")
     x = first.join(lists, "setup_name")
@@ -40,7 +40,7 @@ def item_rates(feed: ItemFeed, price_lists: DataFrame) -> DataFrame:
 
 def prices_in_lists(item_price: DataFrame, price_lists: DataFrame) -> DataFrame:
     """Stored prices of the run's lists only."""
-    names = bounded(price_lists.select("price_list").distinct())
+    names = bounded(price_lists.select("price_list").distinct(), price_lists)
     return item_price.join(names, "price_list", "left_semi")
 
 
@@ -92,7 +92,8 @@ def feed_price_scan(feed: ItemFeed, item_price: DataFrame, price_lists: DataFram
     """Stored prices a sync compares: run lists, items present in the snapshot."""
     keys = feed.keyed.select("snapshot_id", "setup_name", F.col("IdItem").alias("item_code")) \
         .distinct()
-    wanted = keys.join(bounded(price_lists.select("setup_name", "price_list")), "setup_name")
+    wanted = keys.join(bounded(price_lists.select("setup_name", "price_list"), price_lists),
+                       "setup_name")
     stored = prices_in_lists(item_price, price_lists) \
         .select("name", "item_code", "price_list", "price_list_rate")
     return wanted.join(stored, ["item_code", "price_list"]).select(
@@ -112,3 +113,11 @@ def apply_updates(item_price: DataFrame, updates: DataFrame, as_of: dt.datetime)
            .alias("modified") if c == "modified" else F.col(c)
            for c in item_price.columns]
     return x.select(*out, updated.alias("updated"))
+
+
+def price_table_after(item_price: DataFrame, inserts: DataFrame, updates: DataFrame,
+                      as_of: dt.datetime) -> DataFrame:
+    """The whole price table after one run: changed rates set, new prices added."""
+    kept = apply_updates(item_price, updates, as_of).select(*item_price.columns)
+    added = inserts.withColumn("modified", F.lit(as_of).cast("timestamp"))
+    return kept.unionByName(added.select(*item_price.columns))

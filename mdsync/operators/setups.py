@@ -68,7 +68,7 @@ def ensure_price_lists(sync_setup: DataFrame, master_row: DataFrame) -> DataFram
         F.lit(True).alias("is_stored"))
     stored = pick_per_key(stored, ["price_list"], order="price_list")
     wanted = wanted_price_lists(sync_setup)
-    joined = wanted.join(bounded(stored), "price_list", "left")
+    joined = wanted.join(bounded(stored, master_row), "price_list", "left")
     created = F.col("is_stored").isNull()
     return joined.select(
         "setup_name", "price_list",

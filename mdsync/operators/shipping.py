@@ -30,7 +30,7 @@ def validate_shipping(shipping_feed: DataFrame, customer_master: DataFrame,
     methods = master_rows(master_row, "shipping_type").select(
         F.col("name").alias("ShippingMethods"), F.lit(True).alias("_method")).distinct()
     x = rows.join(customers, "CustomerNumber", "left") \
-        .join(bounded(methods), "ShippingMethods", "left")
+        .join(bounded(methods, master_row), "ShippingMethods", "left")
     valid = F.col("_cust").isNotNull() & F.col("_method").isNotNull()
     return x.select("snapshot_id", "_ord", "CustomerNumber", "ShippingMethods",
                     valid.alias("is_valid"),

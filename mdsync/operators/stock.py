@@ -21,7 +21,8 @@ def usable_stock(stock_feed: DataFrame) -> DataFrame:
 def stock_sums(stock_feed: DataFrame, sync_setup: DataFrame) -> DataFrame:
     """Per snapshot and item: sums over rows of the active setups' main stores.
     Partial sums are combined map-side, so a hot item costs one row per task."""
-    stores = bounded(active_main_stores(sync_setup).select(F.col("store_id").alias("Warehouse")))
+    stores = bounded(active_main_stores(sync_setup).select(F.col("store_id").alias("Warehouse")),
+                     sync_setup)
     rows = usable_stock(stock_feed).join(stores, "Warehouse", "left_semi")
     return rows.groupBy("snapshot_id", "IdItem").agg(
         F.sum("Quantity").cast(SUM_MONEY).alias("_q"),
@@ -62,5 +63,5 @@ def order_line_status(order_line: DataFrame, master_row: DataFrame) -> DataFrame
         F.col("name").alias("confirm_status")
     ).agg(F.min("title").alias("status_title"), F.min("detail").alias("status_color"))
     return order_line.select("name", "confirm_status").join(
-        bounded(statuses), "confirm_status", "left"
+        bounded(statuses, master_row), "confirm_status", "left"
     ).select("name", "confirm_status", "status_title", "status_color")

@@ -14,14 +14,14 @@ from mdsync.operators import items as I
 from mdsync.operators import keys as K
 from mdsync.operators import prices as P
 from mdsync.operators import setups as S
-from mdsync.plans.result import (SyncResult, count_per_run, land_summary, with_counts,
-                                 write_changes)
-from mdsync.plans.runs import DEFAULT_USER, run_date
+from mdsync.plans.result import (SyncResult, Written, count_per_run, land_summary, read_written,
+                                 with_counts, write_changes)
+from mdsync.plans.runs import DEFAULT_USER, run_date, run_ids, write_per_run
 
 
 def feed_of_dialect(item_feed: DataFrame, sync_setup: DataFrame, dialect: str) -> DataFrame:
     """Item feed rows of the snapshots whose setup has `dialect`."""
-    setups = bounded(sync_setup.where(F.col("dialect") == dialect).select("setup_name"))
+    setups = bounded(sync_setup.where(F.col("dialect") == dialect).select("setup_name"), sync_setup)
     return item_feed.join(setups, "setup_name", "left_semi")
 
 
@@ -36,7 +36,7 @@ def created_price_lists(feed: I.ItemFeed, sync_setup: DataFrame, master_row: Dat
     """Selling lists each snapshot's setup needs and the stored tables lack."""
     lists = lists if lists is not None else S.ensure_price_lists(sync_setup, master_row)
     return feed.runs.select("snapshot_id", "setup_name") \
-        .join(bounded(lists.where("created")), "setup_name") \
+        .join(bounded(lists.where("created"), lists), "setup_name") \
         .select("snapshot_id", F.col("price_list").alias("name"), "currency",
                 F.lit(True).alias("enabled"), F.lit(True).alias("selling"))
 
@@ -80,6 +80,18 @@ def item_sync(feed: I.ItemFeed, item_master: DataFrame, item_price: DataFrame,
                       cached=[new_rows, diff])
 
 
+def write_price_tables(spark: SparkSession, item_price: DataFrame, paths: dict[str, Written],
+                       snapshots: list[int], as_of: dt.datetime, root: str) -> None:
+    """Write the whole price table as each snapshot's sync leaves it."""
+    inserts, updates = (read_written(spark, paths[f"item_price_{k}"]) for k in ("insert", "update"))
+
+    def version(sid: int) -> DataFrame:
+        own = F.col("snapshot_id") == sid
+        return P.price_table_after(item_price, inserts.where(own), updates.where(own), as_of)
+
+    write_per_run(spark, snapshots, version, f"{root}/tables/item_price")
+
+
 def run_item_sync(spark: SparkSession, item_feed: DataFrame, item_master: DataFrame,
                   item_price: DataFrame, item_child: DataFrame, master_row: DataFrame,
                   sync_setup: DataFrame, as_of: dt.datetime, root: str,
@@ -91,6 +103,7 @@ def run_item_sync(spark: SparkSession, item_feed: DataFrame, item_master: DataFr
     result = item_sync(feed, item_master, item_price, item_child, master_row, sync_setup, as_of,
                        user)
     paths = write_changes(result, root)
+    write_price_tables(spark, item_price, paths, run_ids(feed.runs.where("has_ids")), as_of, root)
     stats = K.key_stats(feed.rows, "IdItem", "item_feed").select(
         "snapshot_id", F.col("rows").alias("count_items"),
         F.col("count_repeat").alias("item_duplicate"))
@@ -176,7 +189,8 @@ def run_catalog_refresh(spark: SparkSession, item_feed: DataFrame, item_master:
                         root: str, steps=CATALOG_STEPS) -> DataFrame:
     """Run the selected refresh steps, write their changes, and return the
     rows changed per step, one row per snapshot."""
-    feed = I.ItemFeed(item_feed, sync_setup).persist()
+    feed = I.ItemFeed(item_feed, sync_setup)
+    feed.runs.persist()
     result = catalog_refresh(feed, item_master, item_child, master_row, sync_setup, steps)
     paths = write_changes(result, root)
     counts = []
@@ -195,4 +209,4 @@ def run_catalog_refresh(spark: SparkSession, item_feed: DataFrame, item_master:
               "conversions_updated", "price_groups_changed"]:
         if c not in out.columns:
             out = out.withColumn(c, F.lit(0).cast("bigint"))
-    return land_summary(spark, out, root, [feed.runs, feed.first])
+    return land_summary(spark, out, root, [feed.runs])

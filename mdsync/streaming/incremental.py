@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mdsync.operators import items as I
+from mdsync.operators import prices as P
 from mdsync.plans.items import item_sync
 from mdsync.plans.runs import DEFAULT_USER
 from mdsync.sources.schemas import SCHEMAS
@@ -192,15 +193,8 @@ def snapshot_outputs(feed: I.ItemFeed, state: dict[str, DataFrame], sync_setup:
                            company=F.col("company"), default_warehouse=F.col("default_warehouse"),
                            default_price_list=F.col("default_price_list")))
     updates = ch["item_price_update"].select("name", "new_rate")
-    kept = state["item_price"].join(updates, "name", "left").select(
-        *[F.when(F.col("new_rate").isNotNull(), F.col("new_rate")).otherwise(F.col(c)).alias(c)
-          if c == "price_list_rate" else
-          F.when(F.col("new_rate").isNotNull(), ts).otherwise(F.col(c)).alias(c)
-          if c == "modified" else F.col(c) for c in SCHEMAS["item_price"].fieldNames()])
-    inserted = ch["item_price_insert"].select(
-        "name", "item_code", "item_name", "item_description", "price_list", "price_list_rate",
-        "valid_from", ts.alias("modified"))
-    prices = kept.unionByName(inserted)
+    inserted = ch["item_price_insert"]
+    prices = P.price_table_after(state["item_price"], inserted, updates, as_of)
     counts = {"item": items, "prices_in": inserted, "prices_up": updates}
     added = {"item_master": items, "master_row": masters, "item_child": children}
     return added, prices, counts, result.cached

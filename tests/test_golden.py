@@ -304,3 +304,22 @@ def test_small_feed_bodies_are_read_exactly(spark):
 def test_appending_again_adds_no_rows(spark, sf0001, tmp_path):
     counts = [jobs.append_rows(spark, sf0001, out_dir=str(tmp_path)).count() for _ in range(2)]
     assert counts[0] == counts[1] > 0
+
+
+def test_item_sync_writes_the_whole_price_table(spark, tmp_path):
+    from mdsync.plans.items import run_item_sync
+
+    sb = setups(spark, {"setup_name": "SB", "dialect": "B"})
+    mr = masters(spark, {"doctype": "price_list", "name": "BASE - CO", "currency": "COP"})
+    stored = table(spark, "item_price", [
+        {"name": f"{i}:{pl}", "item_code": i, "price_list": pl, "price_list_rate": D(10)}
+        for i, pl in [("A", "BASE - CO"), ("B", "BASE - CO"), ("A", "Other")]])
+    rows = items_feed(spark, [{"IdItem": i, "Price": p} for i, p in
+                              [("A", "12"), ("A", "99"), ("C", "3"), ("", "5")]], setup="SB")
+    blank = feed(spark, "item_feed", [{"IdItem": ""}], snapshot_id=2, setup_name="SB")
+    run_item_sync(spark, rows.unionByName(blank), table(spark, "item_master", []), stored,
+                  table(spark, "item_child", []), mr, sb, AS_OF, str(tmp_path))
+    prices = spark.read.parquet(f"{tmp_path}/tables/item_price").collect()
+    assert {(r.snapshot_id, r.name, r.price_list_rate) for r in prices} == {
+        (1, "A:BASE - CO", D(12)), (1, "B:BASE - CO", D(10)), (1, "A:Other", D(10)), (1, "C:BASE - CO", D(3))}
+    assert len(prices) == 4

@@ -55,6 +55,31 @@ def test_stock_sums_combine_map_side(spark, sf0001):
     assert "partial_sum" in plan
 
 
+@pytest.mark.parametrize("name", ["first_item_rows", "last_item_rows", "price_changes", "new_items",
+                                  "refresh_descriptions"])
+def test_item_feed_is_read_once(spark, sf0001, name):
+    plan = getattr(jobs, name)(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert len([line for line in plan.splitlines() if "Relation" in line and "landed_at" in line]) == 1
+
+
+def test_price_lists_are_broadcast(spark, sf0001):
+    plan = jobs.price_changes(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "setup_name" in line]
+    assert joins and all("broadcast" in line for line in joins)
+
+
+def test_price_groups_are_broadcast_and_only_wanted_skus_collected(spark, sf0001):
+    groups = jobs.assign_price_groups(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert all("broadcast" in line for line in groups.splitlines() if "Join" in line and "PriceGroup" in line)
+    skus = jobs.class_rollup(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in skus[skus.index("collect_list"):]
+
+
+def test_shipping_pairs_are_checked_once(spark, sf0001):
+    plan = jobs.replace_shipping(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "landed_at" not in plan
+
+
 def test_size_proof_follows_rewritten_table(spark, tmp_path):
     from mdsync.functions import rows as R
 
