@@ -6,7 +6,7 @@ texts read as empty ones and have no words.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACES = " \t\n\x0b\f\r"
@@ -31,3 +31,14 @@ def word_count(text: Column) -> Column:
 def chance(seed: int, *keys: Column) -> Column:
     """A number in [0, 1) fixed by the seed and the keys."""
     return F.xxhash64(F.lit(seed), *keys).bitwiseAND(F.lit(2 ** 53 - 1)) / F.lit(float(2 ** 53))
+
+
+def few_texts(texts: DataFrame, text_col: str, most: int) -> DataFrame:
+    """At most `most` rows, those whose texts have the lowest hashes.
+
+    Sorting alone would have every task send on `most` whole texts. A count first
+    tells which hashes can be among the lowest, so all tasks together send about
+    twice the rows asked for, however many rows there are.
+    """
+    low = chance(0, F.col(text_col))
+    return texts.where(low <= 2 * most / max(texts.count(), 1)).orderBy(low, text_col).limit(most)

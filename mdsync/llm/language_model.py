@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mdsync.llm.columns import few_texts
 from mdsync.llm.store import written
 from mdsync.llm.words import hash_words, mix, slices
 
@@ -258,7 +259,7 @@ def _tuned(model: LanguageModel, texts: DataFrame) -> np.ndarray:
     """Mixture weights by context level: expectation maximisation over at most
     TUNING_DOCUMENTS training texts, each bigram counted once less than held."""
     text = texts.columns[0]
-    sample = [r[0] for r in texts.orderBy(F.xxhash64(text)).limit(TUNING_DOCUMENTS).collect()]
+    sample = [r[0] for r in few_texts(texts, text, TUNING_DOCUMENTS).collect()]
     weights = model.weights.copy()
     found = hash_words(pa.array(sample, pa.string()))
     tokens, bounds = with_ends(found.hashes, found.bounds)

@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mdsync.llm.columns import few_texts
+
 KINDS = ("email", "ip", "card", "phone")
 MAX_ATOMS = 16
 TRAINING_TEXTS = 4_000
@@ -229,9 +231,8 @@ def fit(texts: list[str]) -> np.ndarray:
 def train(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     """Fit on at most TRAINING_TEXTS texts that hold a digit or an at sign,
     those with the lowest hashes."""
-    rows = (docs.select(F.col(text_col).alias("text")).where(F.col("text").rlike("[0-9@]"))
-            .orderBy(F.xxhash64("text")).limit(TRAINING_TEXTS).collect())
-    return fit([r.text for r in rows])
+    texts = docs.select(F.col(text_col).alias("text")).where(F.col("text").rlike("[0-9@]"))
+    return fit([r.text for r in few_texts(texts, "text", TRAINING_TEXTS).collect()])
 
 
 def all_spans(text: str, best) -> tuple[list[Span], list[Span]]:

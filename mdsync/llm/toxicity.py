@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mdsync.llm.columns import few_texts
 from mdsync.llm.words import TextBytes, hash_words, mix, ragged, slices, text_bytes
 
 WINDOW = 8
@@ -165,9 +166,8 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
     """Fit on at most `per_class` texts of each class, those with the lowest
     hashes, in one task. Rows whose label is neither 0 nor 1 are passed over."""
     def of_class(label: int) -> DataFrame:
-        return (labelled.where(F.col(label_col) == label)
-                .select(F.col(text_col).alias("text"), F.lit(label).alias("label"))
-                .orderBy(F.xxhash64("text")).limit(per_class))
+        return few_texts(labelled.where(F.col(label_col) == label)
+                         .select(F.col(text_col).alias("text"), F.lit(label).alias("label")), "text", per_class)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = list(batches)
