@@ -89,6 +89,14 @@ def item_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.item_feed_rejects(_feed(Tables(spark, data_dir)))
 
 
+def item_feed_late_rows(spark: SparkSession, data_dir: str,
+                        allowed_lateness: dt.timedelta = dt.timedelta(hours=24)) -> DataFrame:
+    """Item rows that landed after their snapshot was applied, and whether
+    counting them can change the sync."""
+    t = Tables(spark, data_dir)
+    return I.late_rows(t["item_feed"], t["sync_setup"], allowed_lateness)
+
+
 # ---------------------------------------------------------------- prices
 
 def ensure_price_lists(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,13 +7,14 @@ number of snapshots side by side.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mdsync.functions.rows import bounded, distinct_rows, per_snapshot, pick_per_key
-from mdsync.functions.text import to_decimal
+from mdsync.functions.text import text, to_decimal
 from mdsync.operators.setups import setup_info
 from mdsync.sources.feeds import item_rows
 from mdsync.sources.tables import master_rows
@@ -276,3 +277,22 @@ def item_defaults(feed: ItemFeed, item_master: DataFrame, item_child: DataFrame)
         F.concat(F.col("Warehouse"), F.lit(" - "), F.col("abbr")).alias("default_warehouse"),
         F.concat(F.col("price_level"), F.lit(" - "), F.col("abbr")).alias("default_price_list"),
         is_new.alias("is_new"))
+
+
+def late_rows(item_feed: DataFrame, sync_setup: DataFrame, allowed_lateness: dt.timedelta) -> DataFrame:
+    """Rows that landed after their snapshot was applied, which is
+    `allowed_lateness` after its first landing, with their delay. `wins` marks
+    rows that a new sync would take as their item's first row.
+
+    Snapshots of inactive setups are never applied and have no late rows.
+    """
+    active = bounded(sync_setup.where("is_active").select("setup_name"), sync_setup)
+    rows = item_feed.join(active, "setup_name", "left_semi").select(
+        "snapshot_id", "_ord", "setup_name", text("IdItem").alias("IdItem"), "landed_at")
+    applied = rows.groupBy("snapshot_id").agg((F.min("landed_at") + F.lit(allowed_lateness)).alias("applied_at"))
+    late = rows.join(per_snapshot(applied), "snapshot_id").where("landed_at > applied_at").distinct()
+    firsts = rows.where(F.col("IdItem") != "").groupBy("snapshot_id", "IdItem").agg(F.min("_ord").alias("_first"))
+    return late.join(firsts, ["snapshot_id", "IdItem"], "left").select(
+        "snapshot_id", "_ord", "setup_name", "IdItem", "landed_at", "applied_at",
+        F.expr("(unix_micros(landed_at) - unix_micros(applied_at)) div 1000000").alias("delay_seconds"),
+        F.coalesce(F.col("_ord") == F.col("_first"), F.lit(False)).alias("wins"))

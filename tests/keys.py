@@ -3,6 +3,7 @@
 S, N = "snapshot_id", "name"
 KEYS = {
     "typed_item_feed": [S, "_ord"], "typed_stock_feed": [S, "_ord"],
+    "item_feed_late_rows": [S, "_ord"],
     "first_item_rows": [S, "IdItem"], "last_item_rows": [S, "IdItem"],
     "feed_key_stats": ["feed", S], "redelivered_rows": ["feed", S],
     "item_key_classes": [S, "IdItem"], "item_feed_rejects": [S, "_ord", "reason"],

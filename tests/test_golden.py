@@ -323,3 +323,15 @@ def test_item_sync_writes_the_whole_price_table(spark, tmp_path):
     assert {(r.snapshot_id, r.name, r.price_list_rate) for r in prices} == {
         (1, "A:BASE - CO", D(12)), (1, "B:BASE - CO", D(10)), (1, "A:Other", D(10)), (1, "C:BASE - CO", D(3))}
     assert len(prices) == 4
+
+
+def test_late_rows(spark):
+    sa = setups(spark, {"setup_name": "SA", "dialect": "A"}, {"setup_name": "SX", "dialect": "A", "is_active": False})
+    first = dt.datetime(2026, 1, 10, tzinfo=dt.timezone.utc)
+    landed = [("A", 0), ("B", 3600), ("A", 3601), ("C", 3661), ("C", 3600), ("", 9000), ("C", 3661)]
+    rows = [{"IdItem": i, "landed_at": first + dt.timedelta(seconds=s)} for i, s in landed]
+    rows[-1]["_ord"] = 3  # the same row, delivered twice
+    fed = items_feed(spark, rows).unionByName(items_feed(spark, [{**r, "snapshot_id": 2} for r in rows], "SX"))
+    got = I.late_rows(fed, sa, dt.timedelta(hours=1)).collect()
+    assert sorted((r.snapshot_id, r._ord, r.delay_seconds, r.wins) for r in got) == [
+        (1, 2, 1, False), (1, 3, 61, True), (1, 5, 5400, False)]
