@@ -29,14 +29,15 @@ MAGIC = b"TOKENS01"
 _HEAD = struct.Struct("<8sqq")
 FILE_IDS = 4_000_000
 CACHED_WORDS = 1_000_000
-ENCODED_AT_ONCE = 20_000
+ENCODED_AT_ONCE = 100  # words in one call of the tokenizer
+PARTING = "~^`|"  # words that may part others, if the tokenizer has one id for them
 
 
 class WordEncoder:
     """Encode texts word by word, remembering each word's ids.
 
-    This gives the ids of the whole text for tokenizers that drop white space
-    and never join what it parts, and is many times faster.
+    This gives the ids of the whole text for tokenizers that drop white space,
+    never join what it parts and ignore the case of A-Z, and is many times faster.
     """
 
     def __init__(self, definition: str):
@@ -44,6 +45,8 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
+        self.parting, self.parting_id = next(((f" {w} ".encode(), ids[0]) for w in PARTING if len(
+            ids := self.tokenizer.encode(w, add_special_tokens=False).ids) == 1), (b" ", -1))
         self.clear()
 
     def clear(self) -> None:
@@ -51,12 +54,26 @@ class WordEncoder:
         self.places = self.begins = self.sizes = np.empty(0, np.int64)
         self.ids = np.empty(0, np.uint32)
 
-    def learn(self, hashes: np.ndarray, words: list[str]) -> None:
+    def encode_words(self, words: list[memoryview]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words, and how many each has.
+
+        One text of all words is encoded, with a word of one id between them. If
+        that id is also in one of the words, they are encoded one by one.
+        """
+        text = self.parting.join(words).decode()
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int64)
+        parts = np.flatnonzero(ids == self.parting_id)
+        if len(parts) == len(words) - 1:
+            return np.delete(ids, parts).astype(np.uint32), np.diff(parts, prepend=-1, append=len(ids)) - 1
+        found = [e.ids for e in self.tokenizer.encode_batch_fast([str(w, "utf-8") for w in words], add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found))
+
+    def learn(self, hashes: np.ndarray, words: list[memoryview]) -> None:
         ids, sizes = [self.ids], []
         for at in range(0, len(words), ENCODED_AT_ONCE):
-            found = [e.ids for e in self.tokenizer.encode_batch(words[at:at + ENCODED_AT_ONCE], add_special_tokens=False)]
-            sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
-            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
+            found = self.encode_words(words[at:at + ENCODED_AT_ONCE])
+            ids.append(found[0])
+            sizes.append(found[1])
         hashes = np.concatenate([self.hashes, hashes])
         places = np.concatenate([self.places, np.arange(len(self.sizes), len(hashes))])
         order = np.argsort(hashes, kind="stable")
@@ -73,8 +90,8 @@ class WordEncoder:
         at = np.searchsorted(self.hashes, distinct)
         new = np.flatnonzero(np.append(self.hashes, np.uint64(0))[at] != distinct)
         if len(new):
-            data = text_bytes(column).data
-            self.learn(distinct[new], [data[a:b].tobytes().decode() for a, b in zip(
+            data = memoryview(text_bytes(column).data)
+            self.learn(distinct[new], [data[a:b] for a, b in zip(
                 found.starts[first[new]].tolist(), found.ends[first[new]].tolist(), strict=True)])
         place = self.places[np.searchsorted(self.hashes, distinct)][where]
         sizes = self.sizes[place]

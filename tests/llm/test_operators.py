@@ -150,6 +150,20 @@ def test_token_files_hold_the_tokenizers_ids(docs, spark, tmp_path):
         start += len(ids)
 
 
+def test_words_encoded_together_keep_their_own_ids():
+    from tokenizers import Tokenizer, models, pre_tokenizers
+
+    tokenizer = Tokenizer(models.WordLevel({"<e>": 0, "~": 1, "a": 2, "b": 3}, unk_token="<e>"))
+    tokenizer.pre_tokenizer = pre_tokenizers.Sequence(
+        [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.Split("-", "removed")])
+    encoder = token_files.WordEncoder(tokenizer.to_str())
+    assert encoder.parting_id == 1
+    for words in (["a", "-", "b-a-b", "c"], ["a-b", "~", "b-~-a"], ["b"]):
+        ids, sizes = encoder.encode_words([memoryview(w.encode()) for w in words])
+        each = [tokenizer.encode(w).ids for w in words]
+        assert ids.tolist() == sum(each, []) and sizes.tolist() == [len(x) for x in each]
+
+
 def test_toxicity_of_held_out_misspellings(docs):
     texts = [" ".join(prose(40)) for _ in range(600)]
     toxic = np.arange(600) % 2
