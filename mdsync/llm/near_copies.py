@@ -2,11 +2,12 @@
 
 Equal texts are first reduced to one. The registers of the others are cut into
 bands, and each band also counts with the registers after it, as longer bands.
-Texts that share a band are not paired with each other, which would grow with
-the square of a group, but with the group's lowest and highest id. Longer bands
-hold more similar texts, so a chain of gradual changes stays connected. Every
-pair is then verified on the whole texts' shingles, and linked texts form
-classes.
+Texts that share a band are first compared with the group's lowest and highest
+id only, which brings most of a group into one class. Longer bands hold more
+similar texts, so a chain of gradual changes stays connected. Where a group's
+texts are still in several classes, all of its texts of different classes are
+compared too, in tiles of bounded size. So any two texts that share a band and
+are similar on their whole texts' shingles end in one class.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ REGISTERS = 64
 BAND = 4
 BAND_LENGTHS = (4, 8, 16)
 BROADCAST_IDS = 5_000_000
+TILE_SHINGLES = 2 ** 20
 
 
 def shingles(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -110,8 +112,8 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         text, hashes, _ = shingles(batch.column(1))
         cuts = np.searchsorted(text, np.arange(batch.num_rows + 1))
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(
-            [np.sort(hashes[a:b]).tobytes() for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary())],
-            names=["id", "shingles"])
+            [np.sort(hashes[a:b]).tobytes() for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary()),
+            pa.array(np.diff(cuts))], names=["id", "shingles", "size"])
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,18 +127,79 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
 
-def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) of ids whose texts are similar enough."""
+def shingle_sets(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The shingles of each text that is in one of the pairs (a, b) of ids."""
     wanted = written(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "paired-ids")
     if wanted.count() <= BROADCAST_IDS:
         wanted = F.broadcast(wanted)  # else all texts would be shuffled to find a few
-    sets = written(texts.join(wanted, "id", "left_semi").select("id", "text")
-                   .mapInArrow(_sets, "id long, shingles binary"), "shingle-sets")
+    return written(texts.join(wanted, "id", "left_semi").select("id", "text")
+                   .mapInArrow(_sets, "id long, shingles binary, size long"), "shingle-sets")
+
+
+def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) of ids whose texts are similar enough."""
     left, right = (sets.select(F.col("id").alias(k), F.col("shingles").alias(f"{k}_set")) for k in "ab")
     return (pairs.join(left, "a").join(right, "b").select("a", "b", "a_set", "b_set")
             .mapInArrow(_compared, "a long, b long"))
 
 
+def class_links(labels: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Pairs of labels that join all classes with similar texts.
+
+    Of two texts in different classes, one at least is outside the largest class,
+    so only those are compared with all others. Classes are joined on the way.
+    """
+    sizes = np.array([len(s) for s in sets])
+    order = np.argsort(sizes, kind="stable")
+    sizes, labels = sizes[order], labels[order].copy()
+    bounds = np.concatenate([[0], np.cumsum(sizes)])
+    _, shingle = np.unique(np.concatenate([sets[k] for k in order]), return_inverse=True)
+    held = np.zeros(len(shingle) + 1, np.int32)
+    kinds, members = np.unique(labels, return_counts=True)
+    links = []
+    for x in np.flatnonzero(labels != kinds[members.argmax()]):
+        # Similar sets have similar sizes; the margin leaves rounding to the comparison.
+        begin = np.searchsorted(sizes, SIMILAR * sizes[x] - 1)
+        end = np.searchsorted(sizes, sizes[x] / SIMILAR + 1, "right")
+        if (labels[begin:end] == labels[x]).all():
+            continue
+        own = shingle[bounds[x]:bounds[x + 1]]
+        held[own] = 1
+        shared = np.add.reduceat(held[shingle[bounds[begin]:bounds[end]]], bounds[begin:end] - bounds[begin])
+        held[own] = 0
+        similar = shared >= SIMILAR * (sizes[begin:end] + sizes[x] - shared)
+        joined = np.unique(labels[begin:end][similar])
+        links += [(int(joined[0]), int(other)) for other in joined[1:]]
+        labels[np.isin(labels, joined)] = joined[0]
+    return links
+
+
+def _tile_links(tile: pa.Table) -> pa.Table:
+    sets = [np.frombuffer(s, np.uint64) for s in tile["shingles"].to_pylist()]
+    links = class_links(tile["label"].to_numpy(), sets)
+    return pa.table({k: pa.array([link[at] for link in links], pa.int64()) for at, k in enumerate("ab")})
+
+
+def remaining_links(keyed: DataFrame, groups: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) between classes that a comparison with hubs left apart though
+    they hold similar texts of one band group."""
+    # The longer bands' groups lie within those of the shortest. Up to three texts are all compared with a hub.
+    others = (keyed.where("shortest").join(groups.where("n > 3"), "key").where("id <> low and id <> high")
+              .join(labels, "id", "left").select("key", "low", "id", F.coalesce("label", "id").alias("label")))
+    apart = written(others.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most"))
+                    .where("least < most").select("key"), "groups-apart")
+    # Groups with the same lowest id share most of their texts and are compared as one.
+    members = written(others.join(apart, "key").select("low", "id", "label").distinct()
+                      .join(sets.select("id", "size"), "id"), "members-apart")
+    parts = members.groupBy("low").agg(F.ceil(F.sum("size") / TILE_SHINGLES).alias("parts"))
+    own = F.pmod(F.xxhash64("id"), "parts")
+    tiles = (members.join(parts, "low").withColumn("own", own)
+             .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)"))).where("own <> other or parts = 1")
+             .select("low", F.least("own", "other").alias("row"), F.greatest("own", "other").alias("column"), "id", "label"))
+    return (tiles.join(sets.select("id", "shingles"), "id").groupBy("low", "row", "column")
+            .applyInArrow(_tile_links, "a long, b long"))
+
+
 def components(links: DataFrame) -> DataFrame:
     """The lowest id that each linked id reaches: id, label.
 
@@ -169,12 +232,16 @@ def classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     copies = written(sketches.groupBy("same_a", "same_b").agg(F.min("id").alias("first"), F.count("*").alias("n"))
                      .where("n > 1").drop("n"), "copies")
     members = sketches.join(copies, ["same_a", "same_b"], "left").withColumn("first", F.coalesce("first", "id"))
-    keyed = members.where("id = first").select("id", F.explode("keys").alias("key"))
-    groups = written(keyed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    keyed = members.where("id = first").select("id", F.posexplode("keys").alias("at", "key")).select(
+        "id", "key", (F.col("at") % len(BAND_LENGTHS) == 0).alias("shortest"))
+    groups = written(keyed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("n"))
                      .where("low < high"), "band-groups")
-    pairs = (keyed.join(groups, "key").select("id", F.explode(F.array("low", "high")).alias("hub"))
-             .where("id <> hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct())
-    links = written(verified(written(pairs, "pairs"), texts), "links")
-    labels = components(links).withColumnRenamed("id", "first")
+    pairs = written(keyed.join(groups, "key").select("id", F.explode(F.array("low", "high")).alias("hub"))
+                    .where("id <> hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
+                    .distinct(), "pairs")
+    sets = shingle_sets(pairs, texts)
+    links = written(verified(pairs, sets), "links")
+    more = written(remaining_links(keyed, groups, components(links), sets), "remaining-links")
+    labels = components(links.union(more)).withColumnRenamed("id", "first")
     return members.select("id", "first").join(labels, "first", "left").select(
         F.col("id").alias(id_col), F.coalesce("label", "first").alias("class_id"))

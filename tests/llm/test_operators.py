@@ -83,6 +83,36 @@ def test_near_copies_match_all_pairs(docs):
     assert [found[i].class_id for i in range(len(TEXTS))] == label
 
 
+@pytest.mark.parametrize("tile", [near_copies.TILE_SHINGLES, 20_000])
+def test_differently_edited_copies_match_all_pairs_of_their_bands(spark, monkeypatch, tile):
+    monkeypatch.setattr(near_copies, "TILE_SHINGLES", tile)
+    rng = np.random.default_rng(11)
+    base = [f"w{k}" for k in range(400)]
+    texts = []
+    for n in range(300):  # made-up copies, each with other words replaced
+        words = list(base)
+        for at in rng.choice(400, rng.integers(4, 9), replace=False):
+            words[at] = f"edit{n}x{at}"
+        texts.append(" ".join(words))
+    text, hashes, times = near_copies.shingles(pa.array(texts))
+    keys = [set(k) for k in near_copies.band_keys(near_copies.signatures(text, hashes, times, len(texts))).tolist()]
+    sets = [set(hashes[text == k].tolist()) for k in range(len(texts))]
+    label = list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if keys[a] & keys[b] and len(sets[a] & sets[b]) >= near_copies.SIMILAR * len(sets[a] | sets[b]):
+            low, high = sorted((label[a], label[b]))
+            label = [low if x == high else x for x in label]
+    found = rows_of(near_copies.classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    # Texts in one class by their bands are never apart; a class is never wider than similar texts reach.
+    assert all(found[k].class_id == found[low].class_id for k, low in enumerate(label))
+    reach = list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if reach[a] != reach[b] and len(sets[a] & sets[b]) >= near_copies.SIMILAR * len(sets[a] | sets[b]):
+            low, high = sorted((reach[a], reach[b]))
+            reach = [low if x == high else x for x in reach]
+    assert all(reach[found[k].class_id] == reach[k] for k in range(len(texts)))
+
+
 def test_near_copies_of_an_empty_table(docs):
     assert near_copies.classes(docs.limit(0)).count() == 0
 
