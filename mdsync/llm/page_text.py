@@ -4,9 +4,10 @@ Boilerplate and article differ in the paths from the root to their text: all
 paragraphs of an article share one path with much text and punctuation in each
 node, a menu's items share one with little. Each path gets the ratio of its text
 length and of its punctuation to its nodes; the ratios are smoothed over page
-order and fused, and paths over the page's mean are content. The article is the
-innermost element around most content, with all that is in it, so short
-paragraphs and headings stay.
+order and fused. Paths whose ratio times their whole text is over the page's mean
+are content. The article is the page's article element, or else the innermost
+section around most content, with all that is in it, so short paragraphs,
+headings, lists and quotes stay.
 """
 
 from __future__ import annotations
@@ -41,6 +42,9 @@ STOPS = re.compile(r"[.,;:!?。，！？؟،]")
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
              "th": {"td", "th"}, "option": {"option"}}
 MOST = 0.6
+CONTAINERS = frozenset("html body article main section div".split())
+# Parts of an article, however much of its text they hold.
+PARTS = frozenset("ul ol li dl dt dd blockquote table caption thead tbody tfoot tr td th figure details p pre".split())
 
 
 class Block(NamedTuple):
@@ -108,21 +112,31 @@ def fused_ratios(found: list[Block]) -> dict[tuple[str, ...], float]:
     return {path: sum(v) / len(v) for path, v in out.items()}
 
 
+def is_container(path: tuple[str, ...]) -> bool:
+    """Whether a whole article can be in the element at the end of a path."""
+    tags = [label.split(".")[0] for label in path]
+    return not tags or tags[-1] in CONTAINERS and PARTS.isdisjoint(tags)
+
+
 def main_text(page: str | None) -> str:
     """The article's blocks in page order, two line feeds between them."""
     found = blocks(page or "")
     if not found:
         return ""
-    scores = fused_ratios(found)
-    mean = sum(scores.values()) / len(scores)
+    scores, length = fused_ratios(found), defaultdict(int)
+    for b in found:
+        length[b.path] += len(b.text)
+    mean = sum(scores[p] * length[p] for p in scores) / len(scores)
     weight = defaultdict(float)
     for b in found:
-        if scores[b.path] >= mean:
+        if scores[b.path] * length[b.path] >= mean * (1 - 1e-9):
             for depth in range(len(b.path) + 1):
                 weight[b.path[:depth]] += len(b.text)
-    # The leaf itself is no container: a lone long paragraph has its siblings with it.
-    leaves = {b.path for b in found if b.path and b.path[-1].split(".")[0] not in ("div", "article", "section", "main", "td", "body")}
-    article = max((p for p, w in weight.items() if w >= MOST * weight[()] and p not in leaves), key=len, default=())
+    article = max((p for p, w in weight.items() if w >= MOST * weight[()] and is_container(p)), key=len, default=())
+    tags = [label.split(".")[0] for label in article]
+    whole = next((t for t in ("article", "main") if t in tags), None)
+    if whole:
+        article = article[:tags.index(whole) + 1]
     return "\n\n".join(b.text for b in found if b.path[:len(article)] == article)
 
 

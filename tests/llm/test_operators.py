@@ -230,6 +230,20 @@ def test_page_text_leaves_out_boilerplate():
     assert [page_text.main_text(p) for p in (None, "", "<", "<!--")] == ["", "", "<", ""]
 
 
+PARTS = ["<blockquote><p>{}</p></blockquote>", "<ul><li>{}</li></ul>", "<table><tr><td><div>{}</div></td></tr></table>"]
+
+
+@pytest.mark.parametrize("size", [100, 900])
+@pytest.mark.parametrize(("around", "part"), [*itertools.product(["article", "div"], PARTS),
+                                              ("article", "<section id='long'><p>{}</p></section>")])
+def test_page_text_keeps_paragraphs_beside_a_long_part(around, part, size):
+    paragraphs = [f"Paragraph {k} of the page, {' '.join(prose(30))}." for k in range(10)]
+    long = f"Long part, {' '.join(prose(size))}."
+    body = "".join(f"<p>{p}</p>" for p in paragraphs)
+    page = f"<body><div class='top'><a>Home</a></div><{around}><h1>Title</h1>{body}{part.format(long)}</{around}></body>"
+    assert page_text.main_text(page).split("\n\n") == ["Title", *paragraphs, long]
+
+
 def test_word_counts_of_columns(docs):
     assert [r[0] for r in docs.orderBy("doc_id").select(word_count(docs.text)).collect()] == [
         len(WORD.findall(t or "")) for t in TEXTS]
