@@ -37,12 +37,13 @@ MARKED = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|menu|nav\w*|breadcrumbs?|sidebar|side|footer|masthead|"
     r"cookies?|consent|notice|popup|modal|newsletter|subscribe|signup|login|search|share|sharing|social|related|"
     r"recommended|comments?|replies|respond|disqus|widget|pagination|pager|skip)(?:$|[\s_-])", re.I)
+REPLIES = re.compile(r"(?:^|[\s_-])(?:comments?|replies|respond|disqus)(?:$|[\s_-])", re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 STOPS = re.compile(r"[.,;:!?。，！？؟،]")
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
              "th": {"td", "th"}, "option": {"option"}}
 MOST = 0.6
-CONTAINERS = frozenset("html body article main section div".split())
+CONTAINERS = frozenset("html body article main section div form".split())
 # Parts of an article, however much of its text they hold.
 PARTS = frozenset("ul ol li dl dt dd blockquote table caption thead tbody tfoot tr td th figure details p pre".split())
 
@@ -52,18 +53,65 @@ class Block(NamedTuple):
     text: str
 
 
+class Region(NamedTuple):
+    """What a boilerplate element holds besides further ones in it; the first
+    region is what no such element holds."""
+    around: tuple[int, ...]
+    tag: str
+    names: str
+
+
+class Open(NamedTuple):
+    """An element whose end is not reached, with the region that it is in and the
+    number of the innermost article or main element of that region around it."""
+    tag: str
+    label: str
+    region: int
+    subject: int | None
+
+
+def article_regions(regions: list[Region], found: list[tuple[int, int | None, Block]]) -> set[int]:
+    """The regions whose text can be the article's.
+
+    A boilerplate element is kept if it is around the page's article or main
+    element. Of several long ones, such as a post and a reply to it, the one in the
+    fewest boilerplate elements counts. In a page without, a form or an element
+    marked by its names is kept if it holds most text. One for replies is kept only
+    if no sentence is outside.
+    """
+    subjects, sizes, sentences = defaultdict(int), defaultdict(int), set()
+    for region, subject, block in found:
+        sizes[region] += len(block.text)
+        if subject is not None:
+            subjects[region, subject] += len(block.text)
+        if STOPS.search(block.text):
+            sentences.add(region)
+    if subjects:
+        long = [s for s in subjects if 2 * subjects[s] >= max(subjects.values())]
+        kept = min(long, key=lambda s: (len(regions[s[0]].around), -subjects[s]))[0]
+    else:
+        kept = max(sizes, key=sizes.get, default=0)
+        region = regions[kept]
+        if (2 * sizes[kept] <= sum(sizes.values()) or kept not in sentences or region.tag in SKIPPED - {"form"}
+                or REPLIES.search(region.names) and 0 in sentences):
+            kept = 0
+    return {0, kept, *regions[kept].around}
+
+
 def blocks(page: str) -> list[Block]:
     """The text blocks of a page outside of boilerplate elements, with the tags
     and class names that lead to them. Markup may be left open or be wrong."""
-    out: list[Block] = []
-    stack: list[tuple[str, str, bool]] = []
+    found: list[tuple[int, int | None, Block]] = []
+    regions = [Region((), "", "")]
+    stack: list[Open] = []
     parts: list[str] = []
     at = 0
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
-        if text and not (stack and stack[-1][2]):
-            out.append(Block(tuple(label for _, label, _ in stack), text))
+        if text:
+            region, subject = stack[-1][2:] if stack else (0, None)
+            found.append((region, subject, Block(tuple(e.label for e in stack), text)))
         parts.clear()
 
     for m in MARKUP.finditer(page):
@@ -77,22 +125,29 @@ def blocks(page: str) -> list[Block]:
             continue
         flush()
         if m[2]:
-            depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == tag), None)
+            depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k].tag == tag), None)
             if depth is not None:
                 del stack[depth:]
             continue
         closed = CLOSED_BY.get(tag, set()) | {"p"}
-        while stack and stack[-1][0] in closed:
+        while stack and stack[-1].tag in closed:
             stack.pop()
         names = " ".join("".join(n) for n in NAMES.findall(m[4]))
-        inside = any(t in ("article", "main") for t, _, _ in stack)
-        skipped = (bool(stack) and stack[-1][2] or tag in SKIPPED or tag == "header" and not inside
-                   or tag not in ("html", "body", "article", "main") and bool(MARKED.search(names)))
-        if not m[4].endswith("/"):
-            stack.append((tag, f"{tag}.{names}" if names else tag, skipped))
+        if m[4].endswith("/"):
+            continue
+        region, subject = stack[-1][2:] if stack else (0, None)
+        inside = any(e.tag in ("article", "main") for e in stack)
+        if (tag in SKIPPED or tag == "header" and not inside
+                or tag not in ("html", "body", "article", "main") and MARKED.search(names)):
+            regions.append(Region((*regions[region].around, region), tag, names))
+            region, subject = len(regions) - 1, None
+        elif tag in ("article", "main"):
+            subject = m.start()
+        stack.append(Open(tag, f"{tag}.{names}" if names else tag, region, subject))
     parts.append(page[at:])
     flush()
-    return out
+    kept = article_regions(regions, found)
+    return [block for region, _, block in found if region in kept]
 
 
 def fused_ratios(found: list[Block]) -> dict[tuple[str, ...], float]:

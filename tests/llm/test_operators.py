@@ -244,6 +244,26 @@ def test_page_text_keeps_paragraphs_beside_a_long_part(around, part, size):
     assert page_text.main_text(page).split("\n\n") == ["Title", *paragraphs, long]
 
 
+@pytest.mark.parametrize("opened", ["<div class='content has-sidebar'>", "<form id=page>", "<form><div class='no-comments'>",
+                                    "<main><div class='with-sidebar'>"])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_page_text_inside_of_a_marked_wrapper(opened, tag):
+    paragraphs = [f"Paragraph {k}, {' '.join(prose(30))}." for k in range(5)]
+    body = "".join(f"<p>{p}</p>" for p in paragraphs)
+    page = (f"<body><h1>Site</h1>{opened}<nav>Home</nav><{tag} class=text>{body}</{tag}>"
+            f"<div class=sidebar><p>Elsewhere, {' '.join(prose(20))}.</p></div>")
+    found = page_text.main_text(page).split("\n\n")
+    assert [p for p in found if p != "Site"] == paragraphs
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_page_text_leaves_out_replies_longer_than_the_post(tag):
+    post = f"The post, {' '.join(prose(60))}."
+    replies = "".join(f"<{tag}><p>Reply {k}, {' '.join(prose(40))}.</p></{tag}>" for k in range(9))
+    page = f"<body><{tag} class=post><p>{post}</p></{tag}><div id=comments>{replies}</div>"
+    assert page_text.main_text(page) == post
+
+
 def test_word_counts_of_columns(docs):
     assert [r[0] for r in docs.orderBy("doc_id").select(word_count(docs.text)).collect()] == [
         len(WORD.findall(t or "")) for t in TEXTS]
