@@ -1,9 +1,10 @@
 """Quality rules: repetition counts, and how far a text's make-up is from prose.
 
 Each text becomes two histograms: classes of characters, and common words of
-each language. Their Jensen-Shannon distance to every language's reference
+each language. Their Jensen-Shannon distance to the languages' references
 tells symbols, digits and word lists from prose. The references are the mean
-histograms of all documents of a language.
+histograms of all documents of a language. Languages without a list of common
+words have a reference for characters only, which holds for their own texts.
 """
 
 from __future__ import annotations
@@ -101,18 +102,19 @@ def total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda a, v: a + v)
 
 
-def references(counted: DataFrame, lang_col: str) -> dict[str, list[list[float]]]:
+def references(counted: DataFrame, lang_col: str) -> dict[str, dict[str, list[float]]]:
     """Of each language, the mean shares of both histograms over all its
-    documents that have enough words; at most one row for each language listed."""
-    rows = (counted.where(F.col(lang_col).isin(list(COMMON_WORDS)) & (F.col("n_words") >= LEAST_WORDS_COMMON))
-            .groupBy(lang_col).agg(*(
+    documents that have enough words; one row for each language is collected."""
+    rows = (counted.where(F.col(lang_col).isNotNull() & (F.col("n_words") >= LEAST_WORDS_COMMON))
+            .groupBy(F.col(lang_col).alias("_lang")).agg(*(
                 F.array(*(F.avg(F.get(name, F.lit(k)) / total(F.col(name))) for k in range(size))).alias(name)
                 for name, size in (("_characters", len(CHARACTERS) + 2), ("_vocabulary", len(COMMON_WORDS) + 1))))
             .collect())
-    return {name: [r[name] for r in rows] for name in ("_characters", "_vocabulary")}
+    return {"_characters": {r["_lang"]: r["_characters"] for r in rows},
+            "_vocabulary": {r["_lang"]: r["_vocabulary"] for r in rows if r["_lang"] in COMMON_WORDS}}
 
 
-def distance(counts: Column, reference: list[float]) -> Column:
+def distance(counts: Column, reference: list[Column]) -> Column:
     """Jensen-Shannon distance (base 2, so 0 to 1) of a histogram to shares."""
     whole = F.greatest(total(counts), F.lit(1e-9))
     terms = F.lit(0.0)
@@ -120,8 +122,7 @@ def distance(counts: Column, reference: list[float]) -> Column:
         p = F.get(counts, F.lit(k)) / whole
         middle = (p + q) / 2
         terms = terms + F.when(p > 0, p * F.log2(p / middle)).otherwise(0.0)
-        if q > 0:
-            terms = terms + q * F.log2(q / middle)
+        terms = terms + F.when(q > 0, q * F.log2(q / middle)).otherwise(0.0)
     return F.sqrt(F.greatest(terms / 2, F.lit(0.0)))
 
 
@@ -131,12 +132,21 @@ def judge(counted: DataFrame, lang_col: str = "lang") -> DataFrame:
 
     A text fails the base rules with under LEAST_WORDS words or over
     MOST_REPEATED of them in repeated windows. It is kept if neither distance
-    is too large; a text with too few words for a histogram is not judged by it.
+    is too large; a text with too few words for a histogram, or in a language
+    without a reference for it, is not judged by it and has the distance 0.
     """
     known = references(counted, lang_col)
 
     def nearest(name: str) -> Column:
-        return F.array_min(F.array(*(distance(F.col(name), r) for r in known[name]))) if known[name] else F.lit(0.0)
+        if not known[name]:
+            return F.lit(0.0)
+        shared = [distance(F.col(name), [F.lit(q) for q in r]) for lang, r in known[name].items() if lang in COMMON_WORDS]
+        others = {lang: r for lang, r in known[name].items() if lang not in COMMON_WORDS}
+        if others:
+            table = F.create_map(*(x for lang, r in others.items() for x in (F.lit(lang), F.array(*map(F.lit, r)))))
+            own = [F.get(table[F.col(lang_col)], F.lit(k)) for k in range(len(next(iter(others.values()))))]
+            shared.append(F.when(F.col(lang_col).isin(list(others)), distance(F.col(name), own)))
+        return F.when(F.col(lang_col).isin(list(known[name])), F.array_min(F.array(*shared))).otherwise(0.0)
 
     words = F.col("n_words")
     failed = (words < LEAST_WORDS) | (F.col("n_repeat_words") > MOST_REPEATED * words)

@@ -137,6 +137,19 @@ def test_counts_of_the_quality_rules(docs):
     assert found[11].kept and not found[10].kept and not found[0].kept
 
 
+def test_quality_of_a_language_without_common_words(spark):
+    cyrillic = str.maketrans("abcdeilmnorstu", "абцдеилмнорсту")
+    texts = [("ru", f"{' '.join(prose(60))}.".translate(cyrillic)) for _ in range(20)]
+    texts += [("en", f"{' '.join(prose(30) + ['the', 'of', 'and'] * 10)}.") for _ in range(20)]
+    # Made-up junk: one text of symbols, and one in letters that its language does not use.
+    texts += [("ru", " ".join(f"#{k}$%&" for k in range(60))), ("en", texts[0][1]), ("uk", texts[0][1][:150])]
+    rows = [(k, lang, text) for k, (lang, text) in enumerate(texts)]
+    found = rows_of(text_quality.judge(text_quality.measure(
+        spark.createDataFrame(rows, "doc_id long, lang string, text string"))))
+    assert all(found[k].kept for k in range(20))
+    assert [found[k].kept for k in (40, 41, 42)] == [False, False, True]
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     docs = spark.range(30_000).selectExpr("id doc_id", "10 size", "if(id % 3 = 0, null, if(id % 3 = 1, 'a', 'b')) source")
     one, two = (source_mix.mix(docs, docs["size"], (5.0, 2.0, 1.0), 1.5, 2.0) for _ in range(2))
