@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from mdsync.llm import (
     benchmark_overlap,
+    bit_neighbours,
     exact_shards,
     language_model,
     near_copies,
@@ -134,6 +135,13 @@ def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_copies.classes(docs).withColumn("kept", F.col("doc_id") == F.col("class_id"))
 
 
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document, and the documents that it is
+    linked to by fingerprints of nearly the same bits."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return bit_neighbours.groups(docs).withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
