@@ -22,8 +22,8 @@ from mdsync.sources.tables import read_table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that a classifier trained on the labels calls toxic."""
-    labels = read_table(spark, data_dir, "labels").where(fold(3) != 1).select("doc_id", F.col("toxic").alias("_label"))
-    classifier = toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"), label_col="_label")
+    labels = read_table(spark, data_dir, "labels").where(fold(3) != 1)
+    classifier = toxicity.train(docs, labels)
     return toxicity.score(docs, classifier, score_col="_toxicity").where(F.col("_toxicity") < TOXIC).drop("_toxicity")
 
 

@@ -52,7 +52,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels is never learned from; `held_out` marks those documents."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").where(fold(3) != 1).select("doc_id", "toxic")
-    classifier = toxicity.train(docs.join(labels, "doc_id"))
+    classifier = toxicity.train(docs, labels)
     return toxicity.score(docs, classifier).select(
         "doc_id", (fold(3) == 1).alias("held_out"), "score",
         (F.col("score") >= TOXIC).cast("int").alias("predicted"))

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mdsync.llm.columns import few_texts
 from mdsync.llm.words import TextBytes, hash_words, mix, ragged, slices, text_bytes
 
 WINDOW = 8
@@ -30,6 +29,7 @@ EPOCHS, LEAST_STEPS = 12, 300
 BATCH = 256
 RATE = 0.3
 SAMPLE_PER_CLASS = 4_000
+SAMPLE_BYTES = 16 << 20
 
 
 def subwords(text: TextBytes, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -161,13 +161,31 @@ def fit(texts: pa.Array, toxic: np.ndarray, seed: int = 7) -> Classifier:
     return Classifier(vectors @ (weights[:, 1] - weights[:, 0]), float(bias[1] - bias[0]))
 
 
-def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
-          per_class: int = SAMPLE_PER_CLASS) -> Classifier:
-    """Fit on at most `per_class` texts of each class, those with the lowest
-    hashes, in one task. Rows whose label is neither 0 nor 1 are passed over."""
-    def of_class(label: int) -> DataFrame:
-        return few_texts(labelled.where(F.col(label_col) == label)
-                         .select(F.col(text_col).alias("text"), F.lit(label).alias("label")), "text", per_class)
+def sampled_ids(texts: DataFrame, per_class: int, most_bytes: int) -> list[int]:
+    """Ids of at most `per_class` different texts, those with the lowest hashes,
+    of at most `most_bytes` together. No single text takes over a twentieth of them."""
+    different = texts.groupBy("hash").agg(F.min("id").alias("id"), F.max("size").alias("size"))
+    rows = different.where(F.col("size") <= most_bytes // 20).orderBy("hash").limit(per_class).collect()
+    total = np.cumsum([row.size for row in rows], dtype=np.int64)
+    return [row.id for row, size in zip(rows, total, strict=True) if size <= most_bytes]
+
+
+def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
+          per_class: int = SAMPLE_PER_CLASS, most_bytes: int = SAMPLE_BYTES) -> Classifier:
+    """Fit on a sample of each class in one task: at most `per_class` different
+    texts of at most `most_bytes` together.
+
+    `labels` has a label for some ids; those that are neither 0 nor 1 are passed
+    over. The sample is drawn from hashes and sizes, so no text is read or moved
+    for it but the chosen ones. Ids must be integers.
+    """
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    hashed = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("hash"), F.octet_length(text).alias("size"))
+    ids = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
+    labelled = hashed.join(ids, "id")
+    chosen = [(i, label) for label in (0, 1)
+              for i in sampled_ids(labelled.where(F.col("label") == label), per_class, most_bytes)]
+    sample = docs.sparkSession.createDataFrame(chosen, "id long, label int")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = list(batches)
@@ -175,7 +193,9 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
         fitted = fit(texts, np.array([label for b in held for label in b.column(1).to_pylist()], np.int64))
         yield pa.RecordBatch.from_pydict({"margins": [fitted.margins.tobytes()], "bias": [fitted.bias]})
 
-    row = of_class(0).union(of_class(1)).coalesce(1).mapInArrow(run, "margins binary, bias double").first()
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(sample), "id")
+    row = (texts.repartition(1).sortWithinPartitions("id").select("text", "label")
+           .mapInArrow(run, "margins binary, bias double").first())
     return Classifier(np.frombuffer(row.margins), row.bias) if row else fit(pa.array([], pa.string()), np.empty(0))
 
 

@@ -218,6 +218,19 @@ def test_toxicity_of_held_out_misspellings(docs):
     assert scored[0].toxic == 0 and scored[0].score == "mine" and all(0 <= r.toxic <= 1 for r in scored)
 
 
+def test_toxicity_sample_is_of_different_texts(spark):
+    # One made-up text holds most of both classes.
+    rows = [(i, "again and again" if i % 10 else f"text {i}", i % 2 if i % 7 else None) for i in range(2000)]
+    docs = spark.createDataFrame([(i, text, "mine") for i, text, _ in rows], "doc_id long, text string, toxic string")
+    labels = spark.createDataFrame([(i, label) for i, _, label in rows], "doc_id long, toxic int")
+    hashed = docs.selectExpr("doc_id as id", "xxhash64(text) as hash", "octet_length(text) as size")
+    texts = [rows[i][1] for i in toxicity.sampled_ids(hashed, 50, 10_000)]
+    assert len(texts) == len(set(texts)) == 50
+    assert 0 < len(toxicity.sampled_ids(hashed, 50, 200)) <= 25
+    assert toxicity.train(docs, labels, per_class=60).margins.any()
+    assert not toxicity.train(docs.limit(0), labels).margins.any()
+
+
 def test_personal_data_side_by_side(spark):
     # Made-up numbers of test ranges.
     cards = ["4111111111111111", "5500005555555559", "4012888888881881", "340000000000009"]
