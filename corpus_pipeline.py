@@ -41,8 +41,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or thin documents so that their sources meet the target weights."""
-    mixed = source_mix.mix(docs, word_count(F.col("text")), MIX_WEIGHTS, MIX_SHARE, MIX_MOST)
-    return source_mix.emitted(mixed).select(docs.columns)
+    own = {name: f"_own_{name}" for name in docs.columns if name in ("source_size", "target", "copies")}
+    mixed = source_mix.mix(docs.withColumnsRenamed(own), word_count(F.col("text")), MIX_WEIGHTS, MIX_SHARE, MIX_MOST)
+    return source_mix.emitted(mixed).select([F.col(own.get(name, name)).alias(name) for name in docs.columns])
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

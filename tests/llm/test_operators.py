@@ -125,6 +125,18 @@ def test_benchmark_passages_are_found_with_replaced_words(docs, spark):
     assert found == {(5, 1), (6, 1), (7, 1), (8, 1)}
 
 
+def test_short_benchmark_items(spark):
+    items = ["one two three four five", "p q r s t u v w x y", "few words", "a b c d e f g h"]
+    texts = ["zero One two  three four five six", "one two three four six five", "p q r s t u v w x y".replace("p", "!"),
+             "p q r ! t u v w x !", "few words", "ONE TWO THREE FOUR FIVE", "a b c d e f g", None]
+    docs, benchmark = (spark.createDataFrame(list(enumerate(rows)), f"{key} long, text string")
+                       for rows, key in ((texts, "doc_id"), (items, "item_id")))
+    found = {(r.doc_id, r.item_id) for r in benchmark_overlap.find_overlaps(docs, benchmark).collect()}
+    assert found == {(0, 0), (5, 0), (2, 1), (3, 1)}
+    assert benchmark_overlap.find_overlaps(docs, benchmark.limit(0)).collect() == []
+    assert benchmark_overlap.find_overlaps(docs.limit(0), benchmark).collect() == []
+
+
 def test_counts_of_the_quality_rules(docs):
     found = rows_of(text_quality.judge(text_quality.measure(docs)))
     for i, text in enumerate(TEXTS):
