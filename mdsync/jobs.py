@@ -9,6 +9,7 @@ root and return what the run wrote.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from mdsync.operators import items as I
 from mdsync.operators import keys as K
 from mdsync.operators import prices as P
 from mdsync.operators import levels as L
+from mdsync.operators import orders as O
 from mdsync.operators import setups as S
 from mdsync.operators import shipping as SH
 from mdsync.operators import stock as ST
@@ -502,6 +504,23 @@ def order_line_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return ST.order_line_status(t["order_line"], t["master_row"])
 
 
+def allocate_stock(spark: SparkSession, data_dir: str, statuses: Sequence[str] = ("C",)) -> DataFrame:
+    """What each confirmed order line gets of each snapshot's stock, oldest lines first."""
+    t = Tables(spark, data_dir)
+    return O.allocate_stock(t["order_line"], ST.stock_sums(t["stock_feed"], t["sync_setup"]),
+                            run_ids(t["stock_feed"]), statuses)
+
+
+DEFAULT_ORDER_LIST = "DETAL"
+
+
+def price_order_lines(spark: SparkSession, data_dir: str, default_list: str = DEFAULT_ORDER_LIST) -> DataFrame:
+    """Rate, discount and amount of every order line on the day of the order."""
+    t = Tables(spark, data_dir)
+    return O.price_order_lines(t["order_line"], t["customer_master"], t["item_master"], t["item_price"],
+                               t["master_row"], default_list)
+
+
 # ---------------------------------------------------------------- syncs
 
 def _item_sync(spark: SparkSession, data_dir: str, dialect: str | None, as_of: dt.datetime,

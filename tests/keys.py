@@ -26,6 +26,7 @@ KEYS = {
     "merge_weekly_schedule": [S, "shipment_method", "day"], "validate_shipping": [S, "_ord"],
     "replace_shipping": [S, "customer", "idx"], "customer_shipping_after_sync": [S, N],
     "stock_on_hand": [S, N], "order_line_stock": [S, N],
+    "allocate_stock": [S, N], "price_order_lines": [N],
     "store_stock_totals": [S, "warehouse", "item"], "order_line_status": [N],
     "sync_items": [S], "sync_items_company": [S], "sync_run_log": [S], "refresh_catalog": [S],
     "sync_customers": [S], "sync_levels": [S], "sync_carriers": [S], "sync_shipping": [S],
