@@ -28,6 +28,7 @@ from mdsync.operators import stock as ST
 from mdsync.plans import customers as PC
 from mdsync.plans import items as PI
 from mdsync.plans import masters as PM
+from mdsync.plans import responses as PR
 from mdsync.plans.runs import (DEFAULT_AS_OF, DEFAULT_USER, run_date, run_ids, write_per_run)
 from mdsync.session import new_run_root
 from mdsync.sources import feeds as FD
@@ -204,11 +205,9 @@ def append_rows(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT
                          F.lit(as_of).cast("timestamp").alias("modified"),
                          F.lit(user).alias("owner"), F.lit(user).alias("modified_by"))
     root = out_dir or new_run_root(spark, "append-rows")
-    # Only the snapshots at hand are replaced, so a repeated run adds no row twice.
-    stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("snapshot_id").parquet(f"{root}/item_appends")
-    written = spark.read.parquet(f"{root}/item_appends") \
-        .withColumn("snapshot_id", F.col("snapshot_id").cast("bigint"))
+    # A repeated run replaces its rows, also those of snapshots that now add nothing.
+    stamped.write.mode("overwrite").partitionBy("snapshot_id").parquet(f"{root}/item_appends")
+    written = spark.read.schema(stamped.schema).parquet(f"{root}/item_appends")
     return written.select("snapshot_id", "name", "creation", "modified", "owner", "modified_by")
 
 
@@ -573,6 +572,24 @@ def sync_customers(spark: SparkSession, data_dir: str, out_dir: str | None = Non
                                 t["sync_setup"], root)
 
 
+def sync_item_responses(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                        out_dir: str | None = None) -> DataFrame:
+    """Sync raw item responses; returns every price with what became of it."""
+    t = Tables(spark, data_dir)
+    root = out_dir or new_run_root(spark, "sync-item-responses")
+    prices = PR.run_item_responses(spark, t["landed_response"], t["sync_setup"], t["item_master"], t["item_price"],
+                                   t["item_child"], t["master_row"], as_of, root)
+    return prices.select("name", "item_code", "price_list", "price_list_rate", "change")
+
+
+def sync_customer_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Sync raw customer responses; returns the customers added and by which response."""
+    t = Tables(spark, data_dir)
+    root = out_dir or new_run_root(spark, "sync-customer-responses")
+    added = PR.run_customer_responses(spark, t["landed_response"], t["sync_setup"], t["customer_master"], t["master_row"], root)
+    return added.select("name", "customer_name", "disabled", "customer_group", "territory", "type_id", "response_id")
+
+
 def sync_levels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Discount level sync; returns its counters per snapshot."""
     t = Tables(spark, data_dir)

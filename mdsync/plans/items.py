@@ -133,7 +133,7 @@ def run_item_sync(spark: SparkSession, item_feed: DataFrame, item_master: DataFr
         "item_price_update", F.lit(started).cast("timestamp").alias("sync_date"),
         F.lit(finished).cast("timestamp").alias("sync_finish"),
         F.to_json(F.struct(*[c for c in summary.columns if c not in ("dialect",)])).alias("note"))
-    log.write.mode("append").parquet(f"{root}/sync_log")
+    log.write.mode("overwrite").parquet(f"{root}/sync_log")
     return land_summary(spark, summary, root, [summary, feed.runs, feed.first, *result.cached])
 
 

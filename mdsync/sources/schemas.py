@@ -72,4 +72,6 @@ SCHEMAS: dict[str, StructType] = {
                           *_texts("item_code", "warehouse"), ("qty", MONEY),
                           ("confirm_status", StringType()), ("quantity", MONEY),
                           ("quantity_dis", MONEY), ("creation", TimestampType())),
+    "landed_response": _struct(("response_id", LongType()), *_texts("endpoint", "setup_name"),
+                               ("landed_at", TimestampType()), ("body", StringType())),
 }
