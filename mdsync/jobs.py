@@ -20,6 +20,7 @@ from mdsync.operators import customers as CU
 from mdsync.operators import items as I
 from mdsync.operators import keys as K
 from mdsync.operators import prices as P
+from mdsync.operators import rules as R
 from mdsync.operators import levels as L
 from mdsync.operators import orders as O
 from mdsync.operators import setups as S
@@ -28,6 +29,7 @@ from mdsync.operators import stock as ST
 from mdsync.plans import customers as PC
 from mdsync.plans import items as PI
 from mdsync.plans import masters as PM
+from mdsync.plans import nightly as PN
 from mdsync.plans import responses as PR
 from mdsync.plans.runs import (DEFAULT_AS_OF, DEFAULT_USER, run_date, run_ids, write_per_run)
 from mdsync.session import new_run_root
@@ -100,6 +102,11 @@ def item_feed_late_rows(spark: SparkSession, data_dir: str,
     return I.late_rows(t["item_feed"], t["sync_setup"], allowed_lateness)
 
 
+def item_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changed from each item snapshot of a setup to the next."""
+    return I.snapshot_diff(Tables(spark, data_dir)["item_feed"])
+
+
 # ---------------------------------------------------------------- prices
 
 def ensure_price_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,6 +143,14 @@ def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.price_changes(P.price_diff(rates, t["item_price"], lists))
 
 
+def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which rate held for every price, set and replaced by which snapshot."""
+    t = Tables(spark, data_dir)
+    _, _, rates = _rates(t)
+    landed = t["item_feed"].groupBy("snapshot_id").agg(F.min("landed_at").alias("landed_at"))
+    return P.price_history(rates, t["item_price"], landed)
+
+
 def feed_price_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored prices in the run lists whose item occurs in the snapshot."""
     t = Tables(spark, data_dir)
@@ -376,6 +391,13 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.constraint_violations(t["master_row"], t["customer_master"])
 
 
+def declared_rule_violations(spark: SparkSession, data_dir: str, rules: Sequence[tuple] = R.DEFAULT_RULES) -> DataFrame:
+    """Values of stored rows that break link, unique, required or enum rules given as data."""
+    t = Tables(spark, data_dir)
+    stored = {name: t[name] for name in ("item_master", "item_price", "item_child", "customer_master", "order_line")}
+    return R.rule_violations(stored, t["master_row"], rules)
+
+
 # ---------------------------------------------------------------- levels
 
 def scope_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -620,6 +642,17 @@ def sync_master_config(spark: SparkSession, data_dir: str, out_dir: str | None =
     return PM.run_master_config_sync(spark, t["small_feed"], t["master_row"], root)
 
 
+def nightly_master_sync(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                        stored_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """All syncs in turn, each on what the earlier ones left; returns the stored
+    rows added or changed. `stored_dir` names the tables to start from, such as
+    the `stored` folder of an earlier run; the feeds' folder if not given."""
+    t, stored = Tables(spark, data_dir), Tables(spark, stored_dir or data_dir)
+    return PN.run_nightly(spark, {name: stored[name] for name in PN.STORED}, t["item_feed"], t["customer_feed"],
+                          t["shipping_feed"], t["small_feed"], t["sync_setup"],
+                          out_dir or new_run_root(spark, "nightly-master-sync"), as_of)
+
+
 # ---------------------------------------------------------------- streaming
 
 def incremental_item_sync(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,

@@ -10,13 +10,14 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mdsync.functions.rows import bounded, distinct_rows, per_snapshot, pick_per_key
 from mdsync.functions.text import text, to_decimal
 from mdsync.operators.setups import setup_info
 from mdsync.sources.feeds import item_rows
+from mdsync.sources.schemas import ITEM_FEED_TEXT
 from mdsync.sources.tables import master_rows
 
 # Deployment defaults for new items.
@@ -296,3 +297,51 @@ def late_rows(item_feed: DataFrame, sync_setup: DataFrame, allowed_lateness: dt.
         "snapshot_id", "_ord", "setup_name", "IdItem", "landed_at", "applied_at",
         F.expr("(unix_micros(landed_at) - unix_micros(applied_at)) div 1000000").alias("delay_seconds"),
         F.coalesce(F.col("_ord") == F.col("_first"), F.lit(False)).alias("wins"))
+
+
+# Fields compared between snapshots, in table order; some are equal as numbers too.
+COMPARED_FIELDS = [c for c in ITEM_FEED_TEXT if c != "IdItem"]
+NUMBER_FIELDS = ("MulCant", "Price", "PriceUSD", "PriceEU")
+LONG_FIELDS = ("FullDescription", "ShortDescription")
+
+
+def snapshot_diff(item_feed: DataFrame) -> DataFrame:
+    """Items added, removed and changed between each snapshot and the one before it
+    of the same setup, with the names of the changed fields.
+
+    An item's snapshots lie side by side in one window, so every snapshot is read
+    once for both of its comparisons. Long texts are compared by their digests.
+    """
+    rows = item_rows(item_feed)
+    order = Window.partitionBy("setup_name").orderBy("snapshot_id")
+    runs = rows.select("setup_name", "snapshot_id").distinct().select(
+        "snapshot_id", F.lag("snapshot_id").over(order).alias("_previous"), F.lead("snapshot_id").over(order).alias("_next"))
+
+    def comparable(name: str) -> F.Column:
+        if name in NUMBER_FIELDS:
+            return F.coalesce(to_decimal(name).cast("string"), F.col(name))
+        return F.sha2(name, 256) if name in LONG_FIELDS else F.col(name)
+
+    first = pick_per_key(rows.where(F.col("IdItem") != "").select(
+        "snapshot_id", "setup_name", "_ord", "IdItem", F.array(*map(comparable, COMPARED_FIELDS)).alias("_fields")),
+        ["snapshot_id", "IdItem"]).join(per_snapshot(runs), "snapshot_id")
+    item = Window.partitionBy("setup_name", "IdItem").orderBy("snapshot_id")
+    x = first.withColumns({"_before": F.lag(F.struct("snapshot_id", "_fields")).over(item),
+                           "_after": F.lead("snapshot_id").over(item)})
+    is_new = F.col("_before").isNull() | (F.col("_before.snapshot_id") != F.col("_previous"))
+    names = F.array(*map(F.lit, COMPARED_FIELDS))
+    differing = F.filter(names, lambda name: F.get(F.col("_fields"), F.array_position(names, name).cast("int") - 1)
+                         != F.get(F.col("_before._fields"), F.array_position(names, name).cast("int") - 1))
+    none = F.array().cast("array<string>")
+
+    def row(snapshot: str, previous: str, change: F.Column, fields: F.Column) -> F.Column:
+        return F.struct(F.col(snapshot).alias("snapshot_id"), F.col(previous).alias("previous_id"), change.alias("change"),
+                        fields.alias("changed_fields"))
+
+    arrived = F.when(F.col("_previous").isNotNull(), row("snapshot_id", "_previous", F.when(is_new, "added").otherwise("changed"),
+                                                         F.when(is_new, none).otherwise(differing)))
+    gone = F.when(F.col("_next").isNotNull() & ~F.col("_after").eqNullSafe(F.col("_next")),
+                  row("_next", "snapshot_id", F.lit("removed"), none))
+    return x.select("setup_name", "IdItem", F.inline(F.filter(F.array(arrived, gone), lambda r: r.isNotNull()))) \
+        .where((F.col("change") != "changed") | (F.size("changed_fields") > 0)) \
+        .select("snapshot_id", "previous_id", "setup_name", "IdItem", "change", "changed_fields")

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mdsync.functions.rows import bounded
+from mdsync.functions.rows import bounded, per_snapshot
 from mdsync.functions.text import to_decimal
 from mdsync.operators.items import ItemFeed
 from mdsync.operators.setups import DIALECT_A_LISTS
@@ -121,3 +121,24 @@ def price_table_after(item_price: DataFrame, inserts: DataFrame, updates: DataFr
     kept = apply_updates(item_price, updates, as_of).select(*item_price.columns)
     added = inserts.withColumn("modified", F.lit(as_of).cast("timestamp"))
     return kept.unionByName(added.select(*item_price.columns))
+
+
+def price_history(rates: DataFrame, item_price: DataFrame, landed: DataFrame) -> DataFrame:
+    """The spans of one rate of every price, from the stored rate through all
+    snapshots. `landed` has each snapshot's first landing time.
+
+    Each price is a window of its own: one row per snapshot that names its item.
+    """
+    stored = item_price.select("item_code", "price_list", "name", F.lit(None).cast("bigint").alias("from_snapshot"),
+                               F.col("price_list_rate").alias("rate"), "valid_from")
+    names = item_price.select("item_code", "price_list", "name")
+    days = per_snapshot(landed.select("snapshot_id", F.to_date("landed_at").alias("valid_from")))
+    set_ = rates.where(F.col("rate").isNotNull()).join(names, ["item_code", "price_list"], "left").join(days, "snapshot_id") \
+        .select("item_code", "price_list", F.coalesce("name", F.concat_ws(":", "item_code", "price_list")).alias("name"),
+                F.col("snapshot_id").alias("from_snapshot"), "rate", "valid_from")
+    price = Window.partitionBy("name", "item_code", "price_list").orderBy(F.col("from_snapshot").asc_nulls_first())
+    repeats = F.lag("rate").over(price).eqNullSafe(F.col("rate")) & (F.row_number().over(price) > 1)
+    spans = stored.unionByName(set_).withColumn("_repeats", repeats).where(~F.col("_repeats"))
+    return spans.select("name", F.row_number().over(price).cast("bigint").alias("version"), "item_code", "price_list",
+                        F.col("rate").alias("price_list_rate"), "from_snapshot",
+                        F.lead("from_snapshot").over(price).alias("to_snapshot"), "valid_from")

@@ -147,12 +147,8 @@ def _lit_ts(value: dt.datetime) -> F.Column:
     return F.lit(value).cast("timestamp")
 
 
-def snapshot_outputs(feed: I.ItemFeed, state: dict[str, DataFrame], sync_setup: DataFrame,
-                     as_of: dt.datetime, user: str = DEFAULT_USER):
-    """The rows one snapshot adds to each item table, and its new price table."""
-    result = item_sync(feed, state["item_master"], state["item_price"], state["item_child"],
-                       state["master_row"], sync_setup, as_of, user)
-    ch = result.changes
+def rows_added(ch: dict[str, DataFrame], as_of: dt.datetime) -> dict[str, DataFrame]:
+    """An item sync's new rows as rows of the stored tables, by table."""
     ts = _lit_ts(as_of)
     items = ch["item"].select(*[c for c in SCHEMAS["item_master"].fieldNames()])
     none = F.lit(None).cast("string")
@@ -192,11 +188,20 @@ def snapshot_outputs(feed: I.ItemFeed, state: dict[str, DataFrame], sync_setup:
         .unionByName(child(ch["item_default"], "item_defaults", F.lit(1),
                            company=F.col("company"), default_warehouse=F.col("default_warehouse"),
                            default_price_list=F.col("default_price_list")))
+    return {"item_master": items, "master_row": masters, "item_child": children}
+
+
+def snapshot_outputs(feed: I.ItemFeed, state: dict[str, DataFrame], sync_setup: DataFrame,
+                     as_of: dt.datetime, user: str = DEFAULT_USER):
+    """The rows one snapshot adds to each item table, and its new price table."""
+    result = item_sync(feed, state["item_master"], state["item_price"], state["item_child"],
+                       state["master_row"], sync_setup, as_of, user)
+    ch = result.changes
+    added = rows_added(ch, as_of)
     updates = ch["item_price_update"].select("name", "new_rate")
     inserted = ch["item_price_insert"]
     prices = P.price_table_after(state["item_price"], inserted, updates, as_of)
-    counts = {"item": items, "prices_in": inserted, "prices_up": updates}
-    added = {"item_master": items, "master_row": masters, "item_child": children}
+    counts = {"item": added["item_master"], "prices_in": inserted, "prices_up": updates}
     return added, prices, counts, result.cached
 
 

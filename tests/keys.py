@@ -31,6 +31,8 @@ KEYS = {
     "sync_items": [S], "sync_items_company": [S], "sync_run_log": [S], "refresh_catalog": [S],
     "sync_customers": [S], "sync_levels": [S], "sync_carriers": [S], "sync_shipping": [S],
     "sync_master_config": [S], "incremental_item_sync": [N],
+    "declared_rule_violations": ["kind", "table_name", "column_name", N, "value"],
+    "item_snapshot_diff": [S, "IdItem"], "price_history": [N, "version"], "nightly_master_sync": ["table_name", N],
     "sync_item_responses": [N], "sync_customer_responses": [N],
 }
 
