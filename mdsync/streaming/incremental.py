@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mdsync.functions.rows import bounded
 from mdsync.operators import items as I
 from mdsync.operators import prices as P
 from mdsync.plans.items import item_sync
@@ -34,7 +35,10 @@ STATE_TABLES = ["item_master", "item_price", "item_child", "master_row"]
 APPEND_ONLY = ["item_master", "item_child", "master_row"]
 # Append-only tables are compacted into full copies every this many snapshots.
 COMPACT_EVERY = 16
-PROGRESS = "snapshot_id bigint, generation int, batch bigint"
+# `written` is the generation that wrote the snapshot's version, `lists` are the
+# price lists that it changed.
+PROGRESS = "snapshot_id bigint, generation int, batch bigint, written int, lists array<string>"
+LANDINGS = "snapshot_id bigint, landed_at timestamp, batch bigint"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -47,8 +51,8 @@ class VersionedItemTables:
     """Item tables as a chain of versions, one per applied snapshot.
 
     Append-only tables are the stored table plus one added part per
-    snapshot; the price table, which is updated in place, is rewritten
-    whole for each snapshot (copy on write).
+    snapshot. Of the price table, which is updated in place, a snapshot
+    rewrites only the price lists that it changes.
     """
 
     def __init__(self, spark: SparkSession, root: str, base: dict[str, DataFrame]):
@@ -69,37 +73,45 @@ class VersionedItemTables:
         rows = self._progress()
         return max((r.generation for r in rows), default=0)
 
-    def applied_batches(self) -> dict[int, int]:
-        """Each snapshot applied in the current generation, with the last
-        micro-batch whose rows were counted in it."""
+    def current(self) -> dict:
+        """The progress row of each snapshot applied in the current generation."""
         rows = self._progress()
         current = max((r.generation for r in rows), default=0)
-        return {r.snapshot_id: r.batch for r in rows
+        return {r.snapshot_id: r for r in rows
                 if r.generation == current and r.snapshot_id is not None}
 
+    def applied_batches(self) -> dict[int, int]:
+        """Each applied snapshot with the last micro-batch whose rows were counted in it."""
+        return {sid: row.batch for sid, row in self.current().items()}
+
     def applied(self) -> list[int]:
         """Snapshots applied in the current generation, oldest first."""
-        return sorted(self.applied_batches())
+        return sorted(self.current())
 
     def roll_back_to(self, keep: list[int]) -> None:
         """Start a new generation holding only `keep`: later snapshots will be
         applied again on top of the version `keep` left."""
         generation = self.generation() + 1
         # A row with no snapshot marks a generation that keeps nothing.
-        batches = self.applied_batches()
-        rows = [(sid, generation, batches[sid]) for sid in keep] or [(None, generation, None)]
+        held = self.current()
+        rows = [(sid, generation, held[sid].batch, held[sid].written, held[sid].lists) for sid in keep] \
+            or [(None, generation, None, None, None)]
         self.spark.createDataFrame(rows, PROGRESS).coalesce(1) \
             .write.mode("append").parquet(self.progress_path)
 
+    def full_copy(self, sid: int, written: int) -> str:
+        """Where full copies at a snapshot lie. A replay writes its version anew, under
+        another generation; copies older than the replay stay valid."""
+        return f"{self.root}/versions/{sid}/full-{written}"
+
     def tables(self, applied: list[int]) -> dict[str, DataFrame]:
         """The tables after `applied`: the newest full copy at or before the
-        last applied snapshot, plus the parts added after it."""
+        last applied snapshot, plus the parts added after it; and each price list
+        as the last snapshot that changed it left it."""
         start, out = 0, dict(self.base)
-        # Only copies written in the current generation are valid: a replay
-        # after late rows rewrites the versions of the later snapshots.
-        generation = max(self.generation(), 1)
+        progress = self.current()
         for i in range(len(applied) - 1, -1, -1):
-            full = f"{self.root}/versions/{applied[i]}/full-{generation}"
+            full = self.full_copy(applied[i], progress[applied[i]].written)
             if _exists(self.spark, full):
                 out = {name: self.spark.read.schema(SCHEMAS[name]).parquet(f"{full}/{name}")
                        for name in APPEND_ONLY}
@@ -111,21 +123,30 @@ class VersionedItemTables:
                 part = f"{self.root}/versions/{sid}/{name}"
                 df = df.unionByName(self.spark.read.schema(SCHEMAS[name]).parquet(part))
             out[name] = df
-        out["item_price"] = self.base["item_price"] if not applied else \
-            self.spark.read.schema(SCHEMAS["item_price"]).parquet(
-                f"{self.root}/versions/{applied[-1]}/item_price")
+        newest: dict[str, int] = {}
+        for sid in applied:
+            newest |= dict.fromkeys(progress[sid].lists, sid)
+        prices = self.base["item_price"]
+        prices = prices.where(~F.col("price_list").isin(*newest)) if newest else prices
+        for sid in sorted(set(newest.values())):
+            own = [name for name, last in newest.items() if last == sid]
+            part = self.spark.read.schema(SCHEMAS["item_price"]).parquet(f"{self.root}/versions/{sid}/item_price")
+            prices = prices.unionByName(part.where(F.col("price_list").isin(*own)))
+        out["item_price"] = prices
         return out
 
     def compact(self, applied: list[int]) -> None:
         """Write full copies of the append-only tables at the last applied
         snapshot, so later versions stop growing a union of parts."""
         state = self.tables(applied)
-        full = f"{self.root}/versions/{applied[-1]}/full-{max(self.generation(), 1)}"
+        full = self.full_copy(applied[-1], self.current()[applied[-1]].written)
         for name in APPEND_ONLY:
             state[name].write.mode("overwrite").parquet(f"{full}/{name}")
 
     def write_version(self, sid: int, added: dict[str, DataFrame], item_price: DataFrame,
-                      log_row: DataFrame, batch: int) -> None:
+                      lists: list[str], log_row: DataFrame, batch: int) -> None:
+        """Write what a snapshot adds and the price lists that it changes, then its log row."""
+        generation = max(self.generation(), 1)
         base = f"{self.root}/versions/{sid}"
         for name, df in added.items():
             out = df.select(*SCHEMAS[name].fieldNames())
@@ -133,13 +154,14 @@ class VersionedItemTables:
                 # New units, groups, warehouses and lists: a handful of rows.
                 out = out.coalesce(1)
             out.write.mode("overwrite").parquet(f"{base}/{name}")
-        item_price.select(*SCHEMAS["item_price"].fieldNames()).write.mode("overwrite") \
-            .parquet(f"{base}/item_price")
-        # One folder for each snapshot, so a repeated run replaces its log row.
+        if lists:
+            item_price.where(F.col("price_list").isin(*lists)).select(*SCHEMAS["item_price"].fieldNames()) \
+                .write.mode("overwrite").partitionBy("price_list").parquet(f"{base}/item_price")
+        # One folder for each application: a restart replaces its log row, a replay adds one.
         log_row.drop("snapshot_id").write.mode("overwrite") \
-            .parquet(f"{self.root}/sync_log/snapshot_id={sid}")
+            .parquet(f"{self.root}/sync_log/generation={generation}/snapshot_id={sid}")
         # Progress is recorded last: a crash before this line replays the snapshot.
-        self.spark.createDataFrame([(sid, max(self.generation(), 1), batch)], PROGRESS) \
+        self.spark.createDataFrame([(sid, generation, batch, generation, lists)], PROGRESS) \
             .write.mode("append").parquet(self.progress_path)
 
 
@@ -198,7 +220,7 @@ def snapshot_outputs(feed: I.ItemFeed, state: dict[str, DataFrame], sync_setup:
                        state["master_row"], sync_setup, as_of, user)
     ch = result.changes
     added = rows_added(ch, as_of)
-    updates = ch["item_price_update"].select("name", "new_rate")
+    updates = ch["item_price_update"].select("name", "price_list", "new_rate")
     inserted = ch["item_price_insert"]
     prices = P.price_table_after(state["item_price"], inserted, updates, as_of)
     counts = {"item": added["item_master"], "prices_in": inserted, "prices_up": updates}
@@ -221,6 +243,8 @@ def apply_snapshot(spark: SparkSession, store: VersionedItemTables, rows: DataFr
     counts = {k: v.persist() for k, v in counts.items()}
     runs = feed.runs.select("snapshot_id", "setup_name", "dialect", "has_ids").collect()
     n_items, n_in, n_up = (counts[k].count() for k in ("item", "prices_in", "prices_up"))
+    changed = counts["prices_in"].select("price_list").union(counts["prices_up"].select("price_list"))
+    lists = sorted(r.price_list for r in changed.distinct().collect())
     finished = dt.datetime.now(dt.timezone.utc)
     log = spark.createDataFrame(
         [(r.snapshot_id, r.setup_name, "item" if r.dialect == "A" else "item_company",
@@ -228,16 +252,27 @@ def apply_snapshot(spark: SparkSession, store: VersionedItemTables, rows: DataFr
         "snapshot_id bigint, setup_name string, kind string, is_sync boolean, "
         "is_complete boolean, item_add bigint, item_price_add bigint, item_price_update bigint, "
         "sync_date timestamp, sync_finish timestamp")
-    store.write_version(sid, added, prices, log, batch)
+    store.write_version(sid, added, prices, lists, log, batch)
     for df in [*added.values(), *counts.values(), *cached, feed.runs, feed.first]:
         df.unpersist()
 
 
-def closed_snapshots(staged: DataFrame, allowed_lateness: dt.timedelta, finish: bool
+def stage(spark: SparkSession, root: str, rows: DataFrame, batch_id: int) -> list[int]:
+    """Keep a micro-batch's rows by snapshot, and when each snapshot last landed.
+    Returns its snapshots."""
+    target = f"{root}/staging/batch={batch_id}"
+    rows.write.mode("overwrite").partitionBy("snapshot_id").parquet(target)
+    landed = spark.read.schema(SCHEMAS["item_feed"]).parquet(target).groupBy("snapshot_id").agg(F.max("landed_at")).collect()
+    spark.createDataFrame([(r[0], r[1], batch_id) for r in landed], LANDINGS).coalesce(1) \
+        .write.mode("overwrite").parquet(f"{root}/landings/{batch_id}")
+    return [r[0] for r in landed]
+
+
+def closed_snapshots(landings: DataFrame, allowed_lateness: dt.timedelta, finish: bool
                      ) -> dict[int, int]:
     """Snapshots whose rows can no longer be late (all of them when finishing),
     oldest first, with the last micro-batch that brought rows of each."""
-    per = staged.groupBy("snapshot_id").agg(F.max("landed_at").alias("_last"),
+    per = landings.groupBy("snapshot_id").agg(F.max("landed_at").alias("_last"),
                                             F.max("batch").alias("batch")).collect()
     batches = {r.snapshot_id: r.batch for r in sorted(per)}
     ids = list(batches)
@@ -264,7 +299,7 @@ def apply_closed(spark: SparkSession, store: VersionedItemTables, sync_setup: Da
     staged = spark.read.schema(T.StructType([*SCHEMAS["item_feed"], T.StructField("batch", T.LongType())])) \
         .option("basePath", staging).parquet(f"{staging}/*")
     applied = store.applied()
-    closed = closed_snapshots(staged, allowed_lateness, finish)
+    closed = closed_snapshots(spark.read.schema(LANDINGS).parquet(f"{store.root}/landings/*"), allowed_lateness, finish)
     todo = [s for s in closed if s not in applied]
     for sid in todo:
         # Staging is partitioned by snapshot, so this filter prunes to its files.
@@ -289,13 +324,10 @@ def incremental_item_sync(spark: SparkSession, feed_path: str, base: dict[str, D
     """
     store = VersionedItemTables(spark, root, base)
 
-    active = F.broadcast(sync_setup.where("is_active").select("setup_name"))
+    active = bounded(sync_setup.where("is_active").select("setup_name"), sync_setup)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        target = f"{root}/staging/batch={batch_id}"
-        batch.join(active, "setup_name", "left_semi").write.mode("overwrite").partitionBy("snapshot_id").parquet(target)
-        landed = [r[0] for r in spark.read.schema(SCHEMAS["item_feed"]).parquet(target)
-                  .select("snapshot_id").distinct().collect()]
+        landed = stage(spark, root, batch.join(active, "setup_name", "left_semi"), batch_id)
         applied = store.applied_batches()
         # Rows of a snapshot that is applied, or older than one that is: replay it
         # and every later one. A batch that runs again after a stop changes nothing

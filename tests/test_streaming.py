@@ -82,6 +82,29 @@ def test_rows_landing_after_their_snapshot_was_applied_are_counted(spark, sf0001
     got = Counter(tuple(_norm(v) for v in r) for r in
                   final.select("name", "item_code", "price_list", "price_list_rate").collect())
     assert got == sequential_prices(sf0001)
+    # Every snapshot was applied again, and each application has its log row.
+    store = INC.VersionedItemTables(spark, root, base)
+    log = Counter(r.snapshot_id for r in spark.read.parquet(f"{root}/sync_log").collect())
+    assert log == Counter(2 * store.applied())
+
+
+def test_a_replay_keeps_older_copies_and_rewrites_only_changed_lists(spark, sf0001, tmp_path):
+    from mdsync.streaming import incremental as INC
+
+    t, store, land = landing_stream(spark, sf0001, tmp_path)
+    ids = sorted(r[0] for r in t["item_feed"].select("snapshot_id").distinct().collect())
+    late = (t["item_feed"].snapshot_id == ids[-1]) & (t["item_feed"]._ord < 3)
+    land(t["item_feed"].where(~late))
+    store.compact(ids[:2])
+    assert land(t["item_feed"].where(late)) == sequential_prices(sf0001)
+    progress = store.current()
+    assert {sid: row.written for sid, row in progress.items()} == {sid: 2 if sid == ids[-1] else 1 for sid in ids}
+    assert INC._exists(spark, store.full_copy(ids[1], progress[ids[1]].written))
+    plan = store.tables(ids)["item_master"]._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation") == 1 + len(ids) - 2
+    for sid, row in progress.items():
+        folders = [p for p in (tmp_path / "state" / "versions" / str(sid) / "item_price").iterdir() if p.is_dir()]
+        assert len(folders) == len(row.lists) <= 3
 
 
 def test_compacted_versions_read_the_same(spark, sf0001, tmp_path):
@@ -95,8 +118,7 @@ def test_compacted_versions_read_the_same(spark, sf0001, tmp_path):
     root = str(tmp_path / "state")
     as_of = dt.datetime(2026, 2, 10, tzinfo=dt.timezone.utc)
     store = INC.VersionedItemTables(spark, root, base)
-    staging = tmp_path / "state" / "staging" / "batch=0"
-    t["item_feed"].write.partitionBy("snapshot_id").parquet(str(staging))
+    INC.stage(spark, root, t["item_feed"], 0)
     INC.apply_closed(spark, store, t["sync_setup"], as_of, dt.timedelta(days=7), finish=True,
                      compact_every=2)
     applied = store.applied()
