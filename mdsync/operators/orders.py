@@ -36,20 +36,22 @@ def in_parts(lines: DataFrame, part_lines: int = PART_LINES) -> DataFrame:
         .withColumn("_part", F.when(F.col("_borders").isNull(), F.lit(0)).otherwise(part)).drop("_borders")
 
 
-def wanted_before(lines: DataFrame, part_lines: int = PART_LINES) -> DataFrame:
-    """Add `before`: what the item's earlier lines ask for, by creation and name.
+def wanted_before(lines: DataFrame, items: DataFrame, part_lines: int = PART_LINES) -> DataFrame:
+    """Add `before`, what the item's earlier lines ask for, by creation and name, and
+    the columns that `items` has for the item.
 
     Each part of an item has its own running total, to which the totals of the
-    item's earlier parts are added.
+    item's earlier parts are added. These and the item's columns come to a part in
+    one join, so the lines of an item never meet in one task.
     """
     lines = in_parts(lines, part_lines)
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
     zero = F.lit(0).cast(SUM_MONEY)
     totals = lines.groupBy("item_code", "_part").agg(F.sum("wanted").alias("_total"))
     offsets = totals.withColumn("_offset", F.sum("_total").over(
-        earlier.partitionBy("item_code").orderBy("_part"))).where("_part > 0").drop("_total")
+        earlier.partitionBy("item_code").orderBy("_part"))).join(items, "item_code", "left").drop("_total")
     within = F.sum("wanted").over(earlier.partitionBy("item_code", "_part").orderBy("creation", "name"))
-    return lines.withColumn("_within", within).join(bounded(offsets), ["item_code", "_part"], "left").withColumn(
+    return lines.withColumn("_within", within).join(offsets, ["item_code", "_part"], "left").withColumn(
         "before", (F.coalesce("_within", zero) + F.coalesce("_offset", zero)).cast(SUM_MONEY)) \
         .drop("_part", "_within", "_offset")
 
@@ -66,7 +68,7 @@ def allocate_stock(order_line: DataFrame, sums: DataFrame, snapshots: Sequence[i
         "name", "item_code", "creation", F.greatest(F.col("qty").cast(SUM_MONEY), zero).alias("wanted"))
     stock = sums.groupBy(F.col("IdItem").alias("item_code")).agg(
         F.map_from_entries(F.collect_list(F.struct("snapshot_id", "_q"))).alias("_stock"))
-    shared = wanted_before(lines, part_lines).join(stock, "item_code", "left").withColumn(
+    shared = wanted_before(lines, stock, part_lines).withColumn(
         "snapshot_id", F.explode(F.array(*(F.lit(s).cast("bigint") for s in snapshots)).cast("array<bigint>")))
     left = F.coalesce(F.try_element_at("_stock", F.col("snapshot_id")), zero) - F.col("before")
     allocated = F.greatest(F.least(F.col("wanted"), left), zero).cast(SUM_MONEY)

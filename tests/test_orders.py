@@ -34,6 +34,11 @@ def test_allocation_of_a_hot_item_over_parts(spark):
     lines = table(spark, "order_line", rows).selectExpr("name", "item_code", "creation", "qty as wanted")
     sizes = orders.in_parts(lines, 10).where("item_code = 'GEN'").groupBy("_part").count().collect()
     assert len(sizes) > 30 and max(r["count"] for r in sizes) < 30
+    # Nothing deals the lines out by item alone once they are in parts.
+    lines = table(spark, "order_line", rows)
+    plan = orders.allocate_stock(lines, sums, [1, 2], part_lines=10)._jdf.queryExecution().executedPlan().toString()
+    above = plan[:plan.index("Window")]
+    assert "hashpartitioning(item_code" not in above
 
 
 def test_latest_rate_on_the_order_date(spark):
