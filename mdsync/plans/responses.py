@@ -41,7 +41,7 @@ def run_item_responses(spark: SparkSession, landed_response: DataFrame, sync_set
     changes, prices, new_rows = item_changes(feed, item_master, item_price, item_child, master_row, sync_setup, as_of, user)
     result = SyncResult(changes=changes, tables={"item_price": prices}, rejects={
         "landed_response": unusable_entries(entries), "item_feed": I.item_feed_rejects(feed)})
-    paths = write_changes(result, root)
+    paths = write_changes(result, root, by_snapshot=False)
     prices = read_written(spark, paths["item_price"])
     counts = prices.groupBy(F.col("set_by").alias("response_id")).agg(
         F.count_if(F.col("change") == "inserted").alias("item_price_add"),
@@ -76,6 +76,6 @@ def run_customer_responses(spark: SparkSession, landed_response: DataFrame, sync
         "customer": CU.new_customers(accepted), "address": addresses, "contact": contacts,
         "contact_email": CU.contact_emails(accepted), "dynamic_link": CU.customer_links(addresses, contacts),
     }, rejects={"landed_response": unusable_entries(entries), "customer_feed": rejects[0].unionByName(rejects[1])})
-    paths = write_changes(result, root)
+    paths = write_changes(result, root, by_snapshot=False)
     accepted.unpersist()
     return read_written(spark, paths["customer"]).withColumnRenamed("snapshot_id", "response_id")
