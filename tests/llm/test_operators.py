@@ -67,11 +67,54 @@ def test_language_model_baseline_is_exact_and_filter_never_misses(docs, spark):
         assert (found[i].n_tokens, found[i].n_known) == (len(words), sum(w in seen for w in words))
         assert found[i].score < 0 and found[i].train_tokens == total
     keys = np.arange(1, 2000, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    levels = language_model.levels_of(np.arange(1, 2000), 1.0)
-    held = language_model.LogFrequencyFilter([language_model.segment(keys, levels)], np.ones(40))
+    levels = language_model.levels_of(np.arange(1, 2000))
+    held = language_model.LogFrequencyFilter([language_model.segment(keys, levels)], int(levels.max()))
     assert (held.levels(keys) >= levels).all() and (held.levels(keys + np.uint64(1)) > 0).mean() < 0.05
 
 
+@pytest.mark.parametrize(("share", "block"), [(2.0 ** -21, 4_000_000), (0.002, 9_000), (1.0, 9_000)])
+def test_language_model_scores_match_plain_discounting(docs, spark, share, block):
+    """Wherever the bigrams' counts lie, down to those seen once."""
+    model, blocks = language_model.train(docs.where("doc_id % 3 <> 0").select("text"), share, block)
+    found = rows_of(language_model.score(docs, model, blocks))
+    split = {i: [None] + [w.lower() for w in WORD.findall(t or "")] + [None] for i, t in enumerate(TEXTS)}
+    words = Counter(w for i, t in split.items() if i % 3 for w in t[1:])
+    pairs = Counter(p for i, t in split.items() if i % 3 for p in itertools.pairwise(t))
+
+    def level(count):
+        return int(2 * math.log2(count) + 1e-9)
+
+    def means(counts):
+        return {k: np.mean([c for c in counts.values() if level(c) == k]) for k in set(map(level, counts.values()))}
+
+    def discount(counts):
+        once, twice = (sum(c == n for c in counts.values()) for n in (1, 2))
+        return min(max(once / max(once + 2 * twice, 1), 0.1), 0.9), once * once / (2 * twice + 1) + 1
+
+    (less, unseen), (less_pair, _), total = discount(words), discount(pairs), sum(words.values())
+    mean, mean_pair = means(words), means(pairs)
+    after = {k: [c for (w, _), c in pairs.items() if level(words[w]) == k] for k in mean}
+    for i, text in split.items():
+        expected = 0.0
+        for before, word in itertools.pairwise(text):
+            single = (mean[level(words[word])] - less) / total if word in words else less * len(words) / total / unseen
+            back, seen = 1.0, 0.0
+            if before in words:
+                own = after[level(words[before])]
+                back = less_pair * len(own) / sum(own)
+                if (before, word) in pairs:
+                    seen = min((mean_pair[level(pairs[before, word])] - less_pair) / mean[level(words[before])], 1)
+            expected += math.log10(back * single + seen)
+        assert found[i].score == pytest.approx(expected, rel=0.01)
+
+
+def test_language_model_of_empty_tables(docs):
+    model, blocks = language_model.train(docs.limit(0).select("text"))
+    assert all(r.n_known == 0 and r.score < 0 for r in language_model.score(docs, model, blocks).collect())
+    model, blocks = language_model.train(docs.select("text"))
+    assert language_model.score(docs.limit(0), model, blocks).collect() == []
+
+
 def test_near_copies_match_all_pairs(docs):
     found = rows_of(near_copies.classes(docs))
     sets = [{tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} for w in
