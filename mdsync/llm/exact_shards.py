@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from mdsync.llm.columns import chance
 
 PART_ROWS = 100_000
-EXACT_DRAW = 10 ** 9  # numpy's exact generator stops here
+NUMPY_MOST = 10 ** 9  # numpy draws from fewer places than this
 
 
 def even_sizes(total: int, pieces: int) -> np.ndarray:
@@ -32,22 +32,36 @@ def block_sizes(rows: int, shards: int) -> tuple[np.ndarray, int]:
     return np.concatenate([even_sizes(int(n), blocks) for n in even_sizes(rows, shards)]), blocks
 
 
+def successes(good: int, bad: int, take: int, rng: np.random.Generator) -> int:
+    """How many of `take` places drawn from `good` and `bad` ones are good.
+
+    The exact law by inversion, from the ratios of neighbouring probabilities. What
+    lies over 12 standard deviations from the mean is less than a double can tell.
+    """
+    share = good / (good + bad)
+    mean = take * share
+    reach = 12 * np.sqrt(mean * (1 - share) * (good + bad - take) / max(good + bad - 1, 1)) + 50
+    low, high = max(0, take - bad, int(mean - reach)), min(good, take, int(mean + reach))
+    k = np.arange(low, high, dtype=np.float64)
+    steps = np.log(good - k) + np.log(take - k) - np.log(k + 1) - np.log(bad - take + k + 1)
+    logs = np.concatenate([[0], np.cumsum(steps)])
+    chances = np.cumsum(np.exp(logs - logs.max()))
+    return low + int(np.searchsorted(chances, rng.random() * chances[-1], "right"))
+
+
 def draw(left: np.ndarray, take: int, rng: np.random.Generator) -> np.ndarray:
     """How many of `take` rows fall to each block with `left` free places.
 
-    Beyond EXACT_DRAW places a rounded normal law of the same mean and variance
-    stands in for the exact one; the block sizes stay exact.
+    Where there are too many places for numpy, the blocks are halved: one draw
+    tells how many rows fall to the first half, and each half goes on alone.
     """
     total = int(left.sum())
-    if total < EXACT_DRAW:
-        return rng.multivariate_hypergeometric(left, take, method="marginals")
-    out = np.zeros_like(left)
-    for k, good in enumerate(left):
-        share = good / max(total, 1)
-        spread = np.sqrt(take * share * (1 - share) * max(total - take, 0) / max(total - 1, 1))
-        out[k] = np.clip(round(rng.normal(take * share, spread)), max(0, take - (total - good)), min(good, take))
-        take, total = take - int(out[k]), total - int(good)
-    return out
+    if total < NUMPY_MOST or len(left) == 1:
+        return rng.multivariate_hypergeometric(left, take, method="marginals") if len(left) > 1 else np.array([take])
+    middle = len(left) // 2
+    good = int(left[:middle].sum())
+    first = successes(good, total - good, take, rng)
+    return np.concatenate([draw(left[:middle], first, rng), draw(left[middle:], take - first, rng)])
 
 
 def part_counts(part: int, ends: np.ndarray, sizes: np.ndarray, seed: int) -> np.ndarray:
@@ -64,7 +78,8 @@ def part_counts(part: int, ends: np.ndarray, sizes: np.ndarray, seed: int) -> np
 
 def assign(rows: DataFrame, shards: int, id_col: str = "doc_id", seed: int = 29) -> DataFrame:
     """Add `shard` (0 to shards - 1) and `slot` (from 0, without gaps) to rows
-    with a unique id. Shards differ by one row at most.
+    with a unique id. Shards differ by one row at most. An empty table stays empty;
+    nulls in other columns are kept.
 
     The rows are shuffled twice: pass ids and small columns, and join wide ones.
     """
