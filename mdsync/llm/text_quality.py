@@ -26,6 +26,8 @@ CHARACTERS = {"upper": "[A-Z]", "digit": "[0-9]", "stop": "[.,;:!?'\"()-]",
 REPEAT_WINDOW = 8
 LEAST_WORDS = 20
 MOST_REPEATED = 0.3
+#: A language with fewer documents has no reference, so that junk isn't measured by itself.
+LEAST_DOCUMENTS = 10
 #: Texts with fewer words are too short for their histograms to tell anything.
 LEAST_WORDS_CHARACTERS, LEAST_WORDS_COMMON = 20, 50
 MOST_DISTANT_CHARACTERS, MOST_DISTANT_COMMON = 0.21, 0.23
@@ -108,8 +110,8 @@ def references(counted: DataFrame, lang_col: str) -> dict[str, dict[str, list[fl
     rows = (counted.where(F.col(lang_col).isNotNull() & (F.col("n_words") >= LEAST_WORDS_COMMON))
             .groupBy(F.col(lang_col).alias("_lang")).agg(*(
                 F.array(*(F.avg(F.get(name, F.lit(k)) / total(F.col(name))) for k in range(size))).alias(name)
-                for name, size in (("_characters", len(CHARACTERS) + 2), ("_vocabulary", len(COMMON_WORDS) + 1))))
-            .collect())
+                for name, size in (("_characters", len(CHARACTERS) + 2), ("_vocabulary", len(COMMON_WORDS) + 1))), F.count("*").alias("_documents"))
+            .where(F.col("_documents") >= LEAST_DOCUMENTS).collect())
     return {"_characters": {r["_lang"]: r["_characters"] for r in rows},
             "_vocabulary": {r["_lang"]: r["_vocabulary"] for r in rows if r["_lang"] in COMMON_WORDS}}
 
@@ -132,8 +134,9 @@ def judge(counted: DataFrame, lang_col: str = "lang") -> DataFrame:
 
     A text fails the base rules with under LEAST_WORDS words or over
     MOST_REPEATED of them in repeated windows. It is kept if neither distance
-    is too large; a text with too few words for a histogram, or in a language
-    without a reference for it, is not judged by it and has the distance 0.
+    is too large. A text with too few words for a histogram is not judged by it. One
+    in no language or in one without references is judged by the nearest characters of
+    any language, with letters of all scripts taken alike, and has the vocabulary distance 0.
     """
     known = references(counted, lang_col)
 
@@ -146,7 +149,14 @@ def judge(counted: DataFrame, lang_col: str = "lang") -> DataFrame:
             table = F.create_map(*(x for lang, r in others.items() for x in (F.lit(lang), F.array(*map(F.lit, r)))))
             own = [F.get(table[F.col(lang_col)], F.lit(k)) for k in range(len(next(iter(others.values()))))]
             shared.append(F.when(F.col(lang_col).isin(list(others)), distance(F.col(name), own)))
-        return F.when(F.col(lang_col).isin(list(known[name])), F.array_min(F.array(*shared))).otherwise(0.0)
+        return F.when(F.col(lang_col).isin(list(known[name])), F.array_min(F.array(*shared))).otherwise(
+            nearest_of_any_script(list(known[name].values())) if name == "_characters" else F.lit(0.0))
+
+    def nearest_of_any_script(shares: list[list[float]]) -> Column:
+        plain = len(CHARACTERS)
+        counts = F.concat(F.slice("_characters", 1, plain), F.array(total(F.slice("_characters", plain + 1, 2))))
+        merged = F.array(*(F.array(*map(F.lit, [*r[:plain], sum(r[plain:])])) for r in shares))
+        return F.array_min(F.transform(merged, lambda r: distance(counts, [F.get(r, F.lit(k)) for k in range(plain + 1)])))
 
     words = F.col("n_words")
     failed = (words < LEAST_WORDS) | (F.col("n_repeat_words") > MOST_REPEATED * words)
