@@ -33,12 +33,15 @@ def chance(seed: int, *keys: Column) -> Column:
     return F.xxhash64(F.lit(seed), *keys).bitwiseAND(F.lit(2 ** 53 - 1)) / F.lit(float(2 ** 53))
 
 
-def few_texts(texts: DataFrame, text_col: str, most: int) -> DataFrame:
-    """At most `most` rows, those whose texts have the lowest hashes.
+def few_texts(texts: DataFrame, text_col: str, most: int, most_bytes: int) -> DataFrame:
+    """At most `most` different texts of up to `most_bytes` each, those with the
+    lowest hashes, as a table of this one column.
 
-    Sorting alone would have every task send on `most` whole texts. A count first
-    tells which hashes can be among the lowest, so all tasks together send about
-    twice the rows asked for, however many rows there are.
+    Sorting alone would have every task send on `most` whole texts. A count of the
+    different texts first tells which hashes can be among the lowest, so all tasks
+    together send few more than asked for, however many rows or copies there are.
     """
+    texts = texts.select(text_col).where(F.octet_length(text_col) <= most_bytes)
     low = chance(0, F.col(text_col))
-    return texts.where(low <= 2 * most / max(texts.count(), 1)).orderBy(low, text_col).limit(most)
+    different = texts.select(F.approx_count_distinct(low)).first()[0]
+    return texts.where(low <= 2 * most / max(different, 1)).distinct().orderBy(low, text_col).limit(most)

@@ -30,6 +30,7 @@ from mdsync.llm.columns import few_texts
 KINDS = ("email", "ip", "card", "phone")
 MAX_ATOMS = 16
 TRAINING_TEXTS = 4_000
+TRAINING_TEXT_BYTES = 20_000
 TRAINING_STRETCHES = 600
 ROUNDS = 60
 
@@ -228,11 +229,12 @@ def fit(texts: list[str]) -> np.ndarray:
     return weights
 
 
-def train(docs: DataFrame, text_col: str = "text") -> np.ndarray:
-    """Fit on at most TRAINING_TEXTS texts that hold a digit or an at sign,
-    those with the lowest hashes."""
+def train(docs: DataFrame, text_col: str = "text", most_texts: int = TRAINING_TEXTS,
+          most_bytes: int = TRAINING_TEXT_BYTES) -> np.ndarray:
+    """Fit on at most `most_texts` different texts that hold a digit or an at sign,
+    of up to `most_bytes` each: those with the lowest hashes."""
     texts = docs.select(F.col(text_col).alias("text")).where(F.col("text").rlike("[0-9@]"))
-    return fit([r.text for r in few_texts(texts, "text", TRAINING_TEXTS).collect()])
+    return fit([r.text for r in few_texts(texts, "text", most_texts, most_bytes).collect()])
 
 
 def all_spans(text: str, best) -> tuple[list[Span], list[Span]]:

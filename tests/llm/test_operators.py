@@ -26,7 +26,7 @@ from mdsync.llm import (
     token_files,
     toxicity,
 )
-from mdsync.llm.columns import word_count
+from mdsync.llm.columns import few_texts, word_count
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 RNG = np.random.default_rng(5)
@@ -198,11 +198,14 @@ def test_quality_of_a_language_without_common_words(spark):
     texts += [("en", f"{' '.join(prose(30) + ['the', 'of', 'and'] * 10)}.") for _ in range(20)]
     # Made-up junk: one text of symbols, and one in letters that its language does not use.
     texts += [("ru", " ".join(f"#{k}$%&" for k in range(60))), ("en", texts[0][1]), ("uk", texts[0][1][:150])]
+    # Without a known language: the same symbols, prose, and prose in a script of no reference.
+    texts += [(None, texts[40][1]), (None, texts[20][1]), ("el", texts[20][1].translate(str.maketrans("aeio", "αειο"))),
+              ("xx", texts[40][1])]
     rows = [(k, lang, text) for k, (lang, text) in enumerate(texts)]
     found = rows_of(text_quality.judge(text_quality.measure(
         spark.createDataFrame(rows, "doc_id long, lang string, text string"))))
     assert all(found[k].kept for k in range(20))
-    assert [found[k].kept for k in (40, 41, 42)] == [False, False, True]
+    assert [found[k].kept for k in range(40, 47)] == [False, False, True, False, True, True, False]
 
 
 def test_mix_meets_targets_and_repeats_itself(spark):
@@ -226,6 +229,32 @@ def test_shards_are_even_and_gapless(spark, monkeypatch):
     assert (sum(exact_shards.part_counts(p, ends, sizes, 1) for p in range(21)) == sizes).all()
 
 
+def test_large_draws_follow_the_hypergeometric_law(monkeypatch):
+    class Fixed:
+        def __init__(self, value):
+            self.value = value
+
+        def random(self):
+            return self.value
+
+    for good, bad, take in ((30, 50, 20), (5, 3, 7), (200, 9000, 4000), (0, 9, 4), (9, 0, 4), (40, 40, 0)):
+        ways = [math.comb(good, k) * math.comb(bad, take - k) for k in range(take + 1)]
+        for u in (0.0, 0.01, 0.3, 0.77, 0.999999):
+            expected = next(k for k in range(take + 1) if sum(ways[:k + 1]) / sum(ways) > u)
+            assert exact_shards.successes(good, bad, take, Fixed(u)) == expected
+    sizes = np.full(40_000, 100_000)
+    drawn = exact_shards.draw(sizes, 10 ** 9, np.random.default_rng(3))
+    assert drawn.sum() == 10 ** 9 and (drawn <= sizes).all()
+    assert drawn.var() == pytest.approx(100_000 * 0.25 * 0.75, rel=0.05)
+
+
+def test_few_texts_are_different_and_not_long(spark):
+    texts = ["again"] * 5000 + [f"text {k}" for k in range(3000)] + ["long " * 9000, None]
+    found = [r.text for r in few_texts(spark.createDataFrame([(t, 1) for t in texts], "text string, n int"),
+                                       "text", 1000, 20_000).collect()]
+    assert len(found) == len(set(found)) == 1000 and max(map(len, found)) < 100
+
+
 def test_elias_fano_round_trip():
     for values in ([], [7], [-5, -5, 0, 3], np.cumsum(RNG.integers(0, 900, 5000)), [0] * 2000):
         coded = elias_fano.EliasFano(elias_fano.encode(np.array(values, np.int64)))
