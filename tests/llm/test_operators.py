@@ -199,7 +199,8 @@ def test_quality_of_a_language_without_common_words(spark):
     # Made-up junk: one text of symbols, and one in letters that its language does not use.
     texts += [("ru", " ".join(f"#{k}$%&" for k in range(60))), ("en", texts[0][1]), ("uk", texts[0][1][:150])]
     # Without a known language: the same symbols, prose, and prose in a script of no reference.
-    texts += [(None, texts[40][1]), (None, texts[20][1]), ("el", texts[20][1].translate(str.maketrans("aeio", "αειο"))),
+    clean = f"{' '.join(prose(60))}."
+    texts += [(None, texts[40][1]), (None, clean), ("el", clean.translate(str.maketrans("aeio", "αειο"))),
               ("xx", texts[40][1])]
     rows = [(k, lang, text) for k, (lang, text) in enumerate(texts)]
     found = rows_of(text_quality.judge(text_quality.measure(
