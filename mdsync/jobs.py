@@ -20,6 +20,7 @@ from mdsync.operators import customers as CU
 from mdsync.operators import items as I
 from mdsync.operators import keys as K
 from mdsync.operators import prices as P
+from mdsync.operators import publishing as PB
 from mdsync.operators import rules as R
 from mdsync.operators import levels as L
 from mdsync.operators import orders as O
@@ -35,6 +36,7 @@ from mdsync.plans.runs import (DEFAULT_AS_OF, DEFAULT_USER, run_date, run_ids, w
 from mdsync.session import new_run_root
 from mdsync.sources import feeds as FD
 from mdsync.streaming import incremental as INC
+from mdsync.streaming import stock as SST
 from mdsync.sources.tables import Tables, master_rows
 
 
@@ -274,6 +276,17 @@ def rename_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.rename_attributes(Tables(spark, data_dir)["item_child"])
 
 
+def publish_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One document for each enabled item: attributes, units, prices and latest stock."""
+    t = Tables(spark, data_dir)
+    latest = t["stock_feed"].agg(F.max("snapshot_id")).first()[0]
+    sums = ST.stock_sums(t["stock_feed"].where(F.col("snapshot_id") == F.lit(latest)), t["sync_setup"])
+    documents = PB.catalogue(t["item_master"], t["item_child"], t["item_price"], t["master_row"], sums)
+    path = f"{out_dir or new_run_root(spark, 'publish-catalog')}/catalogue"
+    documents.write.mode("overwrite").parquet(path)
+    return spark.read.schema(documents.schema).parquet(path)
+
+
 # ---------------------------------------------------------------- customers
 
 def _screened(t: Tables):
@@ -594,6 +607,13 @@ def sync_customers(spark: SparkSession, data_dir: str, out_dir: str | None = Non
                                 t["sync_setup"], root)
 
 
+def sync_customers_company(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Insert-only customer sync of the dialect B setups; returns its counters per company."""
+    t = Tables(spark, data_dir)
+    return PC.run_company_customer_sync(spark, t["customer_feed"], t["customer_master"], t["master_row"], t["sync_setup"],
+                                        out_dir or new_run_root(spark, "sync-customers-company"))
+
+
 def sync_item_responses(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
                         out_dir: str | None = None) -> DataFrame:
     """Sync raw item responses; returns every price with what became of it."""
@@ -667,3 +687,9 @@ def incremental_item_sync(spark: SparkSession, data_dir: str, as_of: dt.datetime
     prices = INC.incremental_item_sync(spark, f"{data_dir.rstrip('/')}/item_feed*.parquet", base,
                                        t["sync_setup"], root, as_of, allowed_lateness)
     return prices.select("name", "item_code", "price_list", "price_list_rate")
+
+
+def incremental_stock(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the landed stock rows; returns the current stock of each store and item."""
+    return SST.incremental_stock(spark, f"{data_dir.rstrip('/')}/stock_feed*.parquet",
+                                 out_dir or new_run_root(spark, "incremental-stock"))

@@ -33,6 +33,8 @@ def _norm(v):
         return v.normalize() if v == v else v
     if isinstance(v, float):
         return round(v, 9)
+    if isinstance(v, dict):
+        v = tuple(v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v

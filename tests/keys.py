@@ -34,6 +34,7 @@ KEYS = {
     "declared_rule_violations": ["kind", "table_name", "column_name", N, "value"],
     "item_snapshot_diff": [S, "IdItem"], "price_history": [N, "version"], "nightly_master_sync": ["table_name", N],
     "sync_item_responses": [N], "sync_customer_responses": [N],
+    "sync_customers_company": ["company"], "publish_catalog": [N], "incremental_stock": ["warehouse", "item"],
 }
 
 
