@@ -5,9 +5,10 @@ paragraphs of an article share one path with much text and punctuation in each
 node, a menu's items share one with little. Each path gets the ratio of its text
 length and of its punctuation to its nodes; the ratios are smoothed over page
 order and fused. Paths whose ratio times their whole text is over the page's mean
-are content. The article is the page's article element, or else the innermost
-section around most content, with all that is in it, so short paragraphs,
-headings, lists and quotes stay.
+are content. The article is the page's main article element, or else the innermost
+section around most content. Short paragraphs, headings, lists and quotes in it
+stay; other paths are left out if they hold nothing but links with a low ratio, as
+buttons to share or buy do.
 """
 
 from __future__ import annotations
@@ -42,6 +43,7 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>
 STOPS = re.compile(r"[.,;:!?。，！？؟،]")
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
              "th": {"td", "th"}, "option": {"option"}}
+HEADING = re.compile(r"h[1-6](?:\.|$)")
 MOST = 0.6
 CONTAINERS = frozenset("html body article main section div form".split())
 # Parts of an article, however much of its text they hold.
@@ -49,8 +51,12 @@ PARTS = frozenset("ul ol li dl dt dd blockquote table caption thead tbody tfoot
 
 
 class Block(NamedTuple):
+    """A text with the labels and the numbers of the elements around it. `linked`
+    tells whether all of it is in links."""
     path: tuple[str, ...]
     text: str
+    nodes: tuple[int, ...]
+    linked: bool
 
 
 class Region(NamedTuple):
@@ -68,6 +74,7 @@ class Open(NamedTuple):
     label: str
     region: int
     subject: int | None
+    node: int
 
 
 def article_regions(regions: list[Region], found: list[tuple[int, int | None, Block]]) -> set[int]:
@@ -106,25 +113,32 @@ def blocks(page: str) -> list[Block]:
     stack: list[Open] = []
     parts: list[str] = []
     at = 0
+    link, plain = False, False
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            region, subject = stack[-1][2:] if stack else (0, None)
-            found.append((region, subject, Block(tuple(e.label for e in stack), text)))
+            region, subject = stack[-1][2:4] if stack else (0, None)
+            found.append((region, subject, Block(tuple(e.label for e in stack), text, tuple(e.node for e in stack), not plain)))
         parts.clear()
 
     for m in MARKUP.finditer(page):
         parts.append(page[at:m.start()])
+        plain = plain or not link and bool(parts[-1].strip())
         at = m.end()
         tag = (m[3] or "").lower()
+        if tag == "a":
+            link = not m[2]
         if not tag or tag in INLINE:
             continue
         if tag in VOID:
             parts.append(" ")
             continue
         flush()
+        plain = False
         if m[2]:
+            # A link that is never closed ends with the element around it.
+            link = False
             depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k].tag == tag), None)
             if depth is not None:
                 del stack[depth:]
@@ -135,7 +149,7 @@ def blocks(page: str) -> list[Block]:
         names = " ".join("".join(n) for n in NAMES.findall(m[4]))
         if m[4].endswith("/"):
             continue
-        region, subject = stack[-1][2:] if stack else (0, None)
+        region, subject = stack[-1][2:4] if stack else (0, None)
         inside = any(e.tag in ("article", "main") for e in stack)
         if (tag in SKIPPED or tag == "header" and not inside
                 or tag not in ("html", "body", "article", "main") and MARKED.search(names)):
@@ -143,8 +157,9 @@ def blocks(page: str) -> list[Block]:
             region, subject = len(regions) - 1, None
         elif tag in ("article", "main"):
             subject = m.start()
-        stack.append(Open(tag, f"{tag}.{names}" if names else tag, region, subject))
+        stack.append(Open(tag, f"{tag}.{names}" if names else tag, region, subject, m.start()))
     parts.append(page[at:])
+    plain = plain or not link and bool(parts[-1].strip())
     flush()
     kept = article_regions(regions, found)
     return [block for region, _, block in found if region in kept]
@@ -173,6 +188,34 @@ def is_container(path: tuple[str, ...]) -> bool:
     return not tags or tags[-1] in CONTAINERS and PARTS.isdisjoint(tags)
 
 
+def article_element(content: list[Block]) -> int | None:
+    """The number of the element that holds the article, None for the whole page.
+
+    An article element with twice the content of any other is the article, whatever
+    is beside it. Else it is the innermost container of most content, or the article
+    or main element around that.
+    """
+    weight, path, articles = defaultdict(int), {}, defaultdict(int)
+    for b in content:
+        for depth, node in enumerate(b.nodes, 1):
+            weight[node] += len(b.text)
+            if node not in path:
+                path[node] = b.path[:depth]
+        outer = next((n for n in b.nodes if path[n][-1].split(".")[0] == "article"), None)
+        if outer is not None:
+            articles[outer] += len(b.text)
+    total = sum(len(b.text) for b in content)
+    first, second = sorted([0, 0, *articles.values()])[:-3:-1]
+    if first >= 2 * second and 2 * first >= total - sum(articles.values()) and first:
+        return max(articles, key=articles.get)
+    fitting = [n for n, w in weight.items() if w >= MOST * total and is_container(path[n])]
+    inner = max(fitting, key=lambda n: len(path[n]), default=None)
+    around = next((b.nodes[:len(path[inner])] for b in content if inner in b.nodes), ())
+    tags = [path[n][-1].split(".")[0] for n in around]
+    whole = next((t for t in ("article", "main") if t in tags), None)
+    return around[tags.index(whole)] if whole else inner
+
+
 def main_text(page: str | None) -> str:
     """The article's blocks in page order, two line feeds between them."""
     found = blocks(page or "")
@@ -182,17 +225,10 @@ def main_text(page: str | None) -> str:
     for b in found:
         length[b.path] += len(b.text)
     mean = sum(scores[p] * length[p] for p in scores) / len(scores)
-    weight = defaultdict(float)
-    for b in found:
-        if scores[b.path] * length[b.path] >= mean * (1 - 1e-9):
-            for depth in range(len(b.path) + 1):
-                weight[b.path[:depth]] += len(b.text)
-    article = max((p for p, w in weight.items() if w >= MOST * weight[()] and is_container(p)), key=len, default=())
-    tags = [label.split(".")[0] for label in article]
-    whole = next((t for t in ("article", "main") if t in tags), None)
-    if whole:
-        article = article[:tags.index(whole) + 1]
-    return "\n\n".join(b.text for b in found if b.path[:len(article)] == article)
+    content = {p for p in scores if scores[p] * length[p] >= mean * (1 - 1e-9)}
+    written = content | {b.path for b in found if not b.linked or STOPS.search(b.text) or HEADING.match(b.path[-1] if b.path else "")}
+    article = article_element([b for b in found if b.path in content])
+    return "\n\n".join(b.text for b in found if b.path in written and (article is None or article in b.nodes))
 
 
 def extract(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:

@@ -367,6 +367,30 @@ def test_page_text_inside_of_a_marked_wrapper(opened, tag):
     assert [p for p in found if p != "Site"] == paragraphs
 
 
+@pytest.mark.parametrize("names", ["", " class=card"])
+def test_page_text_leaves_out_teasers_and_buttons_without_telling_names(names):
+    paragraphs = [f"Paragraph {k} of the story, {' '.join(prose(40))}." for k in range(6)]
+    story = "".join(f"<p>{p}</p>" for p in [*paragraphs, "Short."])
+    teaser = f"<article{names}><h2>Other</h2><p>Read this too, {' '.join(prose(20))}.</p></article>"
+    page = (f"<body><main>{teaser}<article{names}><h1><a href=x>Title</a></h1><div><a href=b>Buy now</a></div>{story}"
+            f"<div><a href=s>Share</a> <a href=t>Print</a></div></article>{teaser * 8}</main></body>")
+    assert page_text.main_text(page).split("\n\n") == ["Title", *paragraphs, "Short."]
+
+
+def test_page_text_keeps_an_article_in_several_parts():
+    paragraphs = [f"Paragraph {k} of the text, {' '.join(prose(40))}." for k in range(6)]
+    sections = "".join(f"<section><p>{p}</p></section>" for p in paragraphs)
+    assert page_text.main_text(f"<body><div>{sections}</div></body>").split("\n\n") == paragraphs
+    articles = "".join(f"<article><p>{p}</p></article>" for p in paragraphs)
+    assert page_text.main_text(f"<body><div>{articles}</div></body>").split("\n\n") == paragraphs
+
+
+def test_page_text_after_a_link_left_open():
+    body = "".join(f"<p>{' '.join(prose(30))}.</p>" for _ in range(3))
+    found = page_text.main_text(f"<body><article><p><a href=x>Open link.<div>Beside it</div>{body}<div>No sentence</div></article></body>")
+    assert "No sentence" in found and found.count("\n\n") >= 4
+
+
 @pytest.mark.parametrize("tag", ["article", "div"])
 def test_page_text_leaves_out_replies_longer_than_the_post(tag):
     post = f"The post, {' '.join(prose(60))}."
