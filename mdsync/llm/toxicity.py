@@ -30,6 +30,7 @@ BATCH = 256
 RATE = 0.3
 SAMPLE_PER_CLASS = 4_000
 SAMPLE_BYTES = 16 << 20
+WORDS_AT_ONCE = 1 << 14  # words cut into n-grams at once, which bounds the working arrays
 
 
 def subwords(text: TextBytes, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -53,7 +54,7 @@ def subwords(text: TextBytes, starts: np.ndarray, ends: np.ndarray) -> tuple[np.
             owners.append(np.repeat(np.arange(len(starts)), count))
     owner = np.concatenate(owners)
     order = np.argsort(owner, kind="stable")
-    return np.concatenate(found)[order].astype(np.int64), np.bincount(owner, minlength=len(starts))
+    return np.concatenate(found)[order].astype(np.int32), np.bincount(owner, minlength=len(starts))
 
 
 @dataclass
@@ -66,11 +67,24 @@ class Vocabulary:
     begins: np.ndarray
     sizes: np.ndarray
 
+    def means(self, margins: np.ndarray) -> np.ndarray:
+        """The mean margin of each distinct word's n-grams."""
+        out = np.empty(len(self.sizes))
+        for at in range(0, len(out), WORDS_AT_ONCE):
+            part = slice(at, at + WORDS_AT_ONCE)
+            begins, sizes = self.begins[part], self.sizes[part]
+            grams = self.grams[begins[0]:begins[-1] + sizes[-1]]
+            out[part] = np.add.reduceat(margins[grams], begins - begins[0]) / sizes
+        return out
+
 
 def vocabulary(column: pa.Array | pa.ChunkedArray) -> Vocabulary:
     found = hash_words(column)
     _, first, where = np.unique(found.hashes, return_index=True, return_inverse=True)
-    grams, sizes = subwords(text_bytes(column), found.starts[first], found.ends[first])
+    text = text_bytes(column)
+    parts = [subwords(text, found.starts[part], found.ends[part])
+             for part in np.split(first, range(WORDS_AT_ONCE, len(first), WORDS_AT_ONCE))]
+    grams, sizes = map(np.concatenate, zip(*parts, strict=True))
     return Vocabulary(where, found.bounds, grams, np.cumsum(sizes) - sizes, sizes)
 
 
@@ -102,7 +116,7 @@ class Classifier:
         out = np.zeros(len(words.bounds) - 1)
         full = np.diff(words.bounds) > 0
         if full.any():
-            margin = np.add.reduceat(self.margins[words.grams], words.begins) / words.sizes
+            margin = words.means(self.margins)
             kept = np.append(words.bounds[:-1][full], words.bounds[-1])
             out[full] = 1 / (1 + np.exp(-best_windows(margin[words.where], kept)[0] - self.bias))
         return out
@@ -130,8 +144,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, seed: int = 7) -> Classifier:
             lengths = np.minimum(np.diff(bounds), 8 * WINDOW)
             starts = bounds[:-1] + rng.integers(np.diff(bounds) - lengths + 1)
         else:
-            margins = vectors @ (weights[:, 1] - weights[:, 0])
-            margin = np.add.reduceat(margins[words.grams], words.begins) / words.sizes
+            margin = words.means(vectors @ (weights[:, 1] - weights[:, 0]))
             starts, lengths = best_windows(margin[words.where], bounds)[1], sizes
         order = rng.permutation(len(labels))
         for part in np.array_split(order, parts):

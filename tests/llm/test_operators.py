@@ -6,6 +6,7 @@ from __future__ import annotations
 import itertools
 import math
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -292,6 +293,16 @@ def test_words_encoded_together_keep_their_own_ids():
         assert ids.tolist() == sum(each, []) and sizes.tolist() == [len(x) for x in each]
 
 
+def test_toxicity_arrays_stay_small_with_many_different_words():
+    texts = pa.array([" ".join(f"word{i}x{i * 7919}" for i in range(at, at + 1_000)) for at in range(0, 100_000, 1_000)])
+    tracemalloc.start()
+    words = toxicity.vocabulary(texts)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(words.sizes) == 100_000
+    assert most < 80 * texts.nbytes
+
+
 def test_toxicity_of_held_out_misspellings(docs):
     texts = [" ".join(prose(40)) for _ in range(600)]
     toxic = np.arange(600) % 2
