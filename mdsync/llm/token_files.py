@@ -10,6 +10,7 @@ and a repeated task leaves no half-written file.
 
 from __future__ import annotations
 
+import functools
 import os
 import struct
 import zlib
@@ -100,7 +101,14 @@ class WordEncoder:
         return np.insert(ids, ends[1:], end_id), np.diff(ends) + 1
 
 
-_encoders: dict[int, WordEncoder] = {}
+@functools.cache
+def encoder(definition: str) -> WordEncoder:
+    """The encoder of this Python worker, which keeps its words from task to task.
+
+    It has to belong to the module: what a task's own function holds is sent anew
+    with each task.
+    """
+    return WordEncoder(definition)
 
 
 def pack(ids: np.ndarray, sizes: np.ndarray, documents: np.ndarray) -> bytes:
@@ -133,15 +141,13 @@ def write(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1, id_col: s
     folder. Null texts count as empty and have only the end id."""
     with open(tokenizer, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
-    key = zlib.crc32(definition.value.encode())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if key not in _encoders:
-            _encoders[key] = WordEncoder(definition.value)
+        words = encoder(definition.value)
         held: list[tuple] = []
         count = 0
         for batch in slices(batches, 1):
-            ids, sizes = _encoders[key].encode(batch.column(1), end_id)
+            ids, sizes = words.encode(batch.column(1), end_id)
             held.append((ids, sizes, batch.column(0).to_numpy()))
             count += len(ids)
             if count >= FILE_IDS:

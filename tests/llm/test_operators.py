@@ -293,6 +293,30 @@ def test_words_encoded_together_keep_their_own_ids():
         assert ids.tolist() == sum(each, []) and sizes.tolist() == [len(x) for x in each]
 
 
+def test_tasks_of_a_worker_share_one_encoder(docs, tmp_path, monkeypatch):
+    from pyspark import cloudpickle
+    from tokenizers import Tokenizer, models
+
+    sent, made = [], []
+
+    def map_in_arrow(self, run, schema):
+        sent.append(run)
+        return self.selectExpr("'' AS data")
+
+    class Definition:
+        """Stands for a broadcast value, which only a Spark worker can unpack."""
+        value = Tokenizer(models.WordLevel({"a": 0, "?": 1}, "?")).to_str()
+
+    (tmp_path / "t.json").write_text(Definition.value)
+    monkeypatch.setattr(type(docs), "mapInArrow", map_in_arrow)
+    monkeypatch.setattr(type(docs.sparkSession.sparkContext), "broadcast", lambda *_: Definition)
+    monkeypatch.setattr(token_files.WordEncoder, "clear", lambda self: made.append(self))
+    token_files.write(docs, str(tmp_path / "out"), str(tmp_path / "t.json"))
+    for _ in range(2):
+        assert list(cloudpickle.loads(cloudpickle.dumps(sent[0]))(iter([]))) == []
+    assert len(made) == 1
+
+
 def test_toxicity_arrays_stay_small_with_many_different_words():
     texts = pa.array([" ".join(f"word{i}x{i * 7919}" for i in range(at, at + 1_000)) for at in range(0, 100_000, 1_000)])
     tracemalloc.start()
