@@ -27,7 +27,9 @@ from pyspark.sql import types as T
 from mdsync.functions.rows import bounded
 from mdsync.operators import items as I
 from mdsync.operators import prices as P
+from mdsync.operators import setups as S
 from mdsync.plans.items import item_sync
+from mdsync.plans.ordered import prices_after
 from mdsync.plans.runs import DEFAULT_USER
 from mdsync.sources.schemas import SCHEMAS
 
@@ -215,16 +217,16 @@ def rows_added(ch: dict[str, DataFrame], as_of: dt.datetime) -> dict[str, DataFr
 
 def snapshot_outputs(feed: I.ItemFeed, state: dict[str, DataFrame], sync_setup: DataFrame,
                      as_of: dt.datetime, user: str = DEFAULT_USER):
-    """The rows one snapshot adds to each item table, and its new price table."""
+    """The rows one snapshot adds to each item table, and the prices of its lists
+    as it leaves them, with what became of each (`change`).
+
+    One join with the stored prices gives the changes and the new table alike.
+    """
     result = item_sync(feed, state["item_master"], state["item_price"], state["item_child"],
                        state["master_row"], sync_setup, as_of, user)
-    ch = result.changes
-    added = rows_added(ch, as_of)
-    updates = ch["item_price_update"].select("name", "price_list", "new_rate")
-    inserted = ch["item_price_insert"]
-    prices = P.price_table_after(state["item_price"], inserted, updates, as_of)
-    counts = {"item": added["item_master"], "prices_in": inserted, "prices_up": updates}
-    return added, prices, counts, result.cached
+    lists = S.ensure_price_lists(sync_setup, state["master_row"])
+    prices = prices_after(P.prices_in_lists(state["item_price"], lists), P.item_rates(feed, lists), as_of)
+    return rows_added(result.changes, as_of), prices, result.cached
 
 
 def apply_snapshot(spark: SparkSession, store: VersionedItemTables, rows: DataFrame, sid: int,
@@ -236,15 +238,15 @@ def apply_snapshot(spark: SparkSession, store: VersionedItemTables, rows: DataFr
     started = dt.datetime.now(dt.timezone.utc)
     state = store.tables(applied)
     feed = I.ItemFeed(rows, sync_setup).persist()
-    added, prices, counts, cached = snapshot_outputs(feed, state, sync_setup, as_of)
-    # The change sets are small next to the tables; keep them for the writes
-    # and the counts instead of recomputing the sync for each.
+    added, prices, cached = snapshot_outputs(feed, state, sync_setup, as_of)
+    # Keep them for the writes and the counts instead of recomputing the sync for each.
     added = {k: v.persist() for k, v in added.items()}
-    counts = {k: v.persist() for k, v in counts.items()}
+    prices = prices.persist()
     runs = feed.runs.select("snapshot_id", "setup_name", "dialect", "has_ids").collect()
-    n_items, n_in, n_up = (counts[k].count() for k in ("item", "prices_in", "prices_up"))
-    changed = counts["prices_in"].select("price_list").union(counts["prices_up"].select("price_list"))
-    lists = sorted(r.price_list for r in changed.distinct().collect())
+    n_items = added["item_master"].count()
+    changed = prices.where("change <> 'kept'").groupBy("price_list", "change").agg(F.count("*").alias("rows")).collect()
+    n_in, n_up = (sum(r.rows for r in changed if r.change == kind) for kind in ("inserted", "updated"))
+    lists = sorted({r.price_list for r in changed})
     finished = dt.datetime.now(dt.timezone.utc)
     log = spark.createDataFrame(
         [(r.snapshot_id, r.setup_name, "item" if r.dialect == "A" else "item_company",
@@ -253,7 +255,7 @@ def apply_snapshot(spark: SparkSession, store: VersionedItemTables, rows: DataFr
         "is_complete boolean, item_add bigint, item_price_add bigint, item_price_update bigint, "
         "sync_date timestamp, sync_finish timestamp")
     store.write_version(sid, added, prices, lists, log, batch)
-    for df in [*added.values(), *counts.values(), *cached, feed.runs, feed.first]:
+    for df in [*added.values(), prices, *cached, feed.runs, feed.first]:
         df.unpersist()
 
 

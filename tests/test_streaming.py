@@ -189,3 +189,18 @@ def test_an_inactive_setup_changes_nothing(spark, sf0001, tmp_path):
     t, store, land = landing_stream(spark, sf0001, tmp_path)
     land(t["item_feed"], t["sync_setup"].withColumn("is_active", F.lit(False)))
     assert store.applied() == []
+
+
+def test_a_snapshot_reads_the_stored_prices_once(spark, sf0001):
+    from mdsync.operators import items as I
+    from mdsync.plans.runs import DEFAULT_AS_OF as AS_OF
+    from mdsync.sources.tables import Tables
+    from mdsync.streaming import incremental as INC
+
+    t = Tables(spark, sf0001)
+    state = {name: t[name] for name in INC.STATE_TABLES}
+    feed = I.ItemFeed(t["item_feed"].where("snapshot_id = 1"), t["sync_setup"])
+    prices = INC.snapshot_outputs(feed, state, t["sync_setup"], AS_OF)[1]
+    assert {r.change for r in prices.select("change").distinct().collect()} == {"inserted", "updated", "kept"}
+    leaves = prices._jdf.queryExecution().optimizedPlan().collectLeaves()
+    assert sum("valid_from" in leaves.apply(i).toString() for i in range(leaves.size())) == 1
