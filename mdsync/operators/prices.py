@@ -100,6 +100,12 @@ def feed_price_scan(feed: ItemFeed, item_price: DataFrame, price_lists: DataFram
         "snapshot_id", "name", "item_code", "price_list", "price_list_rate")
 
 
+def updated_column(name: str, updated: F.Column, new_rate: F.Column, as_of: dt.datetime) -> F.Column:
+    """A column of the price table after an update: only the rate and its time change."""
+    new = {"price_list_rate": new_rate, "modified": F.lit(as_of).cast("timestamp")}
+    return F.when(updated, new[name]).otherwise(F.col(name)).alias(name) if name in new else F.col(name)
+
+
 def apply_updates(item_price: DataFrame, updates: DataFrame, as_of: dt.datetime) -> DataFrame:
     """The price table after one run's updates: changed rates set, everything
     else untouched. `updates` holds one run's rows (name, new_rate)."""
@@ -107,20 +113,13 @@ def apply_updates(item_price: DataFrame, updates: DataFrame, as_of: dt.datetime)
                              F.lit(True).alias("_updated"))
     x = item_price.join(changed, "name", "left")
     updated = F.coalesce(F.col("_updated"), F.lit(False))
-    out = [F.when(updated, F.col("_new_rate")).otherwise(F.col("price_list_rate"))
-           .alias("price_list_rate") if c == "price_list_rate" else
-           F.when(updated, F.lit(as_of).cast("timestamp")).otherwise(F.col("modified"))
-           .alias("modified") if c == "modified" else F.col(c)
-           for c in item_price.columns]
-    return x.select(*out, updated.alias("updated"))
-
-
-def price_table_after(item_price: DataFrame, inserts: DataFrame, updates: DataFrame,
-                      as_of: dt.datetime) -> DataFrame:
-    """The whole price table after one run: changed rates set, new prices added."""
-    kept = apply_updates(item_price, updates, as_of).select(*item_price.columns)
-    added = inserts.withColumn("modified", F.lit(as_of).cast("timestamp"))
-    return kept.unionByName(added.select(*item_price.columns))
+    return x.select(*(updated_column(c, updated, F.col("_new_rate"), as_of) for c in item_price.columns),
+                    updated.alias("updated"))
+
+
+def added_prices(inserts: DataFrame, item_price: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """One run's new prices as rows of the price table."""
+    return inserts.withColumn("modified", F.lit(as_of).cast("timestamp")).select(*item_price.columns)
 
 
 def price_history(rates: DataFrame, item_price: DataFrame, landed: DataFrame) -> DataFrame:

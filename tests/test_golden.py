@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from mdsync.operators import carriers as CA
 from mdsync.operators import catalog as C
@@ -325,6 +326,23 @@ def test_item_sync_writes_the_whole_price_table(spark, tmp_path):
     assert len(prices) == 4
 
 
+def test_price_tables_of_many_snapshots_take_one_join(spark, tmp_path, monkeypatch):
+    from mdsync.plans.items import write_price_tables
+    from mdsync.plans.result import SyncResult, write_changes
+
+    stored = table(spark, "item_price", [{"name": n, "item_code": n, "price_list": "L", "price_list_rate": D(1)} for n in "AB"])
+    updates = spark.createDataFrame([(1, "A", D(2)), (2, "A", D(3)), (2, "B", D(4))], "snapshot_id bigint, name string, new_rate decimal(21,9)")
+    inserts = stored.drop("modified").withColumns({"snapshot_id": F.lit(3).cast("bigint"), "name": F.concat("name", F.lit("+"))})
+    paths = write_changes(SyncResult({"item_price_insert": inserts, "item_price_update": updates}), str(tmp_path))
+    joins, join = [], type(stored).join
+    monkeypatch.setattr(type(stored), "join", lambda *args: joins.append(args) or join(*args))
+    write_price_tables(spark, stored, paths, [1, 2, 3], AS_OF, str(tmp_path))
+    prices = spark.read.parquet(f"{tmp_path}/tables/item_price").collect()
+    assert sorted((r.snapshot_id, r.name, int(r.price_list_rate)) for r in prices) == [
+        (1, "A", 2), (1, "B", 1), (2, "A", 3), (2, "B", 4), (3, "A", 1), (3, "A+", 1), (3, "B", 1), (3, "B+", 1)]
+    assert len(joins) == 1
+
+
 def test_late_rows(spark):
     sa = setups(spark, {"setup_name": "SA", "dialect": "A"}, {"setup_name": "SX", "dialect": "A", "is_active": False})
     first = dt.datetime(2026, 1, 10, tzinfo=dt.timezone.utc)
